@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ingestkit.functions.text import token_count, tokens, utf8_length
 from ingestkit.functions.time import seconds_between, slice_end, truncate
+from ingestkit.operators.ordered import DEFAULT_CHUNK, running_max_before
 from ingestkit.operators.ranking import top_k
 from ingestkit.operators.sketches import frequent_items
 from ingestkit.session import use_utc
@@ -234,40 +235,16 @@ FROM lines GROUP BY 1, 2
 
 # --- ordering and lateness -------------------------------------------------
 
-# Lines of one source are ordered in chunks of this many line_ids.  A window
-# never holds more than one chunk, so a source with a third of the feed is
-# spread over many tasks; a second, tiny window carries each chunk's running
-# maximum into the next.
-ID_CHUNK = 1 << 20
+def late_lines(lines: DataFrame, delay_seconds: int = 60, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per line: the greatest earlier arrival of its source (by line_id) and lateness.
 
-
-def late_lines(lines: DataFrame, delay_seconds: int = 60, chunk: int = ID_CHUNK) -> DataFrame:
-    """Per line: the greatest earlier arrival of its source (by line_id) and lag.
-
-    Adds ``prev_max`` and ``late`` columns to ``line_id, source, arrival_ts``.
+    Adds ``prev_max`` and ``late`` to ``line_id, source, arrival_ts``.  The
+    scan is chunked by line_id, so a source holding a third of the feed is
+    still spread over many tasks.
     """
-    chunked = lines.withColumn("chunk", F.floor(F.col("line_id") / F.lit(chunk)))
-    per_chunk = chunked.groupBy("source", "chunk").agg(F.max("arrival_ts").alias("chunk_max"))
-    carry = per_chunk.select(
-        "source",
-        "chunk",
-        F.max("chunk_max")
-        .over(
-            Window.partitionBy("source")
-            .orderBy("chunk")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        .alias("carry_in"),
-    )
-    within = F.max("arrival_ts").over(
-        Window.partitionBy("source", "chunk")
-        .orderBy("line_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scanned = chunked.withColumn("prev_in", within).join(carry, ["source", "chunk"], "left")
-    prev_max = F.greatest(F.col("carry_in"), F.col("prev_in"))
-    late = F.col("arrival_ts") < prev_max - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    return scanned.withColumn("prev_max", prev_max).withColumn("late", F.coalesce(late, F.lit(False)))
+    scanned = running_max_before(lines, ["source"], "line_id", "arrival_ts", "prev_max", chunk)
+    late = F.col("arrival_ts") < F.col("prev_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    return scanned.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
 def late_line_report(spark: SparkSession, folder: str, delay_seconds: int = 60) -> DataFrame:
