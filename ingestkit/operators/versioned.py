@@ -1,0 +1,77 @@
+"""A keyed table that changes by atomic commits.
+
+Each commit writes a complete new version of the table into its own folder
+and then publishes it by creating one small commit file, named by version
+number, through a temporary name and a move.  Readers follow the highest
+commit, so they see either the old or the new version, never a mix, and a
+job that dies before its commit leaves the table as it was.  The commit
+file also records which input batches the version includes, which makes
+re-applying a batch a no-op.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
+
+from ingestkit.operators.filestore import FileStore
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.fs, self.base = FileStore(self.root).open()
+
+    def _commits(self) -> list[dict]:
+        sel = pafs.FileSelector(self.base + "/_commits", allow_not_found=True)
+        out = []
+        for info in self.fs.get_file_info(sel):
+            name = info.path.rsplit("/", 1)[-1]
+            if name.endswith(".json") and not name.startswith("."):
+                with self.fs.open_input_stream(info.path) as f:
+                    out.append(json.loads(f.read().decode("utf-8")))
+        return sorted(out, key=lambda c: c["version"])
+
+    def head(self) -> dict | None:
+        commits = self._commits()
+        return commits[-1] if commits else None
+
+    def read(self) -> DataFrame:
+        head = self.head()
+        if head is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{head['data']}")
+
+    def applied(self, batch: str) -> bool:
+        head = self.head()
+        return bool(head) and batch in head["batches"]
+
+    def commit(self, change: Callable[[DataFrame], DataFrame], batch: str) -> bool:
+        """Write ``change(current)`` as the next version, tagged with ``batch``.
+        Returns False (and writes nothing) when ``batch`` is already in."""
+        head = self.head()
+        if head and batch in head["batches"]:
+            return False
+        version = (head["version"] + 1) if head else 1
+        data = f"data/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        change(self.read()).write.mode("error").parquet(f"{self.root}/{data}")
+        record = {
+            "version": version,
+            "data": data,
+            "batches": (head["batches"] if head else []) + [batch],
+        }
+        self.fs.create_dir(self.base + "/_commits", recursive=True)
+        tmp = f"{self.base}/_commits/.{version:08d}.{uuid.uuid4().hex}.tmp"
+        with self.fs.open_output_stream(tmp) as f:
+            f.write(json.dumps(record).encode("utf-8"))
+        final = f"{self.base}/_commits/{version:08d}.json"
+        if self.fs.get_file_info(final).type != pafs.FileType.NotFound:
+            raise RuntimeError(f"version {version} of {self.root} was committed concurrently")
+        self.fs.move(tmp, final)
+        return True

@@ -401,3 +401,61 @@ SELECT DISTINCT topic, date_trunc('hour', ts) AS hour, "partition", "offset",
   CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS value_text
 FROM topic_records
 """
+
+
+def keyed_message_publish(
+    spark: SparkSession,
+    folder: str,
+    topic: str = "test",
+    key_prefix: str = "Msg-key",
+    value_prefix: str = "Msg",
+    partitions: int = 4,
+    target: str | None = None,
+    bootstrap_servers: str | None = None,
+) -> DataFrame:
+    """Publish one keyed, time-stamped message per received line, then read
+    the topic back and confirm every message arrived.
+
+    The key picks the partition, so equal keys share one.  With
+    ``bootstrap_servers`` the messages go to Kafka with leader
+    acknowledgement (``acks=1``); otherwise to a folder topic at ``target``,
+    where the write job's commit is the acknowledgement.  Returns, per line,
+    the message as read back: ``line_id, topic, key, value, partition``.
+    """
+    from ingestkit.sources.topics import publish, subscribe
+
+    use_utc(spark)
+    lines = read_distinct(spark, folder, "line_feed", "line_id", "arrival_ts")
+    msgs = message_form(lines, key_prefix, value_prefix, "arrival_ts").select(
+        "line_id", F.lit(topic).alias("topic"), F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"), F.col("arrival_ts").alias("ts"),
+    )
+    target = target or work_dir(spark, "keyed_message_publish") + "/topic"
+    staged = f"{target}_outbox"
+    msgs.write.mode("overwrite").parquet(staged)
+    msgs = spark.read.parquet(staged)
+    publish(msgs.select("topic", "key", "value", "ts"), target, partitions, bootstrap_servers, acks="1")
+    back = subscribe(spark, target, [topic], bootstrap_servers)
+    # Equal keys carry equal values and share a partition, so the read-back
+    # messages are summarised per key and matched to the lines by key.
+    per_key = back.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("arrived"),
+        F.min("partition").alias("partition"),
+        F.max("partition").alias("pmax"),
+        F.min("value").alias("value"),
+    )
+    sent = msgs.groupBy("topic", F.col("key").cast("binary").alias("key")).agg(F.count(F.lit(1)).alias("sent"))
+    check = sent.join(per_key, ["topic", "key"], "full").filter(
+        F.col("arrived").isNull() | F.col("sent").isNull() | (F.col("arrived") < F.col("sent"))
+        | (F.col("partition") != F.col("pmax"))
+    )
+    missing = check.limit(5).collect()
+    if missing:
+        raise RuntimeError(f"messages missing from topic {topic}: {[r.key for r in missing]}")
+    out = msgs.select("line_id", "topic", F.col("key").cast("binary").alias("key")).join(
+        per_key.select("topic", "key", "value", "partition"), ["topic", "key"]
+    )
+    return out.select(
+        "line_id", "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "partition",
+    )
