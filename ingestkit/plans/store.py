@@ -149,7 +149,7 @@ def plan_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> Data
     shared by several orders, or a directory source), ``missing`` (the
     source does not exist before any copy runs) or ``copy``.
     """
-    o = orders.dropDuplicates(["order_id"]).select("order_id", "src", F.trim(F.col("dst")).alias("dst"))
+    o = orders.select("order_id", "src", "dst").distinct().select("order_id", "src", F.trim(F.col("dst")).alias("dst"))
     shared = o.filter(F.col("dst").isNotNull() & (F.col("dst") != "")).groupBy("dst").agg(
         F.count(F.lit(1)).alias("users")
     )

@@ -288,7 +288,7 @@ def telemetry_decode(spark: SparkSession, folder: str, out: str | None = None) -
     """
     use_utc(spark)
     df = read_table(spark, folder, "topic_records").filter(F.col("topic") == "telemetry")
-    decoded = decode_telemetry(df.select(*RECORD, "value").dropDuplicates(RECORD))
+    decoded = decode_telemetry(df.select(*RECORD, "value").distinct())
     target = out or work_dir(spark, "telemetry_decode")
     decoded.write.mode("overwrite").partitionBy("ok").parquet(target)
     landed = spark.read.parquet(target)

@@ -131,17 +131,17 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
     """Read a table, keep ``columns`` (all when empty) and drop repeated rows.
 
     Repeated deliveries are whole-row copies sharing the table's identity
-    columns, so deduplicating on the identity keeps every logical row once.
-    The projection happens before the dedupe, so only the needed columns are
-    shuffled.
+    columns, so once the identity columns are among the kept ones, a plain
+    ``distinct`` keeps every logical row once.  ``distinct`` plans a hash
+    aggregate that drops copies inside each task before the shuffle, and
+    only the kept columns are read and shuffled.
     """
     df = read_table(spark, folder, name)
+    ident = IDENTITY.get(name, [])
     if columns:
-        df = df.select(*columns)
-    ident = IDENTITY.get(name)
-    if ident is None:
-        return df.distinct()
-    return df.dropDuplicates(ident)
+        keep = list(dict.fromkeys(list(ident) + list(columns)))
+        df = df.select(*keep)
+    return df.distinct()
 
 
 def read_stream(
