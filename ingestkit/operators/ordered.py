@@ -82,3 +82,34 @@ def previous_value(
 def lag_seconds(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``, truncated."""
     return ((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("long")
+
+
+def positions(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    out: str,
+    chunk: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its group by
+    ``order`` (an integer column, distinct within a group).  Each chunk is
+    numbered on its own and offset by the row count of the group's earlier
+    chunks, so a huge group is numbered by many tasks."""
+    group = list(group)
+    chunked = _chunked(df, order, chunk)
+    per_chunk = chunked.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    carry = per_chunk.select(
+        *group,
+        "_chunk",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_carry"),
+    )
+    within = F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(order))
+    scanned = chunked.withColumn("_within", within).join(carry, group + ["_chunk"], "left")
+    return scanned.withColumn(out, (F.col("_carry") + F.col("_within")).cast("int")).drop(
+        "_chunk", "_carry", "_within"
+    )

@@ -1,0 +1,62 @@
+"""A store of named lists with atomic pushes and pops.
+
+Lists are kept as a ``VersionedTable`` of ``list_key, seq, value,
+pushed_at``.  A push appends elements; a pop takes the first elements of
+each list (smallest ``seq``), logs them under the commit's version and
+commits the lists without them, so a reader sees an element either in its
+list or in the pop log, never in both and never lost.  Reading the lists
+(``elements``) removes nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ingestkit.operators.ordered import positions
+from ingestkit.operators.versioned import VersionedTable
+from ingestkit.sources.tables import LIST_ENTRIES
+
+POPPED_SCHEMA = "list_key string, seq bigint, value string, pushed_at timestamp, position int, version int"
+
+
+class ListStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, f"{self.root}/lists", LIST_ENTRIES)
+
+    def elements(self) -> DataFrame:
+        return self.table.read()
+
+    def push(self, elements: DataFrame, batch: str | None = None) -> bool:
+        """Append ``list_key, seq, pushed_at, value`` rows; an element already
+        present (same list and seq) is kept once.  ``batch`` names the push so
+        a retried push changes nothing."""
+        incoming = elements.select(*LIST_ENTRIES.fieldNames())
+        token = batch or f"push-{uuid.uuid4().hex}"
+        return self.table.commit(lambda cur: cur.unionByName(incoming).distinct(), token)
+
+    def pop(self, keys: Sequence[str] | None = None, count: int | None = 1) -> DataFrame:
+        """Remove and return the first ``count`` elements of each list in
+        ``keys`` (all lists when None; every element when ``count`` is None),
+        with their ``position`` in pop order per list."""
+        current = self.elements()
+        chosen = current.filter(F.col("list_key").isin(list(keys))) if keys else current
+        if count is None:
+            # every element: positions are numbered chunk by chunk of seq,
+            # so a list holding a third of the store is not one task
+            ranked = positions(chosen, ["list_key"], "seq", "position")
+        else:
+            w = Window.partitionBy("list_key").orderBy("seq")
+            ranked = chosen.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= count)
+        head = self.table.head()
+        version = (head["version"] + 1) if head else 1
+        log = f"{self.root}/popped/version={version}"
+        ranked.write.mode("overwrite").parquet(log)
+        taken = self.spark.read.parquet(log).select("list_key", "seq")
+        self.table.commit(lambda cur: cur.join(taken, ["list_key", "seq"], "left_anti"), f"pop-{uuid.uuid4().hex}")
+        return self.spark.read.schema(POPPED_SCHEMA).parquet(f"{self.root}/popped").filter(F.col("version") == version)

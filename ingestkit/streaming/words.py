@@ -31,7 +31,13 @@ DEDUPE_DELAY = "1 hour"
 
 
 def deduped_lines(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a line within the watermark ``delay``."""
+    """Drop repeated deliveries of a line within the watermark ``delay``.
+
+    Streams without ``line_id`` (raw sockets) cannot repeat a delivery and
+    pass through unchanged.
+    """
+    if "line_id" not in stream.columns:
+        return stream
     return stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["line_id"])
 
 
@@ -107,24 +113,43 @@ SELECT source, batch_end, word, CAST(count(*) AS BIGINT) AS n FROM w GROUP BY 1,
 """
 
 
-def processing_time_word_count(
-    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, every: str = "6 seconds"
+def start_processing_time_word_count(
+    stream: DataFrame, out: str, checkpoint: str, every: str = "6 seconds"
 ):
-    """The live form: a processing-time trigger that counts whatever arrived
-    in each trigger interval, labelled by the interval's end.  Returns the
-    running ``StreamingQuery``; the caller stops it."""
+    """The live form: a processing-time trigger counts whatever arrived in
+    each trigger interval, per source, labelled by the trigger's time.
+    Returns the running ``StreamingQuery``; the caller stops it."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        now = F.current_timestamp()
         counts = (
             df.select("source", F.explode(tokens("line")).alias("word"))
             .groupBy("source", "word")
             .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("batch_end", now)
+            .withColumn("batch_end", F.current_timestamp())
         )
         overwrite_batch(counts, out, batch_id)
 
-    return start(stream, handle, checkpoint, processing_time=every)
+    return start(deduped_lines(stream), handle, checkpoint, processing_time=every)
+
+
+def processing_time_batches(
+    spark: SparkSession, folder: str, every: str = "6 seconds", out: str | None = None
+) -> DataFrame:
+    """Run the per-batch word count on a live processing-time trigger over
+    the line feed until everything that has arrived is counted, then stop.
+
+    Unlike ``socket_batch_word_count`` the batches are whatever each trigger
+    found, so ``batch_end`` is the trigger time and results depend on timing.
+    """
+    use_utc(spark)
+    base = work_dir(spark, "processing_time_batches")
+    out = out or f"{base}/counts"
+    query = start_processing_time_word_count(read_stream(spark, folder, "line_feed"), out, f"{base}/checkpoint", every)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema(COUNTS_SCHEMA).parquet(out)
 
 
 # --- running totals -----------------------------------------------------------
