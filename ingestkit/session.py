@@ -25,20 +25,21 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating one only in local mode."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder"
             )
-        root = tempfile.mkdtemp(prefix="ingestkit-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="ingestkit-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 
