@@ -167,3 +167,29 @@ WITH k AS (SELECT call_id, id,
        WHEN CAST(id AS HUGEINT) < 2147483648 THEN 'int32' ELSE 'ok' END AS kind FROM lookup_calls)
 SELECT call_id, kind, CASE WHEN kind IN ('ok', 'int32') THEN try_cast(id AS BIGINT) END AS id_long FROM k
 """
+
+
+def hot_lookup_ids(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` ids taking the most calls of each requested dataset, with
+    their share of the dataset's calls with an id: the hot spots a lookup
+    join has to spread."""
+    from ingestkit.operators.ranking import top_k
+
+    use_utc(spark)
+    calls = read_table(spark, folder, "lookup_calls").filter(F.col("id").isNotNull())
+    counts = calls.groupBy("dataset", "id").agg(F.count(F.lit(1)).alias("calls"))
+    totals = counts.groupBy("dataset").agg(F.sum("calls").alias("total"))
+    ranked = top_k(counts, ["dataset"], [F.col("calls").desc(), F.col("id").asc()], k)
+    # one row per dataset: a bounded broadcast
+    return ranked.join(F.broadcast(totals), "dataset").select(
+        "dataset", F.col("rank").cast("int"), "id", "calls", (F.col("calls") / F.col("total")).alias("share")
+    )
+
+
+HOT_LOOKUP_IDS_SQL = """
+WITH c AS (SELECT dataset, id, count(*) AS calls FROM lookup_calls WHERE id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY calls DESC, id) AS rank,
+        sum(calls) OVER (PARTITION BY dataset) AS total FROM c)
+SELECT dataset, CAST(rank AS INTEGER) AS rank, id, CAST(calls AS BIGINT) AS calls, calls / total AS share
+FROM r WHERE rank <= 10
+"""
