@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.session import ship_package
+
 CHUNK = 1 << 20
 BATCH_BYTES = 32 << 20
 
@@ -143,6 +145,7 @@ def _list_task(store: FileStore):
 def list_children(dirs: DataFrame, store: FileStore, column: str = "dir") -> DataFrame:
     """Direct children of each directory in ``column``.  A missing directory
     fails the job rather than looking empty."""
+    ship_package(dirs.sparkSession)
     src = dirs.select(F.col(column).alias("dir"))
     return src.mapInArrow(_list_task(store), LISTING)
 
@@ -174,6 +177,7 @@ def _stat_task(store: FileStore):
 
 def stat_paths(paths: DataFrame, store: FileStore, column: str = "path") -> DataFrame:
     """``path, found, is_dir`` for every path (a directory counts as found)."""
+    ship_package(paths.sparkSession)
     return paths.select(F.col(column).alias("path")).mapInArrow(_stat_task(store), STATUS)
 
 
@@ -225,6 +229,7 @@ def _digest_task(store: FileStore):
 def digest_files(paths: DataFrame, store: FileStore, column: str = "path") -> DataFrame:
     """Length and SHA-256 of each regular file, streamed in 1 MiB chunks;
     nulls for missing paths and directories."""
+    ship_package(paths.sparkSession)
     return paths.select(F.col(column).alias("path")).mapInArrow(_digest_task(store), DIGEST)
 
 
@@ -275,6 +280,7 @@ def _read_task(store: FileStore):
 def read_files(paths: DataFrame, store: FileStore, column: str = "path") -> DataFrame:
     """Whole-file bytes with length and SHA-256 (nulls for missing paths and
     directories).  Output batches are cut at 32 MiB of content."""
+    ship_package(paths.sparkSession)
     return paths.select(F.col(column).alias("path")).mapInArrow(_read_task(store), CONTENT)
 
 
@@ -360,6 +366,7 @@ def write_files(rows: DataFrame, store: FileStore, partitions: int | None = None
     overwrites cleanly.  Directories are created even when empty.  The
     caller runs ``check_targets`` first; the write itself is eager.
     """
+    ship_package(rows.sparkSession)
     src = rows.select("path", "is_dir", "content")
     if partitions:
         src = src.repartition(partitions, "path")
@@ -432,4 +439,5 @@ def copy_files(orders: DataFrame, cluster: FileStore, local: FileStore) -> DataF
     """Copy ``order_id, src, dst`` rows chunk by chunk, then re-read every
     target and check its digest against the bytes read from the source.
     Returns ``order_id, bytes, sha256`` of the verified targets."""
+    ship_package(orders.sparkSession)
     return orders.select("order_id", "src", "dst").mapInArrow(_copy_task(cluster, local), COPIED)

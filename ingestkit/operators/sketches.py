@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.session import ship_package
+
 
 def _summaries(
     batches: Iterator[pa.RecordBatch],
@@ -78,6 +80,7 @@ def frequent_items(
     one partition summary; ``total`` is the exact row count of the group.
     Estimates satisfy ``n <= est_n <= n + total / (capacity + 1)``.
     """
+    ship_package(df.sparkSession)
     group = list(group)
     src = df.select(*group, item)
     if not group:

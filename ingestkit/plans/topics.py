@@ -251,31 +251,47 @@ def _is_number(t):
     return F.coalesce(cond, F.lit(False))
 
 
+TELEMETRY_MEMBERS = ("unit", "lat", "lon", "speed", "ms")
+
+
 def decode_telemetry(df: DataFrame) -> DataFrame:
     """Typed position fields from JSON telemetry values; ``ok`` false and nulls
     unless the value is a UTF-8 JSON object with string ``unit``, numeric
-    ``lat``, ``lon``, ``speed`` and integer ``ms``."""
-    v = parse_body(utf8_text("value"))
-    t = {m: F.schema_of_variant(F.try_variant_get(v, f"$.{m}", "variant")) for m in ("unit", "lat", "lon", "speed", "ms")}
-    is_obj = F.schema_of_variant(v).startswith("OBJECT")
+    ``lat``, ``lon``, ``speed`` and integer ``ms``.
+
+    The value is parsed once into a VARIANT column and the members are read
+    from it in later projections; Spark keeps the projections apart rather
+    than repeating the parse in every output column.
+    """
+    parsed = df.select("partition", "offset", "value", parse_body(utf8_text("value")).alias("_v"))
+    members = parsed.select(
+        "partition",
+        "offset",
+        "value",
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_obj"),
+        *[F.try_variant_get("_v", f"$.{m}", "variant").alias(f"_m_{m}") for m in TELEMETRY_MEMBERS],
+    )
+    types = members.select(
+        "*", *[F.schema_of_variant(f"_m_{m}").alias(f"_t_{m}") for m in TELEMETRY_MEMBERS]
+    )
     ok = (
-        is_obj
-        & (t["unit"] == "STRING")
-        & _is_number(t["lat"])
-        & _is_number(t["lon"])
-        & _is_number(t["speed"])
-        & t["ms"].isin(*INTEGER_TYPES)
+        F.col("_obj")
+        & (F.col("_t_unit") == "STRING")
+        & _is_number(F.col("_t_lat"))
+        & _is_number(F.col("_t_lon"))
+        & _is_number(F.col("_t_speed"))
+        & F.col("_t_ms").isin(*INTEGER_TYPES)
     )
-    ok = F.coalesce(ok, F.lit(False))
-    return df.select(
+    flagged = types.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    return flagged.select(
         "partition",
         "offset",
-        ok.alias("ok"),
-        F.when(ok, F.try_variant_get(v, "$.unit", "string")).alias("unit"),
-        F.when(ok, F.try_variant_get(v, "$.lat", "double")).alias("lat"),
-        F.when(ok, F.try_variant_get(v, "$.lon", "double")).alias("lon"),
-        F.when(ok, F.try_variant_get(v, "$.speed", "double")).alias("speed"),
-        F.when(ok, F.try_variant_get(v, "$.ms", "long")).alias("ms"),
+        "ok",
+        F.when(F.col("ok"), F.try_variant_get("_m_unit", "$", "string")).alias("unit"),
+        F.when(F.col("ok"), F.try_variant_get("_m_lat", "$", "double")).alias("lat"),
+        F.when(F.col("ok"), F.try_variant_get("_m_lon", "$", "double")).alias("lon"),
+        F.when(F.col("ok"), F.try_variant_get("_m_speed", "$", "double")).alias("speed"),
+        F.when(F.col("ok"), F.try_variant_get("_m_ms", "$", "long")).alias("ms"),
         "value",
     )
 

@@ -8,8 +8,12 @@ local-mode session may fall back to a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +21,51 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Render and truncate timestamps in UTC, as all reports are defined."""
+    """Render timestamps in UTC, as all reports are defined, and make the
+    package importable by the session's Python workers."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers once per
+    application, so ``mapInArrow`` tasks, pandas UDFs and Python data
+    sources can import it wherever the job was started from.
+
+    The archive is written below the shared checkpoint folder, which every
+    node can read, and registered with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{shared_root(spark)}/pyfiles/ingestkit-{digest}.zip"
+    import pyarrow.fs as pafs
+
+    from ingestkit.operators.filestore import FileStore
+
+    fs, base = FileStore(target).open()
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        fs.create_dir(base.rsplit("/", 1)[0], recursive=True)
+        tmp = f"{base}.{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(tmp, compression=None) as out:
+            out.write(data)
+        fs.move(tmp, base)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -15,15 +15,21 @@ micro-batch's files are hashed on executors, streamed in chunks.
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
+import sys
 from collections.abc import Iterator
 
 import pyarrow.fs as pafs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from ingestkit.operators.filestore import CHUNK, FileStore
+# The source is planned by a Python process on the driver that does not
+# receive the package archive, so this module imports nothing from the
+# package and is registered pickled by value.
 
+CHUNK = 1 << 20
 SCHEMA = "path string, length bigint, sha256 string, modification_time timestamp"
 FORMAT = "ingestkit_new_files"
 
@@ -36,6 +42,18 @@ def _us(info: pafs.FileInfo) -> int:
     return int(info.mtime_ns // 1000)
 
 
+def _open(root: str) -> tuple[pafs.FileSystem, str]:
+    """File system and base path of a folder given as a path or URI."""
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+        while root.startswith("//"):
+            root = root[1:]
+    if "://" in root:
+        fs, base = pafs.FileSystem.from_uri(root)
+        return fs, base.rstrip("/")
+    return pafs.LocalFileSystem(), os.path.abspath(root).rstrip("/")
+
+
 class FileBatch(InputPartition):
     def __init__(self, files: list[tuple[str, int]]):
         self.files = files
@@ -47,7 +65,7 @@ class NewFilesReader(DataSourceStreamReader):
         self.per_task = int(options.get("filesPerTask", "64"))
 
     def _listing(self) -> list[tuple[str, int]]:
-        fs, base = FileStore(self.root).open()
+        fs, base = _open(self.root)
         infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
         out = []
         for i in infos:
@@ -83,7 +101,7 @@ class NewFilesReader(DataSourceStreamReader):
     def read(self, partition: FileBatch) -> Iterator[tuple]:
         import datetime as dt
 
-        fs, base = FileStore(self.root).open()
+        fs, base = _open(self.root)
         for path, mtime in partition.files:
             h = hashlib.sha256()
             n = 0
@@ -118,7 +136,12 @@ class NewFilesSource(DataSource):
 def new_files_stream(spark: SparkSession, folder: str, files_per_task: int = 64) -> DataFrame:
     """A stream of ``path, length, sha256, modification_time`` for every new
     visible file below ``folder`` (paths relative to it, starting with ``/``)."""
-    spark.dataSource.register(NewFilesSource)
+    module = sys.modules[__name__]
+    cloudpickle.register_pickle_by_value(module)
+    try:
+        spark.dataSource.register(NewFilesSource)
+    finally:
+        cloudpickle.unregister_pickle_by_value(module)
     return (
         spark.readStream.format(FORMAT)
         .option("path", folder)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ingestkit.session import ship_package
 from ingestkit.sources.newfiles import new_files_stream
+from ingestkit.streaming.runner import start_with_partitions
 
 INGESTED = "path string, length bigint, sha256 string, modification_time timestamp"
 
@@ -16,6 +18,7 @@ def start_file_ingest(
     """Start watching ``folder``; each new file lands once in the Parquet
     table ``table`` with its length and digest.  The checkpoint records
     which files were ingested, so a restart takes up where it stopped."""
+    ship_package(spark)
     w = (
         new_files_stream(spark, folder)
         .writeStream.format("parquet")
@@ -23,7 +26,7 @@ def start_file_ingest(
         .option("checkpointLocation", checkpoint)
     )
     w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
-    return w.start()
+    return start_with_partitions(w, spark)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ingestkit.functions.time import slice_end
 from ingestkit.plans.lists import batch_preview_rows
 from ingestkit.session import shared_root, use_utc, work_dir
 from ingestkit.sources.tables import LINE_FEED, LIST_ENTRIES, read_stream
-from ingestkit.streaming.runner import drain, overwrite_batch
+from ingestkit.streaming.runner import drain, overwrite_batch, start_with_partitions
 from ingestkit.streaming.words import DEDUPE_DELAY, deduped_lines
 
 # Producer times of topic records can trail their partition's progress by
@@ -36,14 +36,14 @@ LIST_DELAY = "1 hour"
 
 def run_line_landing(stream: DataFrame, table: str, checkpoint: str, delay: str = DEDUPE_DELAY) -> None:
     """Append each line of ``stream`` once to the Parquet table ``table``."""
-    q = (
+    writer = (
         deduped_lines(stream, delay)
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    q = start_with_partitions(writer, stream.sparkSession)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

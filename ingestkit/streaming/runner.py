@@ -21,12 +21,33 @@ def overwrite_batch(df: DataFrame, out: str, batch_id: int, *partition_by: str)
     )
 
 
+SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+
+
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream whose state and shuffles use ``partitions`` partitions
+    (by default the cluster's parallelism, one per core).
+
+    A stream fixes its partition count in the checkpoint when it first
+    starts; the session's own setting is restored right after the start,
+    so other queries are unaffected.
+    """
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(SHUFFLE_CONF)
+    spark.conf.set(SHUFFLE_CONF, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_CONF, before)
+
+
 def start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str | None = None,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` into ``handler`` with its progress in ``checkpoint``.
 
@@ -39,7 +60,7 @@ def start(
         w = w.trigger(processingTime=processing_time)
     else:
         w = w.trigger(availableNow=True)
-    return w.start()
+    return start_with_partitions(w, stream.sparkSession, partitions)
 
 
 def drain(
