@@ -109,3 +109,29 @@ def test_distinct_estimate_within_bound(spark, sf001):
     for r in joined:
         assert r.tokens is not None and r.approx_distinct is not None
         assert abs(r.approx_distinct - r.d) <= 0.05 * r.d
+
+
+def test_tokenizer_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(["a", "b", " ", "\t", "　", "\r", "É"])
+    lines = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(lines)
+    def check(batch):
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "i int, line string")
+        got = {r.i: r.t for r in df.select("i", tokens("line").alias("t")).collect()}
+        for i, s in enumerate(batch):
+            assert got[i] == java_split(s), repr(s)
+
+    check()
+
+
+def test_console_batch_print_shows_ten_rows(spark, sf0001):
+    from ingestkit.streaming.words import console_batch_print
+
+    printed = console_batch_print(spark, sf0001)
+    per = {r.stream: r["count"] for r in printed.groupBy("stream").count().collect()}
+    assert per == {"line_feed": 10, "list_entries": 10}
