@@ -47,3 +47,46 @@ def test_track_edge_values(spark):
     assert got[1].ok and got[1].lon == 0.5 and got[1].ms == -1
     assert [s for s, r in got.items() if r.ok] == [0, 1]
     assert all(r.unit is None for s, r in got.items() if not r.ok)
+
+
+def python_telemetry(value):
+    """Brute-force reading of one telemetry payload with the json module."""
+    import json
+
+    if value is None:
+        return None
+    try:
+        obj = json.loads(bytes(value).decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def number(x):
+        return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+    ok = (
+        isinstance(obj.get("unit"), str)
+        and number(obj.get("lat"))
+        and number(obj.get("lon"))
+        and number(obj.get("speed"))
+        and isinstance(obj.get("ms"), int)
+        and not isinstance(obj.get("ms"), bool)
+    )
+    return (obj["unit"], float(obj["lat"]), float(obj["lon"]), float(obj["speed"]), obj["ms"]) if ok else None
+
+
+def test_telemetry_matches_brute_force(spark, sf001, odd):
+    from ingestkit.plans.topics import records
+
+    for folder in (sf001, odd):
+        df = records(spark, folder, "value").filter(F.col("topic") == "telemetry")
+        want = {(r.partition, r.offset): python_telemetry(r.value) for r in df.collect()}
+        got = decode_telemetry(df.select("partition", "offset", "value")).collect()
+        assert len(got) == len(want)
+        for r in got:
+            w = want[(r.partition, r.offset)]
+            if w is None:
+                assert not r.ok
+            else:
+                assert r.ok and (r.unit, r.lat, r.lon, r.speed, r.ms) == w
