@@ -26,7 +26,7 @@ def shortest_paths(spark: SparkSession, edges: DataFrame, work: str | None = Non
     starts = sources.join(targets, "node", "left_anti")
     frontier = starts.select(F.col("node").alias("start"), "node", F.lit(0).alias("depth"))
     level = 0
-    frontier.write.mode("overwrite").parquet(f"{work}/level={level}")
+    frontier.write.mode("errorifexists").parquet(f"{work}/level={level}")
     schema = "start string, node string, depth int"
     while True:
         current = spark.read.schema(schema).parquet(f"{work}/level={level}")
@@ -40,7 +40,7 @@ def shortest_paths(spark: SparkSession, edges: DataFrame, work: str | None = Non
             seen.select("start", "node"), ["start", "node"], "left_anti"
         ).withColumn("depth", F.lit(level + 1))
         level += 1
-        fresh.write.mode("overwrite").parquet(f"{work}/level={level}")
+        fresh.write.mode("errorifexists").parquet(f"{work}/level={level}")
     reached = spark.read.schema(schema).parquet(*[f"{work}/level={i}" for i in range(1, level + 1)]) if level > 1 else None
     if reached is None:
         return spark.createDataFrame([], "start string, finish string, depth int")

@@ -9,6 +9,7 @@ status table, so they run exactly once per call.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def list_tree(
         level += 1
         listed = list_children(frontier.repartition(max(1, spark.sparkContext.defaultParallelism), "dir"), store)
         target = f"{work}/level={level}"
-        listed.withColumn("level", F.lit(level)).write.mode("overwrite").parquet(target)
+        listed.withColumn("level", F.lit(level)).write.mode("errorifexists").parquet(target)
         paths.append(target)
         if not recursive:
             break
@@ -102,11 +103,16 @@ def paths_exist_in(spark: SparkSession, store: FileStore, paths: DataFrame, colu
 
 def write_rows(spark: SparkSession, rows: DataFrame, store: FileStore, status: str) -> DataFrame:
     """Check the targets, write ``path, is_dir, content`` rows, save the
-    written-file status table at ``status`` and return it."""
+    written-file status table in a new folder below ``status`` and return it.
+
+    Files already at a target are replaced, as a write to a path does;
+    nothing else in the store is touched.
+    """
     check_targets(rows)
     written = write_files(rows, store, max(1, spark.sparkContext.defaultParallelism))
-    written.write.mode("overwrite").parquet(status)
-    return spark.read.schema(WRITTEN).parquet(status)
+    target = f"{status}/run={uuid.uuid4().hex}"
+    written.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(WRITTEN).parquet(target)
 
 
 WRITE_FILES_SQL = """
@@ -176,6 +182,13 @@ def plan_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> Data
     return o.select("order_id", "src", "dst", status.alias("status"))
 
 
+def _exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    fs, base = FileStore(path).open()
+    return fs.get_file_info(base + "/_SUCCESS").type != pafs.FileType.NotFound
+
+
 def copy_manifest(
     spark: SparkSession, orders: DataFrame, cluster: FileStore, local: FileStore, status: str
 ) -> DataFrame:
@@ -186,9 +199,10 @@ def copy_manifest(
     target is re-read and checked against its source's digest.  A rerun
     with the same ``status`` folder skips orders already settled.
     """
-    plan = plan_copies(orders, cluster, local)
     plan_path = f"{status}/plan"
-    plan.write.mode("overwrite").parquet(plan_path)
+    if not _exists(plan_path):
+        # the plan is made once, before any copy runs; a rerun keeps it
+        plan_copies(orders, cluster, local).write.mode("errorifexists").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     done_path = f"{status}/done"
     try:

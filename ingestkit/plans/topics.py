@@ -306,7 +306,7 @@ def telemetry_decode(spark: SparkSession, folder: str, out: str | None = None) -
     df = read_table(spark, folder, "topic_records").filter(F.col("topic") == "telemetry")
     decoded = decode_telemetry(df.select(*RECORD, "value").distinct())
     target = out or work_dir(spark, "telemetry_decode")
-    decoded.write.mode("overwrite").partitionBy("ok").parquet(target)
+    decoded.write.mode("errorifexists").partitionBy("ok").parquet(target)
     landed = spark.read.parquet(target)
     return landed.select(
         "partition", "offset", F.col("ok").cast("boolean").alias("ok"), "unit", "lat", "lon", "speed", "ms"
@@ -446,9 +446,10 @@ def keyed_message_publish(
         "line_id", F.lit(topic).alias("topic"), F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"), F.col("arrival_ts").alias("ts"),
     )
-    target = target or work_dir(spark, "keyed_message_publish") + "/topic"
-    staged = f"{target}_outbox"
-    msgs.write.mode("overwrite").parquet(staged)
+    work = work_dir(spark, "keyed_message_publish")
+    target = target or f"{work}/topic"
+    staged = f"{work}/outbox"
+    msgs.write.mode("errorifexists").parquet(staged)
     msgs = spark.read.parquet(staged)
     publish(msgs.select("topic", "key", "value", "ts"), target, partitions, bootstrap_servers, acks="1")
     back = subscribe(spark, target, [topic], bootstrap_servers)

@@ -20,7 +20,6 @@ from ingestkit.operators.ordered import positions
 from ingestkit.operators.versioned import VersionedTable
 from ingestkit.sources.tables import LIST_ENTRIES
 
-POPPED_SCHEMA = "list_key string, seq bigint, value string, pushed_at timestamp, position int, version int"
 
 
 class ListStore:
@@ -55,8 +54,10 @@ class ListStore:
             ranked = chosen.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= count)
         head = self.table.head()
         version = (head["version"] + 1) if head else 1
-        log = f"{self.root}/popped/version={version}"
-        ranked.write.mode("overwrite").parquet(log)
+        attempt = uuid.uuid4().hex
+        log = f"{self.root}/popped/version={version}/attempt={attempt}"
+        ranked.write.mode("errorifexists").parquet(log)
         taken = self.spark.read.parquet(log).select("list_key", "seq")
-        self.table.commit(lambda cur: cur.join(taken, ["list_key", "seq"], "left_anti"), f"pop-{uuid.uuid4().hex}")
-        return self.spark.read.schema(POPPED_SCHEMA).parquet(f"{self.root}/popped").filter(F.col("version") == version)
+        self.table.commit(lambda cur: cur.join(taken, ["list_key", "seq"], "left_anti"), f"pop-{attempt}")
+        popped = self.spark.read.parquet(log).withColumn("version", F.lit(version))
+        return popped.select("list_key", "seq", "value", "pushed_at", F.col("position").cast("int"), "version")

@@ -74,7 +74,7 @@ def stream_lookup_enrich(
     out = out or f"{base}/enriched"
     checkpoint = checkpoint or f"{base}/checkpoint"
     versions = versions_at_each_time(read_table(spark, folder, "dataset_records"))
-    versions.write.mode("overwrite").parquet(f"{base}/versions")
+    versions.write.mode("errorifexists").parquet(f"{base}/versions")
     versions = spark.read.parquet(f"{base}/versions")
     run_lookup_enrich(read_stream(spark, folder, "lookup_calls"), versions, out, checkpoint)
     return spark.read.schema(ENRICHED).parquet(out).select("call_id", "found", "updated_at", "payload")
