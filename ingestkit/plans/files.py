@@ -266,3 +266,28 @@ m AS (SELECT start, node, min(depth) AS depth FROM r GROUP BY 1, 2)
 SELECT start, node AS finish, CAST(depth AS INTEGER) AS depth FROM m
 WHERE node NOT IN (SELECT src FROM e)
 """
+
+
+GZIP_MAGIC = b"\x1f\x8b"
+
+
+def misnamed_gzip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files named ``*.gz`` whose bytes do not start with the gzip magic
+    number, found before a reader tries to decompress them.  ``head_hex``
+    shows their first bytes (up to four)."""
+    files = files_only(tree(spark, folder)).filter(F.col("path").endswith(".gz"))
+    head = F.substring(F.coalesce("content", F.lit(b"")), 1, 2)
+    bad = files.filter(head != F.lit(GZIP_MAGIC))
+    return bad.select(
+        "path",
+        byte_length("content").alias("length"),
+        F.lower(F.hex(F.substring(F.coalesce("content", F.lit(b"")), 1, 4))).alias("head_hex"),
+    )
+
+
+MISNAMED_GZIP_FILES_SQL = """
+SELECT path, CAST(coalesce(octet_length(content), 0) AS BIGINT) AS length,
+  lower(substr(hex(coalesce(content, ''::BLOB)), 1, 8)) AS head_hex
+FROM file_tree WHERE NOT is_dir AND ends_with(path, '.gz')
+  AND substr(hex(coalesce(content, ''::BLOB)), 1, 4) <> '1F8B'
+"""
