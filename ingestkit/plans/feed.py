@@ -280,9 +280,10 @@ def source_sessions(spark: SparkSession, folder: str, gap_seconds: int = 300) ->
     grows with the time span, not with the number of lines.
     """
     lines = distinct_lines(spark, folder, "line_id", "source", "arrival_ts", "line")
-    bucket = min(60, gap_seconds)
-    minutes = lines.groupBy("source", truncate("arrival_ts", "minute").alias("b") if bucket == 60
-                            else F.floor(F.unix_micros("arrival_ts") / (bucket * 1_000_000)).alias("b")).agg(
+    # buckets no wider than the gap, so no session break falls inside one
+    width_us = min(60, gap_seconds) * 1_000_000
+    bucket = F.floor(F.unix_micros("arrival_ts") / F.lit(width_us)).alias("b")
+    minutes = lines.groupBy("source", bucket).agg(
         F.min("arrival_ts").alias("first_ts"),
         F.max("arrival_ts").alias("last_ts"),
         F.count(F.lit(1)).alias("lines"),

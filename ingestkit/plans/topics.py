@@ -448,7 +448,7 @@ def keyed_message_publish(
     )
     work = work_dir(spark, "keyed_message_publish")
     target = target or f"{work}/topic"
-    staged = f"{work}/outbox"
+    staged = f"{work}/messages"
     msgs.write.mode("errorifexists").parquet(staged)
     msgs = spark.read.parquet(staged)
     publish(msgs.select("topic", "key", "value", "ts"), target, partitions, bootstrap_servers, acks="1")

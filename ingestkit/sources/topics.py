@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.operators.ordered import dense_index
+from ingestkit.session import work_dir
 from ingestkit.sources.tables import TOPIC_RECORDS
 
 
@@ -62,12 +64,16 @@ def publish(
     if target is None:
         raise ValueError("a folder topic needs a target path")
     spark = messages.sparkSession
+    # The messages are staged once, so numbering sees a stable input even if
+    # the caller's DataFrame would not recompute identically.
+    outbox = f"{work_dir(spark, 'publish')}/outbox"
+    msgs.write.mode("errorifexists").parquet(outbox)
+    msgs = spark.read.parquet(outbox)
     keyed = msgs.withColumn("partition", key_partition(F.col("key"), F.col("value"), partitions))
     base = _next_offsets(spark, target)
-    # Offsets follow (ts, key, value) order inside each (topic, partition);
-    # the window runs over the messages of one publish call.
-    w = Window.partitionBy("topic", "partition").orderBy("ts", "key", "value")
-    numbered = keyed.withColumn("_rn", F.row_number().over(w) - 1)
+    # Offsets are numbered task by task (see ``dense_index``), so a hot
+    # partition is numbered by every task that holds some of its messages.
+    numbered = dense_index(keyed, ["topic", "partition"], "_rn")
     if base is not None:
         numbered = numbered.join(F.broadcast(base), ["topic", "partition"], "left")
         start = F.coalesce(F.col("_base"), F.lit(-1)) + 1

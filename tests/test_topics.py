@@ -122,3 +122,18 @@ def test_folder_topic_round_trip(spark, scratch):
         offsets.setdefault(r.partition, []).append(r.offset)
     for offs in offsets.values():
         assert sorted(offs) == list(range(len(offs)))
+
+
+def test_dense_index_over_many_tasks(spark, scratch):
+    from ingestkit.operators.ordered import dense_index
+
+    # Made-up skewed groups spread over eight tasks, read back from a table.
+    rows = [("hot", i) for i in range(500)] + [(f"g{i % 7}", i) for i in range(70)]
+    spark.createDataFrame(rows, "g string, v long").repartition(8).write.parquet(scratch + "/t")
+    df = spark.read.parquet(scratch + "/t")
+    assert df.rdd.getNumPartitions() > 1
+    got = {}
+    for r in dense_index(df, ["g"], "i").collect():
+        got.setdefault(r.g, []).append(r.i)
+    assert sorted(got["hot"]) == list(range(500))
+    assert all(sorted(v) == list(range(len(v))) for v in got.values())
