@@ -12,6 +12,7 @@ re-applying a batch a no-op.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Callable
 
@@ -71,7 +72,17 @@ class VersionedTable:
         with self.fs.open_output_stream(tmp) as f:
             f.write(json.dumps(record).encode("utf-8"))
         final = f"{self.base}/_commits/{version:08d}.json"
+        clash = RuntimeError(f"version {version} of {self.root} was committed concurrently")
+        if isinstance(self.fs, pafs.LocalFileSystem):
+            # a hard link is created only if the name is free: an atomic claim
+            try:
+                os.link(tmp, final)
+            except FileExistsError:
+                raise clash from None
+            finally:
+                os.unlink(tmp)
+            return True
         if self.fs.get_file_info(final).type != pafs.FileType.NotFound:
-            raise RuntimeError(f"version {version} of {self.root} was committed concurrently")
+            raise clash
         self.fs.move(tmp, final)
         return True
