@@ -53,9 +53,18 @@ class VersionedTable:
         head = self.head()
         return bool(head) and batch in head["batches"]
 
-    def commit(self, change: Callable[[DataFrame], DataFrame], batch: str) -> bool:
+    def commit(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        batch: str,
+        summarize: Callable[[DataFrame], dict] | None = None,
+    ) -> bool:
         """Write ``change(current)`` as the next version, tagged with ``batch``.
-        Returns False (and writes nothing) when ``batch`` is already in."""
+        Returns False (and writes nothing) when ``batch`` is already in.
+
+        ``summarize``, given the written version, returns a small JSON-able
+        dict kept in the commit record (for example per-key statistics that
+        readers use to plan without scanning the data)."""
         head = self.head()
         if head and batch in head["batches"]:
             return False
@@ -67,6 +76,9 @@ class VersionedTable:
             "data": data,
             "batches": (head["batches"] if head else []) + [batch],
         }
+        if summarize is not None:
+            written = self.spark.read.schema(self.schema).parquet(f"{self.root}/{data}")
+            record["summary"] = summarize(written)
         self.fs.create_dir(self.base + "/_commits", recursive=True)
         tmp = f"{self.base}/_commits/.{version:08d}.{uuid.uuid4().hex}.tmp"
         with self.fs.open_output_stream(tmp) as f:

@@ -6,6 +6,8 @@ each list (smallest ``seq``), logs them under the commit's version and
 commits the lists without them, so a reader sees an element either in its
 list or in the pop log, never in both and never lost.  Reading the lists
 (``elements``) removes nothing.
+
+``ingestkit.sources.liststream`` reads a store as a stream.
 """
 
 from __future__ import annotations
@@ -22,6 +24,13 @@ from ingestkit.sources.tables import LIST_ENTRIES
 
 
 
+def tail_seqs(version: DataFrame) -> dict:
+    """``{"tails": {list_key: greatest seq}}`` of a version: one entry per
+    list, kept in the commit so stream readers plan without reading data."""
+    rows = version.groupBy("list_key").agg(F.max("seq").alias("tail")).collect()
+    return {"tails": {r.list_key: int(r.tail) for r in rows}}
+
+
 class ListStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,7 +46,7 @@ class ListStore:
         a retried push changes nothing."""
         incoming = elements.select(*LIST_ENTRIES.fieldNames())
         token = batch or f"push-{uuid.uuid4().hex}"
-        return self.table.commit(lambda cur: cur.unionByName(incoming).distinct(), token)
+        return self.table.commit(lambda cur: cur.unionByName(incoming).distinct(), token, tail_seqs)
 
     def pop(self, keys: Sequence[str] | None = None, count: int | None = 1) -> DataFrame:
         """Remove and return the first ``count`` elements of each list in
@@ -58,6 +67,8 @@ class ListStore:
         log = f"{self.root}/popped/version={version}/attempt={attempt}"
         ranked.write.mode("errorifexists").parquet(log)
         taken = self.spark.read.parquet(log).select("list_key", "seq")
-        self.table.commit(lambda cur: cur.join(taken, ["list_key", "seq"], "left_anti"), f"pop-{attempt}")
+        self.table.commit(
+            lambda cur: cur.join(taken, ["list_key", "seq"], "left_anti"), f"pop-{attempt}", tail_seqs
+        )
         popped = self.spark.read.parquet(log).withColumn("version", F.lit(version))
         return popped.select("list_key", "seq", "value", "pushed_at", F.col("position").cast("int"), "version")

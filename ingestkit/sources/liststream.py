@@ -1,0 +1,152 @@
+"""Named lists of a ``ListStore`` read as a stream.
+
+The offset holds, per selected list, the greatest ``seq`` already read, as
+recorded in the store's commit; a micro-batch reads, for each list, the
+elements with ``seq`` in ``(previous, latest]`` from the latest committed
+version, split into a few seq ranges so a long list is read by several
+tasks.  Reads remove nothing, and a replayed micro-batch reads the same
+ranges.  Elements popped from the store before a stream read them are not
+seen, as with any destructive queue.
+
+List names are matched exactly: a name that is a prefix of another selects
+only itself.  The planning side runs in a Python process on the driver that
+does not receive the package archive, so this module imports nothing from
+the package and is registered pickled by value.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import sys
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.dataset as pads
+import pyarrow.fs as pafs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+FORMAT = "ingestkit_lists"
+SCHEMA = "list_key string, seq bigint, pushed_at timestamp, value string"
+ARROW_SCHEMA = pa.schema(
+    [
+        ("list_key", pa.string()),
+        ("seq", pa.int64()),
+        ("pushed_at", pa.timestamp("us", tz="UTC")),
+        ("value", pa.string()),
+    ]
+)
+
+
+def _open(root: str) -> tuple[pafs.FileSystem, str]:
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+        while root.startswith("//"):
+            root = root[1:]
+    if "://" in root:
+        fs, base = pafs.FileSystem.from_uri(root)
+        return fs, base.rstrip("/")
+    return pafs.LocalFileSystem(), os.path.abspath(root).rstrip("/")
+
+
+def _head(root: str) -> dict | None:
+    fs, base = _open(root)
+    best = None
+    for info in fs.get_file_info(pafs.FileSelector(base + "/lists/_commits", allow_not_found=True)):
+        name = info.path.rsplit("/", 1)[-1]
+        if name.endswith(".json") and not name.startswith("."):
+            with fs.open_input_stream(info.path) as f:
+                record = json.loads(f.read().decode("utf-8"))
+            if best is None or record["version"] > best["version"]:
+                best = record
+    return best
+
+
+class SeqRange(InputPartition):
+    def __init__(self, data: str, key: str, lo: int | None, hi: int):
+        self.data, self.key, self.lo, self.hi = data, key, lo, hi
+
+
+class ListStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.root = options["path"]
+        self.keys = json.loads(options["keys"])
+        self.ranges = int(options.get("rangesPerList", "4"))
+
+    def initialOffset(self) -> dict:
+        return {"version": 0, "data": None, "tails": {}}
+
+    def latestOffset(self) -> dict:
+        head = _head(self.root)
+        if head is None:
+            return self.initialOffset()
+        tails = head.get("summary", {}).get("tails", {})
+        return {
+            "version": head["version"],
+            "data": head["data"],
+            "tails": {k: tails[k] for k in self.keys if k in tails},
+        }
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        parts = []
+        for key, hi in end["tails"].items():
+            lo = start["tails"].get(key)
+            if lo is not None and hi <= lo:
+                continue
+            if lo is None:
+                parts.append(SeqRange(end["data"], key, None, hi))
+                continue
+            step = max(1, (hi - lo + self.ranges - 1) // self.ranges)
+            cut = lo
+            while cut < hi:
+                nxt = min(hi, cut + step)
+                parts.append(SeqRange(end["data"], key, cut, nxt))
+                cut = nxt
+        return parts
+
+    def read(self, partition: SeqRange) -> Iterator[pa.RecordBatch]:
+        fs, base = _open(self.root)
+        data = pads.dataset(f"{base}/lists/{partition.data}", format="parquet", filesystem=fs)
+        cond = (pads.field("list_key") == partition.key) & (pads.field("seq") <= partition.hi)
+        if partition.lo is not None:
+            cond = cond & (pads.field("seq") > partition.lo)
+        table = data.to_table(columns=["list_key", "seq", "pushed_at", "value"], filter=cond)
+        for batch in table.cast(ARROW_SCHEMA).to_batches():
+            yield batch
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class ListStreamSource(DataSource):
+    """``spark.readStream.format("ingestkit_lists").option("keys", json).load(root)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema) -> ListStreamReader:
+        return ListStreamReader(self.options)
+
+
+def list_stream(spark: SparkSession, root: str, keys: Sequence[str], ranges_per_list: int = 4) -> DataFrame:
+    """A stream of ``list_key, seq, pushed_at, value`` for the lists named
+    exactly in ``keys`` of the list store at ``root``."""
+    module = sys.modules[__name__]
+    cloudpickle.register_pickle_by_value(module)
+    try:
+        spark.dataSource.register(ListStreamSource)
+    finally:
+        cloudpickle.unregister_pickle_by_value(module)
+    return (
+        spark.readStream.format(FORMAT)
+        .option("path", root)
+        .option("keys", json.dumps(list(keys)))
+        .option("rangesPerList", str(ranges_per_list))
+        .load()
+    )

@@ -39,3 +39,33 @@ def test_chunked_positions_agree_with_one_window(spark, sf001):
     a = positions(df, ["list_key"], "seq", "p", chunk=3)
     b = df.withColumn("p", F.row_number().over(Window.partitionBy("list_key").orderBy("seq")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_list_store_stream_reads_each_element_once(spark, scratch):
+    import datetime as dt
+
+    from ingestkit.sources.liststream import list_stream
+    from ingestkit.streaming import landing
+
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    # Made-up pushes: a prefix-named list, an empty string value, repeats.
+    first = [("TRK:1", 1, t0, "a"), ("TRK:1", 2, t0, ""), ("TRK:10", 1, t0, "x"), ("TRK:1", 5, t0, "PING")]
+    second = [("TRK:1", 9, t0 + dt.timedelta(seconds=20), "b"), ("TRK:1", 12, t0 + dt.timedelta(seconds=31), "c"),
+              ("TRK:10", 2, t0, "y")]
+    schema = "list_key string, seq long, pushed_at timestamp, value string"
+    store = ListStore(spark, scratch + "/store")
+    table, ck = scratch + "/landed", scratch + "/ck"
+    store.push(spark.createDataFrame(first, schema), "p1")
+    landing.run_list_ingest(list_stream(spark, store.root, ["TRK:1"]), table, ck, ["TRK:1"], preview=False)
+    store.push(spark.createDataFrame(second, schema), "p2")
+    landing.run_list_ingest(list_stream(spark, store.root, ["TRK:1"]), table, ck, ["TRK:1"], preview=False)
+    landing.run_list_ingest(list_stream(spark, store.root, ["TRK:1"]), table, ck, ["TRK:1"], preview=False)
+    got = sorted((r.list_key, r.seq, r.value, str(r.batch_end)) for r in spark.read.parquet(table).collect())
+    assert got == [
+        ("TRK:1", 1, "a", "2026-03-02 00:00:15"),
+        ("TRK:1", 2, "", "2026-03-02 00:00:15"),
+        ("TRK:1", 5, "PING", "2026-03-02 00:00:15"),
+        ("TRK:1", 9, "b", "2026-03-02 00:00:30"),
+        ("TRK:1", 12, "c", "2026-03-02 00:00:45"),
+    ]
+    assert store.elements().count() == 7  # reading removed nothing
