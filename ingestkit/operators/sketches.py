@@ -26,12 +26,26 @@ from pyspark.sql import types as T
 from ingestkit.session import ship_package
 
 
+FOLD_ROWS = 1 << 20
+
+
+def _fold(counts: pa.Table | None, parts: list[pa.Table], keys: list[str]) -> pa.Table:
+    """Sum partial ``keys..., n`` counts into one table."""
+    tables = [p.select(keys + ["count_all"]).rename_columns(keys + ["n"]) for p in parts]
+    if counts is not None:
+        tables.append(counts)
+    merged = pa.concat_tables(tables)
+    summed = merged.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return summed.select(keys + ["n_sum"]).rename_columns(keys + ["n"])
+
+
 def _summaries(
     batches: Iterator[pa.RecordBatch],
     group: Sequence[str],
     item: str,
     capacity: int,
     schema: pa.Schema,
+    fold_rows: int = FOLD_ROWS,
 ) -> Iterator[pa.RecordBatch]:
     """Per-partition summary: top ``capacity`` items per group plus the floor.
 
@@ -39,13 +53,25 @@ def _summaries(
     and one ``kind = 'head'`` row per group with the partition's row count
     and the largest count it dropped.
     """
-    tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-    if not tables:
-        return
-    table = pa.concat_tables(tables)
     keys = list(group) + [item]
-    counts = table.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-    frame = counts.rename_columns(keys + ["n"]).to_pandas()
+    counts = None
+    pending = []
+    pending_rows = 0
+    # Count batch by batch and fold the counts together, so memory follows
+    # the distinct items of the partition, not its number of rows.
+    for b in batches:
+        if not b.num_rows:
+            continue
+        pending.append(pa.Table.from_batches([b]).group_by(keys, use_threads=False).aggregate([([], "count_all")]))
+        pending_rows += pending[-1].num_rows
+        if pending_rows >= fold_rows:
+            counts = _fold(counts, pending, keys)
+            pending, pending_rows = [], 0
+    if pending:
+        counts = _fold(counts, pending, keys)
+    if counts is None:
+        return
+    frame = counts.to_pandas()
     frame = frame.sort_values("n", ascending=False, kind="stable")
     rank = frame.groupby(list(group), sort=False, dropna=False).cumcount()
     kept = frame[rank < capacity]
@@ -72,7 +98,7 @@ def _summaries(
 
 
 def frequent_items(
-    df: DataFrame, group: Sequence[str], item: str, capacity: int
+    df: DataFrame, group: Sequence[str], item: str, capacity: int, fold_rows: int = FOLD_ROWS
 ) -> DataFrame:
     """Estimated counts of the heavy items of each group.
 
@@ -101,7 +127,7 @@ def frequent_items(
     )
 
     def summarise(batches):
-        return _summaries(batches, group, item, capacity, arrow_schema)
+        return _summaries(batches, group, item, capacity, arrow_schema, fold_rows)
 
     parts = src.mapInArrow(summarise, out_schema)
     heads = parts.filter(F.col("kind") == "head").groupBy(*group).agg(

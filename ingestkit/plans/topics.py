@@ -401,8 +401,11 @@ def land_topics_partitioned(spark: SparkSession, folder: str, out: str | None =
         truncate("ts", "hour").alias("hour"),
     )
     target = out or work_dir(spark, "land_topics_partitioned")
+    # Rebalance by folder: adaptive execution merges small topic-hours and
+    # splits hot ones, so each folder gets a few well-sized files.
     (
-        landed.write.mode("overwrite")
+        landed.hint("rebalance", "topic", "hour")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "hour")
         .parquet(target)

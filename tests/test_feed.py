@@ -92,9 +92,10 @@ def test_heavy_words_many_partitions(spark):
     df = spark.createDataFrame(rows, "word string").repartition(16)
     from ingestkit.operators.sketches import frequent_items
 
-    got = {r.word: (r.est_n, r.total) for r in frequent_items(df, [], "word", 50).collect()}
-    assert got["hot"][0] >= 3000 and got["hot"][0] <= 3000 + 10000 / 51 + 1
-    assert got["hot"][1] == 10000
+    for fold_rows in (1 << 20, 7):
+        got = {r.word: (r.est_n, r.total) for r in frequent_items(df, [], "word", 50, fold_rows).collect()}
+        assert got["hot"][0] >= 3000 and got["hot"][0] <= 3000 + 10000 / 51 + 1
+        assert got["hot"][1] == 10000
 
 
 def test_distinct_estimate_within_bound(spark, sf001):
