@@ -232,7 +232,17 @@ def running_word_totals(
     out = out or f"{base}/totals"
     checkpoint = checkpoint or f"{base}/checkpoint"
     run_running_word_totals(read_stream(spark, folder, "line_feed"), out, checkpoint)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(out).select("batch_end", "word", "total")
+    return read_running_totals(spark, out)
+
+
+def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The landed totals, one row per (batch_end, word).
+
+    When one arrival batch was split over two micro-batches, the later row
+    already includes the earlier part, so the greatest total is kept.
+    """
+    landed = spark.read.schema(TOTALS_SCHEMA).parquet(out)
+    return landed.groupBy("batch_end", "word").agg(F.max("total").alias("total"))
 
 
 RUNNING_WORD_TOTALS_SQL = """

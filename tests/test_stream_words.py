@@ -51,11 +51,12 @@ def test_batch_counts_survive_restart_in_three_deliveries(spark, sf001, scratch)
 def test_running_totals_survive_restart(spark, sf001, scratch):
     feed_dir = scratch + "/feed"
     out, ck = scratch + "/out", scratch + "/ck"
-    cut = F.lit("2026-03-02 12:00:00").cast("timestamp")
+    # the cut falls inside a 6-second batch, which is then split over two runs
+    cut = F.lit("2026-03-02 12:58:21").cast("timestamp")
     for i, cond in enumerate([F.col("arrival_ts") < cut, F.col("arrival_ts") >= cut]):
         deliver(spark, sf001, feed_dir, "line_feed", cond, i)
         words.run_running_word_totals(read_stream(spark, feed_dir, "line_feed", "*.parquet"), out, ck)
-    got = spark.read.schema(words.TOTALS_SCHEMA).parquet(out).select("batch_end", "word", "total")
+    got = words.read_running_totals(spark, out)
     assert_matches(got, sf001, words.RUNNING_WORD_TOTALS_SQL)
     last = got.groupBy("word").agg(F.max("total").alias("n"))
     exact = feed.word_count(spark, sf001)
