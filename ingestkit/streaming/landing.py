@@ -9,6 +9,7 @@ dedupe whose state is bounded by a watermark.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,12 +99,16 @@ LANDED_RECORD = T.StructType(
 )
 
 
-def consumer_checkpoint(spark: SparkSession, consumer: str) -> str:
-    """The progress folder of a named consumer: one per name, shared by all
-    of its runs."""
+def consumer_folder(spark: SparkSession, consumer: str) -> str:
+    """The folder of a named consumer: its checkpoint (progress) and, by
+    default, its landed table.  One per name, shared by all of its runs."""
     return f"{shared_root(spark)}/consumers/{consumer}"
 
 
+def consumer_checkpoint(spark: SparkSession, consumer: str) -> str:
+    return f"{consumer_folder(spark, consumer)}/checkpoint"
+
+
 def run_topic_ingest(
     stream: DataFrame,
     table: str,
@@ -144,11 +149,15 @@ def topic_ingest_resumable(
     table: str | None = None,
 ) -> DataFrame:
     """Subscribe to ``topics`` (all when None) as a named consumer, from the
-    earliest record, and land every record once; returns the landed table."""
+    earliest record, and land every record once; returns the landed table.
+
+    A consumer name keeps its progress and its table together, so calling
+    again with the same name lands only what is new and returns the whole
+    table; without a name the call is a fresh, one-off consumer."""
     use_utc(spark)
-    base = work_dir(spark, "topic_ingest_resumable")
-    checkpoint = consumer_checkpoint(spark, consumer) if consumer else f"{base}/checkpoint"
-    table = table or f"{base}/table"
+    consumer = consumer or f"anonymous-{uuid.uuid4().hex}"
+    checkpoint = consumer_checkpoint(spark, consumer)
+    table = table or f"{consumer_folder(spark, consumer)}/table"
     run_topic_ingest(read_stream(spark, folder, "topic_records"), table, checkpoint, topics)
     return read_landed_records(spark, table).select(
         "topic", "partition", "offset", "ts", "key", "value", "key_text", "value_text"

@@ -67,3 +67,12 @@ def test_list_ingest_selects_exact_names(spark, sf001):
     keys = {r.list_key for r in got.select("list_key").distinct().collect()}
     assert keys == {"TRK_FEED:1"}
     assert landing.list_stream_ingest(spark, sf001, keys=["NO_SUCH_LIST"]).count() == 0
+
+
+def test_named_consumer_continues_its_own_table(spark, sf0001):
+    import uuid
+
+    name = f"test-consumer-{uuid.uuid4().hex}"
+    first = landing.topic_ingest_resumable(spark, sf0001, consumer=name).count()
+    again = landing.topic_ingest_resumable(spark, sf0001, consumer=name).count()
+    assert first == again > 0
