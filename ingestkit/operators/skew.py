@@ -22,14 +22,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float) -> DataFrame:
     for k in keys:
         nonnull = nonnull.filter(F.col(k).isNotNull())
     counts = nonnull.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_t"))
-    # ``total`` is one row, joined on a constant: a bounded broadcast
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-        .filter(F.col("_n") >= F.lit(hot_share) * F.col("_t"))
-        .select(*keys)
-    )
+    # the total is one number, read once on the driver
+    total = nonnull.count()
+    return counts.filter(F.col("_n") >= F.lit(hot_share * total)).select(*keys)
 
 
 def salted_join(
