@@ -192,6 +192,18 @@ LANDED_ELEMENT = T.StructType(
 )
 
 
+PREVIEW = T.StructType(
+    [
+        T.StructField("batch_end", T.TimestampType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("list_key", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def run_list_ingest(
     stream: DataFrame,
     table: str,
@@ -200,18 +212,28 @@ def run_list_ingest(
     interval: int = 15,
     preview: bool = True,
     delay: str = LIST_DELAY,
+    preview_table: str | None = None,
 ) -> None:
     """Land the elements of the lists named in ``keys`` (exact names) with
-    their 15-second batch, printing each micro-batch's first ten by seq."""
+    their 15-second batch.
+
+    With ``preview``, each micro-batch also keeps the first ten elements of
+    every 15-second batch it holds (by seq, then list name) in
+    ``preview_table`` -- as a list stream prints each batch -- and prints
+    the first of them to the console.
+    """
     selected = stream.filter(F.col("list_key").isin(list(keys)))
     deduped = selected.withWatermark("pushed_at", delay).dropDuplicatesWithinWatermark(["list_key", "seq"])
+    previews = preview_table or f"{table}_preview"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.select("list_key", "seq", "value", slice_end("pushed_at", interval).alias("batch_end"))
         overwrite_batch(rows, table, batch_id)
         if preview:
-            first = batch_preview_rows(df.withColumn("pushed_at", F.lit(0).cast("timestamp")))
-            first.select("list_key", "seq", "value").show(10, truncate=False)
+            first = batch_preview_rows(df, interval)
+            overwrite_batch(first, previews, batch_id)
+            kept = df.sparkSession.read.schema(PREVIEW).parquet(previews)
+            kept.filter(F.col("batch_id") == batch_id).orderBy("batch_end", "rank").show(10, truncate=False)
 
     drain(deduped, handle, checkpoint)
 
@@ -229,7 +251,7 @@ def list_stream_ingest(
     base = work_dir(spark, "list_stream_ingest")
     table = table or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    run_list_ingest(read_stream(spark, folder, "list_entries"), table, checkpoint, keys, preview=False)
+    run_list_ingest(read_stream(spark, folder, "list_entries"), table, checkpoint, keys, preview=True)
     return spark.read.schema(LANDED_ELEMENT).parquet(table).select("list_key", "seq", "value", "batch_end")
 
 

@@ -76,3 +76,14 @@ def test_named_consumer_continues_its_own_table(spark, sf0001):
     first = landing.topic_ingest_resumable(spark, sf0001, consumer=name).count()
     again = landing.topic_ingest_resumable(spark, sf0001, consumer=name).count()
     assert first == again > 0
+
+
+def test_list_ingest_keeps_a_preview_of_each_batch(spark, sf001, scratch):
+    from ingestkit.plans.lists import batch_preview_rows
+    from ingestkit.sources.tables import read_distinct
+
+    table, ck = scratch + "/t", scratch + "/ck"
+    landing.run_list_ingest(read_stream(spark, sf001, "list_entries"), table, ck, ["TRK_FEED:01"])
+    got = spark.read.parquet(table + "_preview").drop("batch_id")
+    want = batch_preview_rows(read_distinct(spark, sf001, "list_entries").filter(F.col("list_key") == "TRK_FEED:01"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
