@@ -30,7 +30,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 # package and is registered pickled by value.
 
 CHUNK = 1 << 20
-SCHEMA = "path string, length bigint, sha256 string, modification_time timestamp"
+SCHEMA = "path string, length bigint, sha256 string, modification_time timestamp, content binary"
 FORMAT = "ingestkit_new_files"
 
 
@@ -63,6 +63,7 @@ class NewFilesReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.root = options["path"]
         self.per_task = int(options.get("filesPerTask", "64"))
+        self.with_content = options.get("withContent", "true") == "true"
 
     def _listing(self) -> list[tuple[str, int]]:
         fs, base = _open(self.root)
@@ -105,6 +106,7 @@ class NewFilesReader(DataSourceStreamReader):
         for path, mtime in partition.files:
             h = hashlib.sha256()
             n = 0
+            kept = [] if self.with_content else None
             with fs.open_input_stream(base + path, compression=None) as f:
                 while True:
                     chunk = f.read(CHUNK)
@@ -112,8 +114,10 @@ class NewFilesReader(DataSourceStreamReader):
                         break
                     h.update(chunk)
                     n += len(chunk)
+                    if kept is not None:
+                        kept.append(chunk)
             ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=mtime)
-            yield (path, n, h.hexdigest(), ts)
+            yield (path, n, h.hexdigest(), ts, b"".join(kept) if kept is not None else None)
 
     def commit(self, end: dict) -> None:
         return None
@@ -133,9 +137,13 @@ class NewFilesSource(DataSource):
         return NewFilesReader(self.options)
 
 
-def new_files_stream(spark: SparkSession, folder: str, files_per_task: int = 64) -> DataFrame:
-    """A stream of ``path, length, sha256, modification_time`` for every new
-    visible file below ``folder`` (paths relative to it, starting with ``/``)."""
+def new_files_stream(
+    spark: SparkSession, folder: str, files_per_task: int = 64, with_content: bool = True
+) -> DataFrame:
+    """A stream of ``path, length, sha256, modification_time, content`` for
+    every new visible file below ``folder`` (paths relative to it, starting
+    with ``/``).  Without ``with_content`` the bytes are hashed but not
+    carried, for files too large for a column."""
     module = sys.modules[__name__]
     cloudpickle.register_pickle_by_value(module)
     try:
@@ -146,5 +154,6 @@ def new_files_stream(spark: SparkSession, folder: str, files_per_task: int = 64)
         spark.readStream.format(FORMAT)
         .option("path", folder)
         .option("filesPerTask", str(files_per_task))
+        .option("withContent", "true" if with_content else "false")
         .load()
     )

@@ -9,15 +9,16 @@ from ingestkit.session import ship_package
 from ingestkit.sources.newfiles import new_files_stream
 from ingestkit.streaming.runner import start_with_partitions
 
-INGESTED = "path string, length bigint, sha256 string, modification_time timestamp"
+INGESTED = "path string, length bigint, sha256 string, modification_time timestamp, content binary"
 
 
 def start_file_ingest(
     spark: SparkSession, folder: str, table: str, checkpoint: str, every: str | None = "1 second"
 ) -> StreamingQuery:
     """Start watching ``folder``; each new file lands once in the Parquet
-    table ``table`` with its length and digest.  The checkpoint records
-    which files were ingested, so a restart takes up where it stopped."""
+    table ``table`` with its bytes, length and digest.  The checkpoint
+    records which files were ingested, so a restart takes up where it
+    stopped."""
     ship_package(spark)
     w = (
         new_files_stream(spark, folder)

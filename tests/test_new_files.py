@@ -31,3 +31,5 @@ def test_each_new_file_once_across_restart(spark, scratch):
     q.awaitTermination()
     got = sorted((r.path, r.length) for r in read_ingested(spark, table).collect())
     assert got == [("/a/empty.log", 0), ("/a/one.log", 1), ("/b/three.log", 3), ("/b/two.log", 2)]
+    contents = {r.path: bytes(r.content) for r in read_ingested(spark, table).collect()}
+    assert contents["/b/three.log"] == b"333" and contents["/a/empty.log"] == b""

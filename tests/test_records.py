@@ -134,3 +134,11 @@ def test_lookup_edge_ids(spark):
     for miss in (2, 3, 4, 5):
         assert got[miss] == (None, None)
     assert all(got[100 + i] == (True, "b") for i in range(200))
+
+
+def test_quarantine_writes_two_tables(spark, sf001, scratch):
+    got = replies.quarantine_bad_replies(spark, sf001, scratch + "/q")
+    clean = spark.read.parquet(scratch + "/q/clean")
+    held = spark.read.parquet(scratch + "/q/quarantine")
+    assert clean.count() + held.count() == got.count() == spark.read.parquet(sf001 + "/reply_log.parquet").count()
+    assert held.filter(F.col("reason").isNull()).count() == 0 and "body" in held.columns
