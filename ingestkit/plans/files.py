@@ -151,14 +151,13 @@ def incremental_sync_plan(
     d = diff_listings(old, new)
     rel = F.substring(F.col("path"), len(source_root) + 1, 1 << 30)
     under = F.col("path").startswith(source_root + "/")
-    dst = F.concat(F.lit(mirror_root), rel)
-    copies = d.filter(F.col("change").isin("added", "changed") & under).select(
-        F.lit("copy").alias("action"), F.col("path").alias("src"), dst.alias("dst")
+    removed = F.col("change") == "removed"
+    # one pass over the diff: copies and deletes come from the same join
+    return d.filter(under & (F.col("change") != "unchanged")).select(
+        F.when(removed, F.lit("delete")).otherwise(F.lit("copy")).alias("action"),
+        F.when(~removed, F.col("path")).alias("src"),
+        F.concat(F.lit(mirror_root), rel).alias("dst"),
     )
-    deletes = d.filter((F.col("change") == "removed") & under).select(
-        F.lit("delete").alias("action"), F.lit(None).cast("string").alias("src"), dst.alias("dst")
-    )
-    return copies.unionByName(deletes)
 
 
 INCREMENTAL_SYNC_PLAN_SQL = """
