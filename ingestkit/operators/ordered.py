@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 20
 
 
-def _chunked(df: DataFrame, order: str, chunk: int) -> DataFrame:
-    return df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+def _chunked(df: DataFrame, group: list[str], order: str, chunk: int, distinct: bool) -> DataFrame:
+    """Add ``_chunk`` and hash-partition by (group, chunk), dropping copies
+    there when asked: the chunk aggregate, the in-chunk window and the join
+    back all reuse this one shuffle."""
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk))).repartition(*group, "_chunk")
+    return chunked.distinct() if distinct else chunked
 
 
 def running_max_before(
@@ -30,12 +34,14 @@ def running_max_before(
     value: str,
     out: str,
     chunk: int = DEFAULT_CHUNK,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows (smaller ``order``)
     of the same group, null for the first row.  ``order`` must be an integer
-    column that is distinct within a group."""
+    column that is distinct within a group once copies are dropped
+    (``distinct`` drops whole-row copies on the way)."""
     group = list(group)
-    chunked = _chunked(df, order, chunk)
+    chunked = _chunked(df, group, order, chunk, distinct)
     per_chunk = chunked.groupBy(*group, "_chunk").agg(F.max(value).alias("_cmax"))
     carry = per_chunk.select(
         *group,
@@ -63,11 +69,13 @@ def previous_value(
     order: str,
     out: str,
     chunk: int = DEFAULT_CHUNK,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the previous ``order`` value within the group, null for the
-    first.  ``order`` must be an integer column, distinct within a group."""
+    first.  ``order`` must be an integer column, distinct within a group once
+    copies are dropped (``distinct`` drops whole-row copies on the way)."""
     group = list(group)
-    chunked = _chunked(df, order, chunk)
+    chunked = _chunked(df, group, order, chunk, distinct)
     per_chunk = chunked.groupBy(*group, "_chunk").agg(F.max(order).alias("_cmax"))
     carry = per_chunk.select(
         *group,
@@ -90,13 +98,14 @@ def positions(
     order: str,
     out: str,
     chunk: int = DEFAULT_CHUNK,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its group by
     ``order`` (an integer column, distinct within a group).  Each chunk is
     numbered on its own and offset by the row count of the group's earlier
     chunks, so a huge group is numbered by many tasks."""
     group = list(group)
-    chunked = _chunked(df, order, chunk)
+    chunked = _chunked(df, group, order, chunk, distinct)
     per_chunk = chunked.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     carry = per_chunk.select(
         *group,

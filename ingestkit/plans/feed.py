@@ -16,7 +16,7 @@ from ingestkit.operators.ordered import DEFAULT_CHUNK, running_max_before
 from ingestkit.operators.ranking import top_k
 from ingestkit.operators.sketches import frequent_items
 from ingestkit.session import use_utc
-from ingestkit.sources.tables import read_distinct
+from ingestkit.sources.tables import read_distinct, read_table
 
 # DuckDB view of the distinct lines with their tokens, shared by the
 # reference SQL of the reports below.
@@ -235,22 +235,26 @@ FROM lines GROUP BY 1, 2
 
 # --- ordering and lateness -------------------------------------------------
 
-def late_lines(lines: DataFrame, delay_seconds: int = 60, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def late_lines(
+    lines: DataFrame, delay_seconds: int = 60, chunk: int = DEFAULT_CHUNK, distinct: bool = False
+) -> DataFrame:
     """Per line: the greatest earlier arrival of its source (by line_id) and lateness.
 
     Adds ``prev_max`` and ``late`` to ``line_id, source, arrival_ts``.  The
     scan is chunked by line_id, so a source holding a third of the feed is
     still spread over many tasks.
     """
-    scanned = running_max_before(lines, ["source"], "line_id", "arrival_ts", "prev_max", chunk)
+    scanned = running_max_before(lines, ["source"], "line_id", "arrival_ts", "prev_max", chunk, distinct)
     late = F.col("arrival_ts") < F.col("prev_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return scanned.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
 def late_line_report(spark: SparkSession, folder: str, delay_seconds: int = 60) -> DataFrame:
     """Lines per source that arrived behind the source's progress by more than the delay."""
-    lines = distinct_lines(spark, folder, "line_id", "source", "arrival_ts")
-    flagged = late_lines(lines, delay_seconds)
+    use_utc(spark)
+    lines = read_table(spark, folder, "line_feed").select("line_id", "source", "arrival_ts")
+    # copies are dropped inside the scan's own (source, chunk) shuffle
+    flagged = late_lines(lines, delay_seconds, distinct=True)
     lag = F.when(F.col("late"), seconds_between("prev_max", "arrival_ts"))
     return flagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -102,8 +102,10 @@ FROM r GROUP BY 1, 2
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Holes in each partition's offset sequence."""
-    df = records(spark, folder)
-    scanned = previous_value(df, ["topic", "partition"], "offset", "prev")
+    use_utc(spark)
+    df = read_table(spark, folder, "topic_records").select(*RECORD)
+    # copies are dropped inside the scan's own (topic, partition, chunk) shuffle
+    scanned = previous_value(df, ["topic", "partition"], "offset", "prev", distinct=True)
     gaps = scanned.filter(F.col("offset") - F.col("prev") > 1)
     return gaps.select(
         "topic",
@@ -204,8 +206,9 @@ FROM t WHERE regexp_full_match(k, 'Hb-key[0-9]+')
 
 def late_message_report(spark: SparkSession, folder: str, delay_seconds: int = 600) -> DataFrame:
     """Records whose time lags their partition's progress by more than the delay."""
-    df = records(spark, folder, "ts")
-    scanned = running_max_before(df, ["topic", "partition"], "offset", "ts", "prev_max")
+    use_utc(spark)
+    df = read_table(spark, folder, "topic_records").select(*RECORD, "ts")
+    scanned = running_max_before(df, ["topic", "partition"], "offset", "ts", "prev_max", distinct=True)
     late = scanned.filter(
         F.col("ts") < F.col("prev_max") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     )
