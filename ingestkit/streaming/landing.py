@@ -20,7 +20,7 @@ from ingestkit.functions.binary import utf8_text
 from ingestkit.functions.time import slice_end
 from ingestkit.plans.lists import batch_preview_rows
 from ingestkit.session import shared_root, use_utc, work_dir
-from ingestkit.sources.tables import LINE_FEED, LIST_ENTRIES, read_stream
+from ingestkit.sources.tables import LINE_FEED, read_stream
 from ingestkit.streaming.runner import drain, overwrite_batch, start_with_partitions
 from ingestkit.streaming.words import DEDUPE_DELAY, deduped_lines
 

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ingestkit.operators.filestore import FileStore, UnsafeWrite, check_targets
 from ingestkit.plans import store
