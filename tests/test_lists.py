@@ -52,3 +52,26 @@ def test_track_decode_quarantine_written(spark, sf001, scratch):
     bad = spark.read.parquet(out + "/ok=false")
     assert bad.count() > 0
     assert "value" in bad.columns
+
+
+def test_glob_agrees_with_fnmatch_on_the_jvm(spark):
+    import fnmatch
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    chars = st.sampled_from(["a", "b", ":", "1", ".", "+", "(", "^", "$"])
+    pieces = st.one_of(chars, st.just("*"), st.just("?"), st.just("[ab]"), st.just("[!a]"), st.just("[0-9]"))
+    patterns = st.lists(pieces, min_size=1, max_size=5).map("".join)
+    names = st.lists(st.text(st.sampled_from(["a", "b", ":", "1", ".", "+", "(", "^", "$", "7"]), max_size=6),
+                     min_size=1, max_size=20)
+
+    @settings(max_examples=20, deadline=None)
+    @given(patterns, names)
+    def check(pattern, batch):
+        df = spark.createDataFrame([(n,) for n in batch], "list_key string")
+        got = [r.m for r in df.select(F.col("list_key").rlike(glob_to_regex(pattern)).alias("m")).collect()]
+        assert got == [fnmatch.fnmatchcase(n, pattern) for n in batch], pattern
+
+    check()
