@@ -55,3 +55,16 @@ def merge_batch(spark: SparkSession, target: str, incoming: DataFrame, batch: in
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     return VersionedTable(spark, target, TARGET).read()
+
+
+def run_merge_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Merge a stream of record versions into the target, one atomic commit
+    per micro-batch.  The commit is tagged with the micro-batch id, so a
+    micro-batch replayed after a failure finds its tag and changes nothing;
+    the ``batch`` column holds the micro-batch id plus one."""
+    from ingestkit.streaming.runner import drain
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        merge_batch(df.sparkSession, target, df, int(batch_id) + 1)
+
+    drain(stream, handle, checkpoint)

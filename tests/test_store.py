@@ -100,3 +100,15 @@ def test_copy_rerun_redoes_only_unsettled(spark, scratch):
     assert open(scratch + "/c/in/a", "rb").read() == b"aaa"
     again = store.copy_manifest(spark, orders, cluster, local, status)
     assert again.count() == 9
+
+
+def test_file_under_two_roots_listed_once(spark, scratch):
+    # Made-up nested files.
+    rows = spark.createDataFrame(
+        [("/r/a.txt", False, b"a"), ("/r/sub/b.txt", False, b"bb"), ("/r/sub/deeper/c.txt", False, b"")],
+        "path string, is_dir boolean, content binary",
+    )
+    st = FileStore(scratch + "/root")
+    store.write_rows(spark, rows, st, scratch + "/status")
+    got = [r.path for r in store.file_inventory_in(spark, st, ["/r", "/r/sub"]).collect()]
+    assert sorted(got) == ["/r/a.txt", "/r/sub/b.txt", "/r/sub/deeper/c.txt"]
