@@ -369,6 +369,7 @@ def write_files(rows: DataFrame, store: FileStore, partitions: int | None = None
     ship_package(rows.sparkSession)
     src = rows.select("path", "is_dir", "content")
     if partitions:
+        # only for inputs with few, large splits: this shuffles the bytes
         src = src.repartition(partitions, "path")
     return src.mapInArrow(_write_task(store), WRITTEN)
 

@@ -109,7 +109,9 @@ def write_rows(spark: SparkSession, rows: DataFrame, store: FileStore, status: s
     nothing else in the store is touched.
     """
     check_targets(rows)
-    written = write_files(rows, store, max(1, spark.sparkContext.defaultParallelism))
+    # written from the scan's own splits: the rows carry file bytes, which
+    # are not worth a shuffle just to even out the writers
+    written = write_files(rows, store)
     target = f"{status}/run={uuid.uuid4().hex}"
     written.write.mode("errorifexists").parquet(target)
     return spark.read.schema(WRITTEN).parquet(target)
