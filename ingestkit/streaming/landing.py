@@ -4,7 +4,8 @@ The stream's progress lives in its checkpoint folder; output goes through
 ``foreachBatch`` into ``batch_id`` folders (replayed batches overwrite their
 own folder) or through Spark's file sink, whose commit log also makes each
 micro-batch land once.  Repeated deliveries are dropped by a streaming
-dedupe whose state is bounded by a watermark.
+dedupe whose state is bounded by a watermark on receive time, so no row is
+lost for arriving late; ``stream_dedupe_lines`` bounds it by ``arrival_ts``.
 """
 
 from __future__ import annotations
@@ -22,23 +23,32 @@ from ingestkit.plans.lists import batch_preview_rows
 from ingestkit.session import shared_root, use_utc, work_dir
 from ingestkit.sources.tables import LINE_FEED, read_stream
 from ingestkit.streaming.runner import drain, overwrite_batch, start_with_partitions
-from ingestkit.streaming.words import DEDUPE_DELAY, deduped_lines
+from ingestkit.streaming.words import DEDUPE_DELAY, dedupe_within, deduped_lines
 
-# Producer times of topic records can trail their partition's progress by
-# about a day; two days of watermark keep every late record while still
-# bounding the dedupe state.
-TOPIC_DELAY = "2 days"
-# List pushes are recorded at most minutes out of order.
+# How long after its first delivery a copy of a record or list element can
+# still be received and dropped; the dedupe state covers that much receive
+# time.  Late producer or push times are never a reason to drop a row.
+TOPIC_DELAY = "1 hour"
 LIST_DELAY = "1 hour"
 
 
 # --- lines ---------------------------------------------------------------------
 
 
-def run_line_landing(stream: DataFrame, table: str, checkpoint: str, delay: str = DEDUPE_DELAY) -> None:
-    """Append each line of ``stream`` once to the Parquet table ``table``."""
+def run_line_landing(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    delay: str = DEDUPE_DELAY,
+    event_time: str | None = None,
+) -> None:
+    """Append each line of ``stream`` once to the Parquet table ``table``.
+
+    Copies are dropped within ``delay`` of receive time, or of
+    ``event_time`` when given (then rows behind the watermark are dropped
+    as late)."""
     writer = (
-        deduped_lines(stream, delay)
+        deduped_lines(stream, delay, event_time)
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
@@ -74,7 +84,7 @@ def stream_dedupe_lines(
     base = work_dir(spark, "stream_dedupe_lines")
     table = table or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    run_line_landing(read_stream(spark, folder, "line_feed"), table, checkpoint)
+    run_line_landing(read_stream(spark, folder, "line_feed"), table, checkpoint, event_time="arrival_ts")
     return spark.read.schema(LINE_FEED).parquet(table)
 
 
@@ -124,7 +134,7 @@ def run_topic_ingest(
     """
     if topics:
         stream = stream.filter(F.col("topic").isin(list(topics)))
-    deduped = stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    deduped = dedupe_within(stream, ["topic", "partition", "offset"], delay)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         decoded = df.select(
@@ -223,7 +233,7 @@ def run_list_ingest(
     the first of them to the console.
     """
     selected = stream.filter(F.col("list_key").isin(list(keys)))
-    deduped = selected.withWatermark("pushed_at", delay).dropDuplicatesWithinWatermark(["list_key", "seq"])
+    deduped = dedupe_within(selected, ["list_key", "seq"], delay)
     previews = preview_table or f"{table}_preview"
 
     def handle(df: DataFrame, batch_id: int) -> None:

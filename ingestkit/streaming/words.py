@@ -8,7 +8,8 @@
 Batches are epoch-aligned slices of ``arrival_ts``, so the same input gives
 the same counts however the stream is cut into micro-batches.  A repeated
 delivery of a line (same ``line_id``) is dropped by a streaming dedupe
-whose state is bounded by a watermark on ``arrival_ts``.
+whose state is bounded by a watermark on receive time, so a line counts
+however late it arrives.
 """
 
 from __future__ import annotations
@@ -24,21 +25,39 @@ from ingestkit.session import use_utc, work_dir
 from ingestkit.sources.tables import read_stream
 from ingestkit.streaming.runner import drain, overwrite_batch, start
 
-# Repeated deliveries of a line are whole-row copies with the same
-# arrival_ts; lines arrive at most 30 minutes late, so an hour of watermark
-# keeps every line and bounds the dedupe state.
+# Repeated deliveries of a line are whole-row copies.  Streams drop them
+# with a dedupe whose state is bounded by a watermark, either on the time the
+# stream received a row (the default: a line that arrives late by event time
+# is still counted, and a copy received within the delay of the first is
+# dropped) or on ``arrival_ts`` (copies are dropped whatever their receive
+# time, but rows behind the watermark are dropped as late).
 DEDUPE_DELAY = "1 hour"
+RECEIVED = "_received"
 
 
-def deduped_lines(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a line within the watermark ``delay``.
+def dedupe_within(
+    stream: DataFrame, keys: list[str], delay: str, event_time: str | None = None
+) -> DataFrame:
+    """Drop repeated deliveries of ``keys`` with watermark-bounded state.
+
+    Without ``event_time`` the watermark runs on the micro-batch's receive
+    time, so no row is ever dropped for being late.
+    """
+    if event_time is not None:
+        return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+    received = stream.withColumn(RECEIVED, F.current_timestamp()).withWatermark(RECEIVED, delay)
+    return received.dropDuplicatesWithinWatermark(keys).drop(RECEIVED)
+
+
+def deduped_lines(stream: DataFrame, delay: str = DEDUPE_DELAY, event_time: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a line (same ``line_id``).
 
     Streams without ``line_id`` (raw sockets) cannot repeat a delivery and
     pass through unchanged.
     """
     if "line_id" not in stream.columns:
         return stream
-    return stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["line_id"])
+    return dedupe_within(stream, ["line_id"], delay, event_time)
 
 
 def batch_counts(lines: DataFrame, interval: int = 6) -> DataFrame:

@@ -34,14 +34,10 @@ def deliver(spark, folder, dst, name, cond, part):
 
 def test_line_landing_restarts_without_loss_or_repeat(spark, sf001, scratch):
     src, table, ck = scratch + "/src", scratch + "/table", scratch + "/ck"
-    # Deliveries follow arrival time, as a feed does; lines late by up to the
-    # watermark delay still land because they share a delivery's time range.
-    t1 = F.lit("2026-03-02 08:00:00").cast("timestamp")
-    t2 = F.lit("2026-03-02 16:00:00").cast("timestamp")
-    ts = F.col("arrival_ts")
-    cuts = [ts < t1, (ts >= t1) & (ts < t2), ts >= t2]
-    for part, cond in enumerate(cuts):
-        deliver(spark, sf001, src, "line_feed", cond, part)
+    # each delivery spans the whole day, so later ones are late by event time
+    ids = F.col("line_id") % 3
+    for part in range(3):
+        deliver(spark, sf001, src, "line_feed", ids == part, part)
         landing.run_line_landing(read_stream(spark, src, "line_feed", "*.parquet"), table, ck)
         # a rerun with nothing new lands nothing
         landing.run_line_landing(read_stream(spark, src, "line_feed", "*.parquet"), table, ck)
@@ -87,3 +83,15 @@ def test_list_ingest_keeps_a_preview_of_each_batch(spark, sf001, scratch):
     got = spark.read.parquet(table + "_preview").drop("batch_id")
     want = batch_preview_rows(read_distinct(spark, sf001, "list_entries").filter(F.col("list_key") == "TRK_FEED:01"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_lines_still_land_after_a_restart(spark, sf001, scratch):
+    # The second delivery holds lines a day older than the first.
+    src, table, ck = scratch + "/src", scratch + "/table", scratch + "/ck"
+    cut = F.lit("2026-03-02 12:00:00").cast("timestamp")
+    deliver(spark, sf001, src, "line_feed", F.col("arrival_ts") >= cut, 0)
+    landing.run_line_landing(read_stream(spark, src, "line_feed", "*.parquet"), table, ck)
+    deliver(spark, sf001, src, "line_feed", F.col("arrival_ts") < cut, 1)
+    landing.run_line_landing(read_stream(spark, src, "line_feed", "*.parquet"), table, ck)
+    got = spark.read.parquet(table).select("line_id", "source", "arrival_ts", "line")
+    assert_matches(got, sf001, landing.LINE_STREAM_LANDING_SQL)
