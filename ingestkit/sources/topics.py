@@ -5,10 +5,12 @@ value`` with binary key and value:
 
 - **Kafka**, when ``bootstrap_servers`` is given: Spark's ``kafka`` source
   and sink (the ``spark-sql-kafka`` package must be on the classpath).
-- **Folder**: a Parquet dataset partitioned by ``topic`` and ``partition``.
-  A publish is one atomic Spark write job; its commit is the
-  acknowledgement.  Offsets are assigned per (topic, partition) at publish
-  time, continuing after the largest offset already present.
+- **Folder**: a Parquet dataset partitioned by ``topic``, ``partition`` and
+  ``batch`` (one folder per publish).  A publish is one Spark write job
+  whose commit is the acknowledgement; a publish repeated under the same
+  batch name replaces its own folder, so a replayed stream micro-batch is
+  not published twice.  Offsets are assigned per (topic, partition) at
+  publish time, continuing after the largest offset of the other batches.
 
 The message partition comes from the key, so equal keys always share a
 partition; null keys spread by a hash of the value.
@@ -18,8 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestkit.operators.ordered import dense_index
 from ingestkit.session import work_dir
@@ -39,12 +44,14 @@ def publish(
     partitions: int = 4,
     bootstrap_servers: str | None = None,
     acks: str = "1",
+    batch: str | None = None,
 ) -> None:
     """Publish ``topic, key, value`` rows (strings or bytes), partitioned by key.
 
     With ``bootstrap_servers`` the rows go to Kafka with ``acks`` (leader
-    acknowledgement by default).  Otherwise they are appended to the folder
-    topic at ``target``.
+    acknowledgement by default).  Otherwise they go to the folder topic at
+    ``target`` under ``batch`` (a fresh name when None): publishing again
+    under the same name replaces that batch instead of adding to it.
     """
     msgs = messages.select(
         F.col("topic").cast("string").alias("topic"),
@@ -70,7 +77,8 @@ def publish(
     msgs.write.mode("errorifexists").parquet(outbox)
     msgs = spark.read.parquet(outbox)
     keyed = msgs.withColumn("partition", key_partition(F.col("key"), F.col("value"), partitions))
-    base = _next_offsets(spark, target)
+    batch = batch or f"p{uuid.uuid4().hex}"
+    base = _next_offsets(spark, target, batch)
     # Offsets are numbered task by task (see ``dense_index``), so a hot
     # partition is numbered by every task that holds some of its messages.
     numbered = dense_index(keyed, ["topic", "partition"], "_rn")
@@ -80,19 +88,28 @@ def publish(
     else:
         start = F.lit(0)
     out = numbered.withColumn("offset", (start + F.col("_rn")).cast("long")).select(
-        *[f.name for f in TOPIC_RECORDS.fields]
+        *[f.name for f in TOPIC_RECORDS.fields], F.lit(batch).alias("batch")
+    )
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("topic", "partition", "batch")
+        .parquet(target)
     )
-    out.write.mode("append").partitionBy("topic", "partition").parquet(target)
 
 
-def _next_offsets(spark: SparkSession, target: str) -> DataFrame | None:
-    """Largest offset per (topic, partition) already in the folder topic.
+FOLDER_TOPIC = T.StructType(TOPIC_RECORDS.fields + [T.StructField("batch", T.StringType())])
+
+
+def _next_offsets(spark: SparkSession, target: str, batch: str) -> DataFrame | None:
+    """Largest offset per (topic, partition) of the other batches already in
+    the folder topic.
 
     One row per topic partition, so broadcasting it is bounded by the
     number of partitions, not by the data.
     """
     try:
-        existing = spark.read.schema(TOPIC_RECORDS).parquet(target)
+        existing = spark.read.schema(FOLDER_TOPIC).parquet(target).filter(F.col("batch") != batch)
         return existing.groupBy("topic", "partition").agg(F.max("offset").alias("_base"))
     except Exception as exc:  # the folder does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -129,7 +146,21 @@ def subscribe(
         if source is None:
             raise ValueError("a folder topic needs a source path")
         reader = spark.readStream if streaming else spark.read
-        df = reader.schema(TOPIC_RECORDS).parquet(source)
+        df = reader.schema(FOLDER_TOPIC).parquet(source).select(*TOPIC_RECORDS.fieldNames())
     if topics:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df
+
+
+def publish_stream(
+    stream: DataFrame, target: str, checkpoint: str, partitions: int = 4
+) -> None:
+    """Publish a stream of ``topic, key, value[, ts]`` rows to the folder topic
+    at ``target``, one batch folder per micro-batch: a micro-batch replayed
+    after a failure replaces its own messages, so each is published once."""
+    from ingestkit.streaming.runner import drain
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        publish(df, target, partitions, batch=f"s{int(batch_id):012d}")
+
+    drain(stream, handle, checkpoint)

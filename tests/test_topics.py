@@ -137,3 +137,35 @@ def test_dense_index_over_many_tasks(spark, scratch):
         got.setdefault(r.g, []).append(r.i)
     assert sorted(got["hot"]) == list(range(500))
     assert all(sorted(v) == list(range(len(v))) for v in got.values())
+
+
+def test_publish_under_one_batch_name_replaces(spark, scratch):
+    # Made-up messages published twice under one batch name, then once more.
+    rows = [("t", f"k{i % 3}", f"v{i}") for i in range(9)]
+    msgs = spark.createDataFrame(rows, "topic string, key string, value string")
+    target = scratch + "/topic"
+    publish(msgs, target, partitions=2, batch="s000000000000")
+    publish(msgs, target, partitions=2, batch="s000000000000")
+    assert subscribe(spark, target, ["t"]).count() == 9
+    publish(msgs, target, partitions=2, batch="s000000000001")
+    back = subscribe(spark, target, ["t"]).collect()
+    assert len(back) == 18
+    per = {}
+    for r in back:
+        per.setdefault(r.partition, []).append(r.offset)
+    assert all(sorted(v) == list(range(len(v))) for v in per.values())
+
+
+def test_publish_stream_lands_each_message_once(spark, sf001, scratch):
+    from ingestkit.sources.tables import read_stream
+    from ingestkit.sources.topics import publish_stream
+
+    lines = read_stream(spark, sf001, "line_feed").dropDuplicates(["line_id"])
+    msgs = lines.select(
+        F.lit("feed").alias("topic"), F.col("source").alias("key"), F.coalesce("line", F.lit("")).alias("value"),
+        F.col("arrival_ts").alias("ts"),
+    )
+    publish_stream(msgs, scratch + "/topic", scratch + "/ck")
+    publish_stream(msgs, scratch + "/topic", scratch + "/ck")
+    n = spark.read.parquet(sf001 + "/line_feed.parquet").select("line_id").distinct().count()
+    assert subscribe(spark, scratch + "/topic", ["feed"]).count() == n
