@@ -142,3 +142,64 @@ def test_quarantine_writes_two_tables(spark, sf001, scratch):
     held = spark.read.parquet(scratch + "/q/quarantine")
     assert clean.count() + held.count() == got.count() == spark.read.parquet(sf001 + "/reply_log.parquet").count()
     assert held.filter(F.col("reason").isNull()).count() == 0 and "body" in held.columns
+
+
+def python_code(body):
+    """The status-code rule written out with the json module."""
+    import re
+
+    if body is None:
+        return None
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or "code" not in obj:
+        return None
+    c = obj["code"]
+    if isinstance(c, bool):
+        return None
+    if isinstance(c, int):
+        value = c
+    elif isinstance(c, str) and re.fullmatch(r"[+-]?[0-9]+", c):
+        value = int(c)
+    else:
+        return None
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def test_envelope_code_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    codes = st.one_of(
+        st.integers(min_value=-(2**40), max_value=2**40),
+        st.integers(min_value=-5, max_value=5),
+        st.sampled_from(["0", "+7", "-12", " 5", "1e2", "x", "", "2147483648", "-2147483648"]),
+        st.floats(allow_nan=False, allow_infinity=False, width=32),
+        st.booleans(),
+        st.none(),
+        st.just({"nested": 1}),
+        st.just([1, 2]),
+    )
+    others = st.dictionaries(st.sampled_from(["msg", "data", "trace"]), st.one_of(st.text(max_size=5), st.integers()))
+    bodies = st.one_of(
+        st.builds(lambda c, o: json.dumps({**o, "code": c}), codes, others),
+        st.builds(lambda c, o: json.dumps({"code": c, **o}), codes, others),
+        st.builds(lambda o: json.dumps(o), others),
+        st.builds(lambda c: json.dumps({"code": c})[:-1], codes),
+        st.builds(lambda c: json.dumps([{"code": c}]), codes),
+        st.builds(lambda c: " \n" + json.dumps({"code": c}) + "\t", codes),
+        st.builds(lambda c: json.dumps({"code": c}) + " x", codes),
+        st.none(),
+    )
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(bodies, min_size=1, max_size=40))
+    def check(batch):
+        df = spark.createDataFrame([(i, b) for i, b in enumerate(batch)], "i int, body string")
+        got = {r.i: r.code for r in df.select("i", envelope_code("body").alias("code")).collect()}
+        for i, b in enumerate(batch):
+            assert got[i] == python_code(b), b
+
+    check()
