@@ -36,3 +36,19 @@ def socket_lines(spark: SparkSession, endpoints: Sequence[str]) -> DataFrame:
     if not streams:
         raise ValueError("no socket endpoints given")
     return reduce(DataFrame.unionByName, streams)
+
+
+def text_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source, arrival_ts, line`` for every line of the text files landing
+    in ``folder``, as a replayable stream: the source is the file's path and
+    the arrival time its modification time.  Lines are whole lines of the
+    files, without their line break."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.load(folder)
+    return raw.select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.col("value").alias("line"),
+    )

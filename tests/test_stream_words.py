@@ -76,3 +76,18 @@ def test_counts_reset_every_batch(spark, scratch):
         ("2026-03-02 00:00:12", "a"): 1,
         ("2026-03-02 00:00:12", "c"): 1,
     }
+
+
+def test_word_count_over_landed_text_files(spark, scratch):
+    from ingestkit.sources.lines import text_file_lines
+
+    # Made-up text files landing in a folder.
+    os.makedirs(scratch + "/in")
+    with open(scratch + "/in/a.txt", "w") as f:
+        f.write("a b a\n\nx  y \n")
+    with open(scratch + "/in/b.txt", "w") as f:
+        f.write("a c\n")
+    out, ck = scratch + "/out", scratch + "/ck"
+    words.run_socket_batch_word_count(text_file_lines(spark, scratch + "/in"), out, ck)
+    got = words.read_batch_word_counts(spark, out).groupBy("word").agg(F.sum("n").alias("n"))
+    assert {r.word: r.n for r in got.collect()} == {"a": 3, "b": 1, "": 2, "x": 1, "y": 1, "c": 1}
