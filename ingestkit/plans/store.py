@@ -134,7 +134,11 @@ def write_files_job(spark: SparkSession, folder: str, out: str | None = None) ->
     store = FileStore(f"{base}/root")
     rows = read_table(spark, folder, "file_tree").select("path", "is_dir", "content")
     write_rows(spark, rows, store, f"{base}/status")
-    back = file_inventory_in(spark, store, ["/"])
+    # the tree is read back once and kept, so checking and returning it do
+    # not read every file again
+    readback = f"{base}/readback/{uuid.uuid4().hex}"
+    file_inventory_in(spark, store, ["/"]).write.mode("errorifexists").parquet(readback)
+    back = spark.read.parquet(readback)
     want = rows.filter(~F.col("is_dir")).select("path", sha256_hex(F.coalesce("content", F.lit(b""))).alias("want"))
     checked = back.join(want, "path", "full")
     mismatch = checked.filter(
