@@ -169,3 +169,23 @@ def test_publish_stream_lands_each_message_once(spark, sf001, scratch):
     publish_stream(msgs, scratch + "/topic", scratch + "/ck")
     n = spark.read.parquet(sf001 + "/line_feed.parquet").select("line_id").distinct().count()
     assert subscribe(spark, scratch + "/topic", ["feed"]).count() == n
+
+
+def test_publish_then_stream_subscribe_round_trip(spark, sf001, scratch):
+    from ingestkit.streaming.landing import read_landed_records, run_topic_ingest
+
+    target, table, ck = scratch + "/topic", scratch + "/landed", scratch + "/ck"
+    msgs = topics.records(spark, sf001, "ts", "key", "value").filter(F.col("topic") == "audit").select(
+        "topic", "key", "value", "ts"
+    )
+    publish(msgs, target, partitions=3)
+    run_topic_ingest(subscribe(spark, target, ["audit"], streaming=True), table, ck)
+    publish(msgs, target, partitions=3)
+    run_topic_ingest(subscribe(spark, target, ["audit"], streaming=True), table, ck)
+    landed = read_landed_records(spark, table)
+    n = msgs.count()
+    assert landed.count() == 2 * n
+    assert landed.select("topic", "partition", "offset").distinct().count() == 2 * n
+    sent = msgs.groupBy("key", "value").count()
+    got = landed.groupBy("key", "value").count().withColumn("count", F.col("count") / 2)
+    assert sent.exceptAll(got.select("key", "value", F.col("count").cast("long"))).count() == 0
