@@ -36,7 +36,9 @@ def ship_package(spark: SparkSession) -> None:
     sources can import it wherever the job was started from.
 
     The archive is written below the shared checkpoint folder, which every
-    node can read, and registered with ``addPyFile``.
+    node can read, and registered with ``addPyFile``; when the driver's
+    Python cannot open that folder, ``addPyFile`` serves the archive from
+    the driver instead.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
@@ -52,18 +54,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     data = buf.getvalue()
     digest = hashlib.sha256(data).hexdigest()[:16]
-    target = f"{shared_root(spark)}/pyfiles/ingestkit-{digest}.zip"
-    import pyarrow.fs as pafs
-
-    from ingestkit.operators.filestore import FileStore
-
-    fs, base = FileStore(target).open()
-    if fs.get_file_info(base).type == pafs.FileType.NotFound:
-        fs.create_dir(base.rsplit("/", 1)[0], recursive=True)
-        tmp = f"{base}.{uuid.uuid4().hex}.tmp"
-        with fs.open_output_stream(tmp, compression=None) as out:
+    name = f"ingestkit-{digest}.zip"
+    try:
+        target = _write_shared(f"{shared_root(spark)}/pyfiles/{name}", data)
+    except (OSError, ImportError):
+        # The shared folder is not reachable from this process (no client
+        # library for its file system): ship a copy from the driver instead;
+        # ``addPyFile`` serves it to the executors itself.
+        target = os.path.join(tempfile.mkdtemp(prefix="ingestkit-pyfiles-"), name)
+        with open(target, "wb") as out:
             out.write(data)
-        fs.move(tmp, base)
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
@@ -90,6 +90,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _write_shared(target: str, data: bytes) -> str:
+    """Write ``data`` to ``target`` on the shared file system, once."""
+    import pyarrow.fs as pafs
+
+    from ingestkit.operators.filestore import FileStore
+
+    fs, base = FileStore(target).open()
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        fs.create_dir(base.rsplit("/", 1)[0], recursive=True)
+        tmp = f"{base}.{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(tmp, compression=None) as out:
+            out.write(data)
+        fs.move(tmp, base)
+    return target
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
