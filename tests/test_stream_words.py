@@ -91,3 +91,15 @@ def test_word_count_over_landed_text_files(spark, scratch):
     words.run_socket_batch_word_count(text_file_lines(spark, scratch + "/in"), out, ck)
     got = words.read_batch_word_counts(spark, out).groupBy("word").agg(F.sum("n").alias("n"))
     assert {r.word: r.n for r in got.collect()} == {"a": 3, "b": 1, "": 2, "x": 1, "y": 1, "c": 1}
+
+
+def test_socket_lines_schema_without_connecting(spark):
+    from ingestkit.sources.lines import socket_lines
+
+    # Made-up endpoints; the streams are only declared, never started.
+    s = socket_lines(spark, ["feed-a.invalid:7001", "feed-b.invalid:7002"])
+    assert s.isStreaming
+    assert [(f.name, f.dataType.simpleString()) for f in s.schema.fields] == [
+        ("source", "string"), ("arrival_ts", "timestamp"), ("line", "string")
+    ]
+    assert words.deduped_lines(s) is s
