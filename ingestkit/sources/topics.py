@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import contextlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,20 @@ from ingestkit.session import work_dir
 from ingestkit.sources.tables import TOPIC_RECORDS
 
 
+@contextlib.contextmanager
+def _kafka_required():
+    """Turn Spark's missing-source error into one that names the package."""
+    try:
+        yield
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and ("DATA_SOURCE_NOT_FOUND" in str(exc) or "Failed to find" in str(exc)):
+            raise RuntimeError(
+                "the Kafka transport needs Spark's Kafka connector on the classpath "
+                "(org.apache.spark:spark-sql-kafka-0-10 for this Spark version)"
+            ) from exc
+        raise
+
+
 def key_partition(key: Column, value: Column, partitions: int) -> Column:
     """Partition of a message: a hash of the key bytes, or of the value when
     the key is null, modulo ``partitions``."""
@@ -60,13 +75,14 @@ def publish(
         *([F.col("ts")] if "ts" in messages.columns else [F.current_timestamp().alias("ts")]),
     )
     if bootstrap_servers:
-        (
-            msgs.select("topic", "key", "value")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("kafka.acks", acks)
-            .save()
-        )
+        with _kafka_required():
+            (
+                msgs.select("topic", "key", "value")
+                .write.format("kafka")
+                .option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("kafka.acks", acks)
+                .save()
+            )
         return
     if target is None:
         raise ValueError("a folder topic needs a target path")
@@ -141,7 +157,9 @@ def subscribe(
         )
         if consumer:
             r = r.option("kafka.group.id", consumer)
-        df = r.load().select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value")
+        with _kafka_required():
+            loaded = r.load()
+        df = loaded.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value")
     else:
         if source is None:
             raise ValueError("a folder topic needs a source path")

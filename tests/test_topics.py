@@ -189,3 +189,10 @@ def test_publish_then_stream_subscribe_round_trip(spark, sf001, scratch):
     sent = msgs.groupBy("key", "value").count()
     got = landed.groupBy("key", "value").count().withColumn("count", F.col("count") / 2)
     assert sent.exceptAll(got.select("key", "value", F.col("count").cast("long"))).count() == 0
+
+
+def test_kafka_without_connector_names_the_package(spark):
+    import pytest
+
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        subscribe(spark, topics=["t"], bootstrap_servers="broker.invalid:9092")
