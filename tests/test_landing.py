@@ -95,3 +95,16 @@ def test_late_lines_still_land_after_a_restart(spark, sf001, scratch):
     landing.run_line_landing(read_stream(spark, src, "line_feed", "*.parquet"), table, ck)
     got = spark.read.parquet(table).select("line_id", "source", "arrival_ts", "line")
     assert_matches(got, sf001, landing.LINE_STREAM_LANDING_SQL)
+
+
+def test_list_ingest_restarts_with_every_element_once(spark, sf001, scratch):
+    src, table, ck = scratch + "/src", scratch + "/table", scratch + "/ck"
+    cut = F.lit("2026-03-02 12:00:00").cast("timestamp")
+    for part, cond in enumerate([F.col("pushed_at") >= cut, F.col("pushed_at") < cut]):
+        deliver(spark, sf001, src, "list_entries", cond, part)
+        for _ in range(2):
+            landing.run_list_ingest(
+                read_stream(spark, src, "list_entries", "*.parquet"), table, ck, ["TRK_FEED:01"], preview=False
+            )
+    got = spark.read.schema(landing.LANDED_ELEMENT).parquet(table).select("list_key", "seq", "value", "batch_end")
+    assert_matches(got, sf001, landing.LIST_STREAM_INGEST_SQL)
