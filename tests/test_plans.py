@@ -41,3 +41,9 @@ def test_latest_versions_shuffle_once(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_lookup_join_is_salted(spark, sf001):
+    p = plan(lookups.lookup_by_id(spark, sf001))
+    assert "_salt" in p and "xxhash64" in p
+
