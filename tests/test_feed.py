@@ -136,3 +136,17 @@ def test_console_batch_print_shows_ten_rows(spark, sf0001):
     printed = console_batch_print(spark, sf0001)
     per = {r.stream: r["count"] for r in printed.groupBy("stream").count().collect()}
     assert per == {"line_feed": 10, "list_entries": 10}
+
+
+def test_chunked_lateness_agrees_with_one_window(spark, sf001):
+    from pyspark.sql import Window
+
+    lines = feed.distinct_lines(spark, sf001, "line_id", "source", "arrival_ts")
+    chunked = feed.late_lines(lines, 60, chunk=50).select("line_id", "prev_max", "late")
+    w = Window.partitionBy("source").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = lines.withColumn("prev_max", F.max("arrival_ts").over(w)).select(
+        "line_id",
+        "prev_max",
+        F.coalesce(F.col("arrival_ts") < F.col("prev_max") - F.expr("INTERVAL 60 SECONDS"), F.lit(False)).alias("late"),
+    )
+    assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0

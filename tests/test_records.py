@@ -203,3 +203,23 @@ def test_envelope_code_matches_brute_force(spark):
             assert got[i] == python_code(b), b
 
     check()
+
+
+def test_salted_inner_join_equals_plain_join(spark):
+    from ingestkit.operators.skew import salted_join
+
+    # Made-up calls: one id takes most of them.
+    calls = spark.createDataFrame(
+        [(i, "d", "hot" if i % 4 else f"id{i % 9}") for i in range(400)], "call_id long, dataset string, id string"
+    )
+    recs = spark.createDataFrame(
+        [("d", "hot", "a"), ("d", "hot", "b"), ("d", "id0", "c"), ("d", "id4", "e"), ("x", "hot", "z")],
+        "dataset string, record_id string, payload string",
+    )
+    salted = salted_join(calls, recs, ["dataset", "id"], ["dataset", "record_id"], "inner", 8, 0.05, "call_id")
+    plain = calls.join(recs, (calls.dataset == recs.dataset) & (calls.id == recs.record_id)).select(
+        calls.call_id, calls.dataset, calls.id, recs.payload
+    )
+    got = salted.select("call_id", "dataset", "id", "payload")
+    assert got.count() == plain.count() > 0
+    assert got.exceptAll(plain).count() == 0
