@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestkit.llm.bpe import encode, load_ranks
 from ingestkit.llm.lines import drop_boilerplate
 from ingestkit.llm.mixing import mix_sources, repeated, word_count
+from ingestkit.llm.neardup import near_duplicates
 from ingestkit.llm.quality import with_repetition
 from ingestkit.llm.tables import corpus_table, written
 
@@ -33,6 +35,12 @@ def site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return cleaned.withColumn("n_chars", length).drop("_dropped")
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id")
+    return docs.join(kept.distinct(), "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that sources meet their weights."""
     sized = docs.withColumn("_size", word_count(F.col("text")))
@@ -41,10 +49,17 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``doc_id`` and the token ids of every document of the mix."""
+    return encode(docs, load_ranks())
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", site_lines),
+    ("near dedup", near_dedup),
     ("source mix", source_mix),
+    ("token ids", token_ids),
 ]
 
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingestkit.llm.bpe import decode, encode, load_ranks
 from ingestkit.llm.licenses import scan_licenses
 from ingestkit.llm.lines import drop_boilerplate
 from ingestkit.llm.mixing import mix_sources, word_count
+from ingestkit.llm.neardup import near_duplicates
 from ingestkit.llm.quality import with_repetition
 from ingestkit.llm.tables import corpus_table
 from ingestkit.llm.urls import judge_urls
@@ -62,3 +64,21 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that their source repeats everywhere."""
     return drop_boilerplate(corpus_table(spark, folder, "documents").select("doc_id", "source", "text"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    ranks = load_ranks()
+    tokens = decode(encode(docs, ranks), ranks)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near duplicates on two-word shingles, and the document kept of each."""
+    return near_duplicates(corpus_table(spark, folder, "documents"), shingle=2, percent=80)
