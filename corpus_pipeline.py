@@ -38,7 +38,8 @@ def site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
+    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return one.unionByName(docs.filter("doc_id is null"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

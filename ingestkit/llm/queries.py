@@ -14,6 +14,7 @@ from ingestkit.llm.lines import drop_boilerplate
 from ingestkit.llm.mixing import mix_sources, word_count
 from ingestkit.llm.neardup import near_duplicates
 from ingestkit.llm.quality import with_repetition
+from ingestkit.llm.repeats import remove_repeats
 from ingestkit.llm.tables import corpus_table
 from ingestkit.llm.urls import judge_urls
 
@@ -82,3 +83,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near duplicates on two-word shingles, and the document kept of each."""
     return near_duplicates(corpus_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when all 200-byte strings that start more
+    than once in the corpus are removed."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    removed = remove_repeats(docs)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return removed.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("removed.kept")).alias("n_removed"),
+        F.size("removed.starts").cast("long").alias("n_spans"),
+        F.sha2("removed.kept", 256).alias("kept_sha256"),
+    )

@@ -20,10 +20,10 @@ from ingestkit.llm.tables import written
 
 #: A candidate with the word before and after it, if they stand close by.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_\-])(?:[A-Za-z_]{2,40}+[^A-Za-z0-9+/_\-\n]{1,5}+)?+"
+    r"(?<![A-Za-z0-9+/_\-])(?:[A-Za-z_]{2,40}+[^A-Za-z0-9+/_\-\n]{1,5}+)?"
     r"[A-Za-z0-9+/_\-]{20,}+={0,2}+(?:[^A-Za-z0-9\n]{1,4}+[A-Za-z_]{1,40}+)?+"
 )
-_PARTS = r"^(?:([A-Za-z_]{2,40}+)[^A-Za-z0-9+/_\-\n]{1,5}+)?+([A-Za-z0-9+/_\-]{20,}+={0,2}+)(?:[^A-Za-z0-9\n]{1,4}+([A-Za-z_]{1,40}+))?+$"
+_PARTS = r"^(?:([A-Za-z_]{2,40}+)[^A-Za-z0-9+/_\-\n]{1,5}+)?([A-Za-z0-9+/_\-]{20,}+={0,2}+)(?:[^A-Za-z0-9\n]{1,4}+([A-Za-z_]{1,40}+))?+$"
 DICTIONARY_WORDS = 50_000
 #: About so many labelled findings are used for training at most.
 MOST_FINDINGS = 20_000
