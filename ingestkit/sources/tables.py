@@ -97,6 +97,16 @@ REPLY_LOG = T.StructType(
     ]
 )
 
+CONSUMER_PROGRESS = T.StructType(
+    [
+        T.StructField("consumer", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("landed_offset", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "line_feed": LINE_FEED,
     "list_entries": LIST_ENTRIES,
@@ -107,8 +117,12 @@ SCHEMAS = {
     "dataset_records": DATASET_RECORDS,
     "lookup_calls": LOOKUP_CALLS,
     "reply_log": REPLY_LOG,
+    "consumer_progress": CONSUMER_PROGRESS,
 }
 
+# Files that one micro-batch takes in, so a backlog is worked off in parts.
+MAX_FILES = 256
+
 # Rows that repeat these columns are copies of one logical row.
 IDENTITY = {
     "line_feed": ["line_id"],
@@ -149,7 +163,7 @@ def read_stream(
     directory: str,
     name: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES,
     recursive: bool = False,
 ) -> DataFrame:
     """Read the Parquet files of one table arriving in ``directory`` as a stream.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ingestkit.session import ship_package
+from ingestkit.session import qualified, ship_package
 from ingestkit.sources.newfiles import new_files_stream
 from ingestkit.streaming.runner import start_with_partitions
 
@@ -21,7 +21,7 @@ def start_file_ingest(
     stopped."""
     ship_package(spark)
     w = (
-        new_files_stream(spark, folder)
+        new_files_stream(spark, qualified(spark, folder), f"{qualified(spark, checkpoint)}/files")
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)

@@ -1,11 +1,9 @@
 """Landing streams into tables, exactly once across stops and restarts.
 
-The stream's progress lives in its checkpoint folder; output goes through
-``foreachBatch`` into ``batch_id`` folders (replayed batches overwrite their
-own folder) or through Spark's file sink, whose commit log also makes each
-micro-batch land once.  Repeated deliveries are dropped by a streaming
-dedupe whose state is bounded by a watermark on receive time, so no row is
-lost for arriving late; ``stream_dedupe_lines`` bounds it by ``arrival_ts``.
+The stream's progress lives in its checkpoint folder.  Each micro-batch lands
+in its own ``batch_id`` folders, which a replay replaces, and drops what other
+batches have landed before, however long ago.  Only ``stream_dedupe_lines``
+forgets: it bounds its memory by a watermark on ``arrival_ts``.
 """
 
 from __future__ import annotations
@@ -19,45 +17,39 @@ from pyspark.sql import types as T
 
 from ingestkit.functions.binary import utf8_text
 from ingestkit.functions.time import slice_end
-from ingestkit.plans.lists import batch_preview_rows
+from ingestkit.operators.ranking import top_k
 from ingestkit.session import shared_root, use_utc, work_dir
 from ingestkit.sources.tables import LINE_FEED, read_stream
-from ingestkit.streaming.runner import drain, overwrite_batch, start_with_partitions
-from ingestkit.streaming.words import DEDUPE_DELAY, dedupe_within, deduped_lines
+from ingestkit.streaming.once import land_once
+from ingestkit.streaming.runner import drain, start_with_partitions
 
-# How long after its first delivery a copy of a record or list element can
-# still be received and dropped; the dedupe state covers that much receive
-# time.  Late producer or push times are never a reason to drop a row.
-TOPIC_DELAY = "1 hour"
-LIST_DELAY = "1 hour"
+DEDUPE_DELAY = "1 hour"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # --- lines ---------------------------------------------------------------------
 
 
-def run_line_landing(
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    delay: str = DEDUPE_DELAY,
-    event_time: str | None = None,
-) -> None:
-    """Append each line of ``stream`` once to the Parquet table ``table``.
+def run_line_landing(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Append each line of ``stream`` once to the Parquet table ``table``."""
+    drain(stream, lambda df, batch_id: land_once(df, table, batch_id, ["line_id"], "line_id"), checkpoint)
 
-    Copies are dropped within ``delay`` of receive time, or of
-    ``event_time`` when given (then rows behind the watermark are dropped
-    as late)."""
+
+def run_line_dedupe(stream: DataFrame, table: str, checkpoint: str, delay: str = DEDUPE_DELAY) -> None:
+    """Append each line once as long as its copies follow within ``delay`` of
+    ``arrival_ts``; lines behind the watermark are dropped as late.  The ids
+    in question are kept in a state store on the executors' disks."""
+    deduped = stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["line_id"])
     writer = (
-        deduped_lines(stream, delay, event_time)
-        .writeStream.format("parquet")
+        deduped.writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
     )
-    q = start_with_partitions(writer, stream.sparkSession)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    query = start_with_partitions(writer, stream.sparkSession, state_store=STATE_STORE)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def line_stream_landing(
@@ -69,7 +61,7 @@ def line_stream_landing(
     table = table or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
     run_line_landing(read_stream(spark, folder, "line_feed"), table, checkpoint)
-    return spark.read.schema(LINE_FEED).parquet(table)
+    return spark.read.schema(LINE_FEED).parquet(table).select(*LINE_FEED.fieldNames())
 
 
 LINE_STREAM_LANDING_SQL = "SELECT DISTINCT line_id, source, arrival_ts, line FROM line_feed"
@@ -84,7 +76,7 @@ def stream_dedupe_lines(
     base = work_dir(spark, "stream_dedupe_lines")
     table = table or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    run_line_landing(read_stream(spark, folder, "line_feed"), table, checkpoint, event_time="arrival_ts")
+    run_line_dedupe(read_stream(spark, folder, "line_feed"), table, checkpoint)
     return spark.read.schema(LINE_FEED).parquet(table)
 
 
@@ -125,7 +117,6 @@ def run_topic_ingest(
     checkpoint: str,
     topics: Sequence[str] | None = None,
     run: int = 1,
-    delay: str = TOPIC_DELAY,
 ) -> None:
     """Land decoded records of ``topics`` from ``stream`` into ``table``.
 
@@ -134,7 +125,6 @@ def run_topic_ingest(
     """
     if topics:
         stream = stream.filter(F.col("topic").isin(list(topics)))
-    deduped = dedupe_within(stream, ["topic", "partition", "offset"], delay)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         decoded = df.select(
@@ -142,13 +132,27 @@ def run_topic_ingest(
             utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"),
             F.lit(run).cast("int").alias("run"),
         )
-        overwrite_batch(decoded, table, batch_id)
+        land_once(decoded, table, batch_id, ["topic", "partition", "offset"], "offset")
 
-    drain(deduped, handle, checkpoint)
+    drain(stream, handle, checkpoint)
 
 
 def read_landed_records(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(LANDED_RECORD).parquet(table)
+    return spark.read.schema(LANDED_RECORD).parquet(table).select(*LANDED_RECORD.fieldNames())
+
+
+def run_broker_ingest(
+    spark: SparkSession, consumer: str, topics: Sequence[str], bootstrap_servers: str, table: str | None = None
+) -> DataFrame:
+    """Subscribe to a broker's topics as a named consumer and land its records
+    once each; a consumer that was stopped continues where it was.  Returns
+    the landed table."""
+    from ingestkit.sources.topics import subscribe
+
+    table = table or f"{consumer_folder(spark, consumer)}/table"
+    stream = subscribe(spark, None, topics, bootstrap_servers, consumer, streaming=True)
+    run_topic_ingest(stream, table, consumer_checkpoint(spark, consumer))
+    return read_landed_records(spark, table)
 
 
 def topic_ingest_resumable(
@@ -202,50 +206,35 @@ LANDED_ELEMENT = T.StructType(
 )
 
 
-PREVIEW = T.StructType(
-    [
-        T.StructField("batch_end", T.TimestampType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("list_key", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
 def run_list_ingest(
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    keys: Sequence[str],
-    interval: int = 15,
-    preview: bool = True,
-    delay: str = LIST_DELAY,
-    preview_table: str | None = None,
+    stream: DataFrame, table: str, checkpoint: str, keys: Sequence[str], interval: int = 15, preview: bool = True
 ) -> None:
     """Land the elements of the lists named in ``keys`` (exact names) with
     their 15-second batch.
 
-    With ``preview``, each micro-batch also keeps the first ten elements of
-    every 15-second batch it holds (by seq, then list name) in
-    ``preview_table`` -- as a list stream prints each batch -- and prints
-    the first of them to the console.
+    With ``preview``, the first ten elements of every 15-second batch that a
+    micro-batch adds to are printed to the console.
     """
     selected = stream.filter(F.col("list_key").isin(list(keys)))
-    deduped = dedupe_within(selected, ["list_key", "seq"], delay)
-    previews = preview_table or f"{table}_preview"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.select("list_key", "seq", "value", slice_end("pushed_at", interval).alias("batch_end"))
-        overwrite_batch(rows, table, batch_id)
+        land_once(rows, table, batch_id, ["list_key", "seq"], "seq")
         if preview:
-            first = batch_preview_rows(df, interval)
-            overwrite_batch(first, previews, batch_id)
-            kept = df.sparkSession.read.schema(PREVIEW).parquet(previews)
-            kept.filter(F.col("batch_id") == batch_id).orderBy("batch_end", "rank").show(10, truncate=False)
+            added = df.sparkSession.read.schema(LANDED_ELEMENT).parquet(table).filter(F.col("batch_id") == batch_id)
+            shown = read_preview(df.sparkSession, table).join(added.select("batch_end").distinct(), "batch_end", "left_semi")
+            for row in shown.orderBy("batch_end", "rank").toLocalIterator():
+                print(row.batch_end, row.rank, row.list_key, row.seq, row.value)
+
+    drain(selected, handle, checkpoint)
+
 
-    drain(deduped, handle, checkpoint)
+def read_preview(spark: SparkSession, table: str, rows: int = 10) -> DataFrame:
+    """The first ``rows`` elements of every 15-second batch of a landed table,
+    by seq, then list name."""
+    landed = spark.read.schema(LANDED_ELEMENT).parquet(table)
+    ranked = top_k(landed, ["batch_end"], [F.col("seq").asc(), F.col("list_key").asc()], rows)
+    return ranked.select("batch_end", F.col("rank").cast("int"), "list_key", "seq", "value")
 
 
 def list_stream_ingest(

@@ -22,23 +22,30 @@ def overwrite_batch(df: DataFrame, out: str, batch_id: int, *partition_by: str)
 
 
 SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def start_with_partitions(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+def start_with_partitions(
+    writer, spark: SparkSession, partitions: int | None = None, state_store: str | None = None
+) -> StreamingQuery:
     """Start a stream whose state and shuffles use ``partitions`` partitions
-    (by default the cluster's parallelism, one per core).
+    (by default the cluster's parallelism, one per core), with the state
+    store class ``state_store``.
 
-    A stream fixes its partition count in the checkpoint when it first
-    starts; the session's own setting is restored right after the start,
-    so other queries are unaffected.
+    A stream fixes both in its checkpoint when it first starts; the session's
+    own settings are restored right after the start, so other queries are
+    unaffected.
     """
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    before = spark.conf.get(SHUFFLE_CONF)
-    spark.conf.set(SHUFFLE_CONF, str(n))
+    wanted = {SHUFFLE_CONF: str(n)} | ({STORE_CONF: state_store} if state_store else {})
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(SHUFFLE_CONF, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def start(

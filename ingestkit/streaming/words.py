@@ -6,10 +6,10 @@
 - ``sliding_word_counts``: one-minute windows sliding every 30 seconds.
 
 Batches are epoch-aligned slices of ``arrival_ts``, so the same input gives
-the same counts however the stream is cut into micro-batches.  A repeated
-delivery of a line (same ``line_id``) is dropped by a streaming dedupe
-whose state is bounded by a watermark on receive time, so a line counts
-however late it arrives.
+the same counts however the stream is cut into micro-batches.  Each
+micro-batch counts only lines that were not delivered before, and lands
+counts that add up; totals and windows are formed when they are read, so a
+line counts in its own batch however late it arrives.
 """
 
 from __future__ import annotations
@@ -23,43 +23,9 @@ from ingestkit.functions.time import slice_end
 from ingestkit.plans.lists import batch_preview_rows
 from ingestkit.session import use_utc, work_dir
 from ingestkit.sources.tables import read_stream
+from ingestkit.streaming.once import new_lines
 from ingestkit.streaming.runner import drain, overwrite_batch, start
 
-# Repeated deliveries of a line are whole-row copies.  Streams drop them
-# with a dedupe whose state is bounded by a watermark, either on the time the
-# stream received a row (the default: a line that arrives late by event time
-# is still counted, and a copy received within the delay of the first is
-# dropped) or on ``arrival_ts`` (copies are dropped whatever their receive
-# time, but rows behind the watermark are dropped as late).
-DEDUPE_DELAY = "1 hour"
-RECEIVED = "_received"
-
-
-def dedupe_within(
-    stream: DataFrame, keys: list[str], delay: str, event_time: str | None = None
-) -> DataFrame:
-    """Drop repeated deliveries of ``keys`` with watermark-bounded state.
-
-    Without ``event_time`` the watermark runs on the micro-batch's receive
-    time, so no row is ever dropped for being late.
-    """
-    if event_time is not None:
-        return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
-    received = stream.withColumn(RECEIVED, F.current_timestamp()).withWatermark(RECEIVED, delay)
-    return received.dropDuplicatesWithinWatermark(keys).drop(RECEIVED)
-
-
-def deduped_lines(stream: DataFrame, delay: str = DEDUPE_DELAY, event_time: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a line (same ``line_id``).
-
-    Streams without ``line_id`` (raw sockets) cannot repeat a delivery and
-    pass through unchanged.
-    """
-    if "line_id" not in stream.columns:
-        return stream
-    return dedupe_within(stream, ["line_id"], delay, event_time)
-
-
 def batch_counts(lines: DataFrame, interval: int = 6) -> DataFrame:
     """``source, batch_end, word, n`` for a static set of lines: counts per
     source and arrival batch, never carried between batches."""
@@ -90,12 +56,12 @@ def run_socket_batch_word_count(
     """
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        counts = batch_counts(df, interval)
+        counts = batch_counts(new_lines(df, f"{checkpoint}/lines", batch_id), interval)
         overwrite_batch(counts, out, batch_id)
         if preview:
             counts.show(10, truncate=False)
 
-    drain(deduped_lines(stream), handle, checkpoint, None)
+    drain(stream, handle, checkpoint, None)
 
 
 def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -141,14 +107,15 @@ def start_processing_time_word_count(
 
     def handle(df: DataFrame, batch_id: int) -> None:
         counts = (
-            df.select("source", F.explode(tokens("line")).alias("word"))
+            new_lines(df, f"{checkpoint}/lines", batch_id)
+            .select("source", F.explode(tokens("line")).alias("word"))
             .groupBy("source", "word")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("batch_end", F.current_timestamp())
         )
         overwrite_batch(counts, out, batch_id)
 
-    return start(deduped_lines(stream), handle, checkpoint, processing_time=every)
+    return start(stream, handle, checkpoint, processing_time=every)
 
 
 def processing_time_batches(
@@ -177,69 +144,25 @@ TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("batch_end", T.TimestampType()),
         T.StructField("word", T.StringType()),
-        T.StructField("total", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("word", T.StringType()),
-        T.StructField("total", T.LongType()),
+        T.StructField("n", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def _latest_state(spark: SparkSession, state: str, before: int) -> DataFrame | None:
-    """The totals snapshot of the last micro-batch before ``before``."""
-    try:
-        snaps = spark.read.schema(STATE_SCHEMA).parquet(state)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    prior = snaps.filter(F.col("batch_id") < before)
-    last = prior.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return prior.filter(F.col("batch_id") == last).select("word", F.col("total").alias("before"))
-
-
 def run_running_word_totals(stream: DataFrame, out: str, checkpoint: str, interval: int = 6) -> None:
-    """Running totals per word and arrival batch, with the totals kept as a
-    snapshot per micro-batch beside the stream's checkpoint.
-
-    Micro-batch ``n`` reads snapshot ``n-1``, counts its own lines per
-    (batch, word) -- pre-aggregated, so a hot word is one row per batch --
-    adds the running sum, writes its rows and snapshot ``n``.  A replayed
-    micro-batch reads the same snapshot and overwrites the same folders, so
-    a restart neither resets nor double-counts.
+    """Land each micro-batch's word counts per arrival batch under ``out``.
+
+    ``read_running_totals`` adds them up, so a line that comes late raises the
+    totals of its own and all later batches.
     """
-    state = f"{checkpoint}/totals_state"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        words = df.select(slice_end("arrival_ts", interval).alias("batch_end"), F.explode(tokens("line")).alias("word"))
-        counts = words.groupBy("batch_end", "word").agg(F.count(F.lit(1)).alias("n"))
-        before = _latest_state(spark, state, batch_id)
-        if before is not None:
-            counts = counts.join(before, "word", "left")
-        else:
-            counts = counts.withColumn("before", F.lit(None).cast("long"))
-        w = Window.partitionBy("word").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, 0)
-        totals = counts.select(
-            "batch_end", "word", (F.coalesce("before", F.lit(0)) + F.sum("n").over(w)).cast("long").alias("total")
-        )
-        overwrite_batch(totals, out, batch_id)
-        written = spark.read.schema(TOTALS_SCHEMA).parquet(out).filter(F.col("batch_id") == batch_id)
-        latest = written.groupBy("word").agg(F.max("total").alias("total"))
-        if before is not None:
-            keep = before.join(latest, "word", "left_anti").select("word", F.col("before").alias("total"))
-            latest = latest.unionByName(keep)
-        overwrite_batch(latest, state, batch_id)
+        lines = new_lines(df, f"{checkpoint}/lines", batch_id)
+        words = lines.select(slice_end("arrival_ts", interval).alias("batch_end"), F.explode(tokens("line")).alias("word"))
+        overwrite_batch(words.groupBy("batch_end", "word").agg(F.count(F.lit(1)).alias("n")), out, batch_id)
 
-    drain(deduped_lines(stream), handle, checkpoint)
+    drain(stream, handle, checkpoint)
 
 
 def running_word_totals(
@@ -255,13 +178,15 @@ def running_word_totals(
 
 
 def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The landed totals, one row per (batch_end, word).
+    """Per word and arrival batch that holds it: its occurrences up to there.
 
-    When one arrival batch was split over two micro-batches, the later row
-    already includes the earlier part, so the greatest total is kept.
+    Counts are summed per batch first, so a frequent word has one row per
+    arrival batch in the running sum.
     """
     landed = spark.read.schema(TOTALS_SCHEMA).parquet(out)
-    return landed.groupBy("batch_end", "word").agg(F.max("total").alias("total"))
+    counts = landed.groupBy("batch_end", "word").agg(F.sum("n").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("word").orderBy("batch_end"))
+    return counts.select("batch_end", "word", upto.cast("long").alias("total"))
 
 
 RUNNING_WORD_TOTALS_SQL = """
@@ -288,20 +213,24 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def run_sliding_word_counts(
-    stream: DataFrame, out: str, checkpoint: str, length: str = "60 seconds", slide: str = "30 seconds"
-) -> None:
-    """Partial window counts per micro-batch; late lines are never dropped
-    because each micro-batch only adds to the windows its own lines touch."""
+def run_sliding_word_counts(stream: DataFrame, out: str, checkpoint: str, slide: int = 30) -> None:
+    """Land word counts per ``slide`` seconds, of which the windows consist."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        words = df.select(
-            F.window("arrival_ts", length, slide).end.alias("window_end"), F.explode(tokens("line")).alias("word")
-        )
-        counts = words.groupBy("window_end", "word").agg(F.count(F.lit(1)).alias("n"))
-        overwrite_batch(counts, out, batch_id)
+        lines = new_lines(df, f"{checkpoint}/lines", batch_id)
+        words = lines.select(slice_end("arrival_ts", slide).alias("window_end"), F.explode(tokens("line")).alias("word"))
+        overwrite_batch(words.groupBy("window_end", "word").agg(F.count(F.lit(1)).alias("n")), out, batch_id)
+
+    drain(stream, handle, checkpoint)
+
 
-    drain(deduped_lines(stream), handle, checkpoint)
+def read_sliding_counts(spark: SparkSession, out: str, slide: int = 30, slides: int = 2) -> DataFrame:
+    """Counts per word and window of ``slides`` slides: each landed count is
+    added to every window that covers its slide."""
+    landed = spark.read.schema(WINDOW_SCHEMA).parquet(out).groupBy("window_end", "word").agg(F.sum("n").alias("n"))
+    ends = F.array(*[F.col("window_end") + F.expr(f"INTERVAL {slide * i} SECONDS") for i in range(slides)])
+    covered = landed.select(F.explode(ends).alias("window_end"), "word", "n")
+    return covered.groupBy("window_end", "word").agg(F.sum("n").cast("long").alias("n"))
 
 
 def sliding_word_counts(
@@ -314,8 +243,7 @@ def sliding_word_counts(
     out = out or f"{base}/windows"
     checkpoint = checkpoint or f"{base}/checkpoint"
     run_sliding_word_counts(read_stream(spark, folder, "line_feed"), out, checkpoint)
-    landed = spark.read.schema(WINDOW_SCHEMA).parquet(out)
-    return landed.groupBy("window_end", "word").agg(F.sum("n").cast("long").alias("n"))
+    return read_sliding_counts(spark, out)
 
 
 SLIDING_WORD_COUNTS_SQL = """

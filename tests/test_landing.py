@@ -74,15 +74,41 @@ def test_named_consumer_continues_its_own_table(spark, sf0001):
     assert first == again > 0
 
 
-def test_list_ingest_keeps_a_preview_of_each_batch(spark, sf001, scratch):
+def test_list_ingest_previews_each_batch(spark, sf001, scratch, capsys):
     from ingestkit.plans.lists import batch_preview_rows
     from ingestkit.sources.tables import read_distinct
 
-    table, ck = scratch + "/t", scratch + "/ck"
-    landing.run_list_ingest(read_stream(spark, sf001, "list_entries"), table, ck, ["TRK_FEED:01"])
-    got = spark.read.parquet(table + "_preview").drop("batch_id")
+    src, table, ck = scratch + "/src", scratch + "/t", scratch + "/ck"
+    for part in range(2):  # every 15-second batch is split over two deliveries
+        deliver(spark, sf001, src, "list_entries", F.col("seq") % 2 == part, part)
+        landing.run_list_ingest(read_stream(spark, src, "list_entries", "*.parquet"), table, ck, ["TRK_FEED:01"])
+    got = landing.read_preview(spark, table)
     want = batch_preview_rows(read_distinct(spark, sf001, "list_entries").filter(F.col("list_key") == "TRK_FEED:01"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert "TRK_FEED:01" in capsys.readouterr().out
+
+
+def lines_of(spark, ids):
+    """Made-up lines with the given ids."""
+    rows = [(i, "s", 60 * (i % 1000), f"w line{i}") for i in ids]
+    df = spark.createDataFrame(rows, "line_id long, source string, at long, line string")
+    return df.select("line_id", "source", F.timestamp_seconds("at").alias("arrival_ts"), "line")
+
+
+def test_copies_land_once_however_late(spark, scratch):
+    src, table, ck = scratch + "/src", scratch + "/table", scratch + "/ck"
+    for delivery, ids in enumerate([[1], [2], [3, 3], [1], [1, 1 << 40]]):
+        lines_of(spark, ids).write.parquet(f"{src}/d{delivery}")
+        landing.run_line_landing(read_stream(spark, src, "line_feed", "*.parquet", recursive=True), table, ck)
+    assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 1 << 40]
+
+
+def test_a_replayed_batch_replaces_its_rows(spark, scratch):
+    from ingestkit.streaming.once import land_once
+
+    for batch, ids in [(0, [1, 2]), (1, [2, 3]), (1, [2, 3]), (0, [1, 2])]:
+        land_once(lines_of(spark, ids), scratch + "/t", batch, ["line_id"], "line_id")
+    assert sorted(r.line_id for r in spark.read.parquet(scratch + "/t").collect()) == [1, 2, 3]
 
 
 def test_late_lines_still_land_after_a_restart(spark, sf001, scratch):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ingestkit.plans import feed
 from ingestkit.sources.tables import read_stream, read_table
 from ingestkit.streaming import words
+from ingestkit.streaming.once import new_lines
 from tests.oracle import assert_matches
 
 CASES = [
@@ -63,6 +64,19 @@ def test_running_totals_survive_restart(spark, sf001, scratch):
     assert last.exceptAll(exact.select("word", "n")).count() == 0
 
 
+def test_a_late_line_raises_later_totals(spark, scratch):
+    # Made-up lines: the middle one is delivered last, the first one twice.
+    feed_dir, out, ck = scratch + "/feed", scratch + "/out", scratch + "/ck"
+    for delivery, seconds in enumerate([[0, 60], [30, 0]]):
+        df = spark.createDataFrame([(x, "s", x, "w") for x in seconds], "line_id long, source string, at long, line string")
+        df = df.select("line_id", "source", F.timestamp_seconds("at").alias("arrival_ts"), "line")
+        df.write.parquet(f"{feed_dir}/d{delivery}")
+        stream = read_stream(spark, feed_dir, "line_feed", "*.parquet", recursive=True)
+        words.run_running_word_totals(stream, out, ck)
+    totals = words.read_running_totals(spark, out).orderBy("batch_end").collect()
+    assert [r.total for r in totals] == [1, 2, 3]
+
+
 def test_counts_reset_every_batch(spark, scratch):
     # Made-up lines: two batches, 'a b a' then 'a c'.
     rows = [(1, "s", "2026-03-02 00:00:01", "a b a"), (2, "s", "2026-03-02 00:00:07", "a c")]
@@ -102,4 +116,4 @@ def test_socket_lines_schema_without_connecting(spark):
     assert [(f.name, f.dataType.simpleString()) for f in s.schema.fields] == [
         ("source", "string"), ("arrival_ts", "timestamp"), ("line", "string")
     ]
-    assert words.deduped_lines(s) is s
+    assert new_lines(s, "unused", 0) is s
