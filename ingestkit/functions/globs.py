@@ -41,7 +41,7 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(c))
         i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)
 
 

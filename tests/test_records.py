@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ingestkit.functions.envelope import envelope_code, envelope_reason, envelope_status
+from ingestkit.functions.envelope import envelope_status, with_envelope
 from ingestkit.plans import lookups, replies
 from tests.oracle import assert_matches
 
@@ -12,6 +12,7 @@ CASES = [
     (replies.route_by_status, replies.ROUTE_BY_STATUS_SQL),
     (replies.call_reply_status, replies.CALL_REPLY_STATUS_SQL),
     (replies.duplicate_replies, replies.DUPLICATE_REPLIES_SQL),
+    (lookups.record_history, lookups.RECORD_HISTORY_SQL),
     (replies.quarantine_bad_replies, replies.QUARANTINE_BAD_REPLIES_SQL),
     (replies.reply_code_distribution, replies.REPLY_CODE_DISTRIBUTION_SQL),
     (replies.unanswered_calls, replies.UNANSWERED_CALLS_SQL),
@@ -61,12 +62,7 @@ def test_envelope_rules(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)], "i int, body string")
     got = {
         r.i: (r.code, r.reason, r.status)
-        for r in df.select(
-            "i",
-            envelope_code("body").alias("code"),
-            envelope_reason("body").alias("reason"),
-            envelope_status(envelope_code("body")).alias("status"),
-        ).collect()
+        for r in with_envelope(df).withColumn("status", envelope_status("code")).collect()
     }
     for i, (body, code, reason) in enumerate(BODIES):
         assert got[i][0] == code, body
@@ -75,6 +71,24 @@ def test_envelope_rules(spark):
         assert got[i][2] == want_status, body
 
 
+def test_only_one_whole_json_value_is_a_body(spark):
+    # Made-up bodies with something after the first value.
+    bodies = ['{"code":0}]', '{"code":0}] x', '{"code":0}}', '{"code":0}],[1', '{"code":0},1', '{"code":0} {}', ""]
+    df = spark.createDataFrame([(body,) for body in [*bodies, '{"code":"0\\n"}']], "body string")
+    found = {r.body: (r.code, r.reason) for r in with_envelope(df).collect()}
+    assert [found[body] for body in bodies] == [(None, "not_json")] * len(bodies)
+    assert found['{"code":"0\\n"}'] == (None, "bad_code")
+
+
+def test_latency_percentiles_are_nearest_ranks(spark):
+    values = {"a": [i * i % 997 / 7 for i in range(1501)], "b": [3.0], "c": [5.0] * 40 + [1.0], "d": [1e9, 0.0, 1.0]}
+    df = spark.createDataFrame([(g, x) for g, xs in values.items() for x in xs], "g string, x double")
+    got = {r.g: (r.half, r.most) for r in replies.nearest_ranks(df, "g", "x", {"half": 0.5, "most": 0.95}, 10).collect()}
+    for g, xs in values.items():
+        xs = sorted(xs)
+        assert got[g] == (xs[-(-len(xs) // 2) - 1], xs[-(-95 * len(xs) // 100) - 1])
+
+
 def test_field_census_matches_python(spark, sf001, odd):
     for folder in (sf001, odd):
         got = {r.field: (r.bodies, list(r.json_types)) for r in replies.envelope_field_census(spark, folder).collect()}
@@ -136,10 +150,10 @@ def test_lookup_edge_ids(spark):
     assert all(got[100 + i] == (True, "b") for i in range(200))
 
 
-def test_quarantine_writes_two_tables(spark, sf001, scratch):
+def test_quarantine_writes_two_folders(spark, sf001, scratch):
     got = replies.quarantine_bad_replies(spark, sf001, scratch + "/q")
-    clean = spark.read.parquet(scratch + "/q/clean")
-    held = spark.read.parquet(scratch + "/q/quarantine")
+    clean = spark.read.parquet(scratch + "/q/clean=true")
+    held = spark.read.parquet(scratch + "/q/clean=false")
     assert clean.count() + held.count() == got.count() == spark.read.parquet(sf001 + "/reply_log.parquet").count()
     assert held.filter(F.col("reason").isNull()).count() == 0 and "body" in held.columns
 
@@ -198,7 +212,7 @@ def test_envelope_code_matches_brute_force(spark):
     @given(st.lists(bodies, min_size=1, max_size=40))
     def check(batch):
         df = spark.createDataFrame([(i, b) for i, b in enumerate(batch)], "i int, body string")
-        got = {r.i: r.code for r in df.select("i", envelope_code("body").alias("code")).collect()}
+        got = {r.i: r.code for r in with_envelope(df).collect()}
         for i, b in enumerate(batch):
             assert got[i] == python_code(b), b
 
@@ -223,3 +237,24 @@ def test_salted_inner_join_equals_plain_join(spark):
     got = salted.select("call_id", "dataset", "id", "payload")
     assert got.count() == plain.count() > 0
     assert got.exceptAll(plain).count() == 0
+
+
+def test_null_ids_and_warm_keys_do_not_pile_up(spark):
+    from ingestkit.operators.skew import salted_join
+
+    # Made-up calls: null ids, and one id with a little under 1 % of the calls.
+    calls = spark.createDataFrame(
+        [(i, "d", None if i % 5 == 0 else "warm" if i % 110 == 1 else f"id{i}") for i in range(11_000)],
+        "call_id long, dataset string, id string",
+    )
+    recs = spark.createDataFrame([("d", "warm", "a")], "dataset string, record_id string, payload string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        out = salted_join(calls, recs, ["dataset", "id"], ["dataset", "record_id"], spread_by="call_id")
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "Union" in plan.split("Join")[0]
+    assert out.count() == 11_000
+    assert out.filter("payload = 'a'").count() == calls.filter("id = 'warm'").count() > 0
