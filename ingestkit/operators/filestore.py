@@ -11,7 +11,8 @@ of paths, let Spark spread the rows over tasks, and touch the files inside
 - ``digest_files``: length and SHA-256, streamed in chunks;
 - ``read_files``: whole-file bytes, for callers that need the content;
 - ``write_files``: bytes to named files through a temporary name and a move;
-- ``copy_files``: chunked copies between two stores, verified by digest.
+- ``stage_copies`` and ``place_copies``: chunked copies between two stores,
+  verified beside their targets before any target changes.
 
 Nothing is collected to the driver and no file is held in memory whole,
 except by ``read_files``, whose output column is the content itself.
@@ -29,11 +30,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestkit.session import ship_package
+from ingestkit.session import qualified, ship_package
 
 CHUNK = 1 << 20
 BATCH_BYTES = 32 << 20
@@ -45,6 +46,11 @@ class FileStore:
 
     root: str
 
+    def on(self, spark: SparkSession) -> FileStore:
+        """The store where Spark would look for it: a root without a scheme is
+        below Spark's default file system."""
+        return FileStore(qualified(spark, self.root))
+
     def open(self) -> tuple[pafs.FileSystem, str]:
         root = self.root
         if root.startswith("file:"):
@@ -147,7 +153,7 @@ def list_children(dirs: DataFrame, store: FileStore, column: str = "dir") -> Dat
     fails the job rather than looking empty."""
     ship_package(dirs.sparkSession)
     src = dirs.select(F.col(column).alias("dir"))
-    return src.mapInArrow(_list_task(store), LISTING)
+    return src.mapInArrow(_list_task(store.on(dirs.sparkSession)), LISTING)
 
 
 # --- existence -------------------------------------------------------------------
@@ -178,7 +184,7 @@ def _stat_task(store: FileStore):
 def stat_paths(paths: DataFrame, store: FileStore, column: str = "path") -> DataFrame:
     """``path, found, is_dir`` for every path (a directory counts as found)."""
     ship_package(paths.sparkSession)
-    return paths.select(F.col(column).alias("path")).mapInArrow(_stat_task(store), STATUS)
+    return paths.select(F.col(column).alias("path")).mapInArrow(_stat_task(store.on(paths.sparkSession)), STATUS)
 
 
 # --- digests and reads --------------------------------------------------------------
@@ -230,7 +236,7 @@ def digest_files(paths: DataFrame, store: FileStore, column: str = "path") -> Da
     """Length and SHA-256 of each regular file, streamed in 1 MiB chunks;
     nulls for missing paths and directories."""
     ship_package(paths.sparkSession)
-    return paths.select(F.col(column).alias("path")).mapInArrow(_digest_task(store), DIGEST)
+    return paths.select(F.col(column).alias("path")).mapInArrow(_digest_task(store.on(paths.sparkSession)), DIGEST)
 
 
 CONTENT = T.StructType(
@@ -281,7 +287,7 @@ def read_files(paths: DataFrame, store: FileStore, column: str = "path") -> Data
     """Whole-file bytes with length and SHA-256 (nulls for missing paths and
     directories).  Output batches are cut at 32 MiB of content."""
     ship_package(paths.sparkSession)
-    return paths.select(F.col(column).alias("path")).mapInArrow(_read_task(store), CONTENT)
+    return paths.select(F.col(column).alias("path")).mapInArrow(_read_task(store.on(paths.sparkSession)), CONTENT)
 
 
 # --- writes ------------------------------------------------------------------------
@@ -371,7 +377,7 @@ def write_files(rows: DataFrame, store: FileStore, partitions: int | None = None
     if partitions:
         # only for inputs with few, large splits: this shuffles the bytes
         src = src.repartition(partitions, "path")
-    return src.mapInArrow(_write_task(store), WRITTEN)
+    return src.mapInArrow(_write_task(store.on(rows.sparkSession)), WRITTEN)
 
 
 # --- copies ------------------------------------------------------------------------
@@ -397,48 +403,73 @@ def _resolve(path: str, stores: tuple[tuple[str, pafs.FileSystem], tuple[str, pa
     return cfs, real_path(cbase, path)
 
 
-def _copy_task(cluster: FileStore, local: FileStore):
+def _copy_task(cluster: FileStore, local: FileStore, handle):
+    """Run ``handle(source fs, path, target fs, path, order)`` for each order;
+    it returns the target's length and digest."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cfs, cbase = cluster.open()
         lfs, lbase = local.open()
         stores = ((cbase, cfs), (lbase, lfs))
         for batch in batches:
             rows = {"order_id": [], "bytes": [], "sha256": []}
-            for oid, src, dst in zip(
-                batch.column("order_id").to_pylist(), batch.column("src").to_pylist(), batch.column("dst").to_pylist()
-            ):
-                sfs, sreal = _resolve(src, stores)
-                dfs, dreal = _resolve(dst, stores)
-                parent = posixpath.dirname(dreal)
-                dfs.create_dir(parent, recursive=True)
-                tmp = posixpath.join(parent, f".{posixpath.basename(dreal)}.{uuid.uuid4().hex}.tmp")
-                h = hashlib.sha256()
-                n = 0
-                with sfs.open_input_stream(sreal, compression=None) as fin, dfs.open_output_stream(
-                    tmp, compression=None
-                ) as fout:
-                    while True:
-                        chunk = fin.read(CHUNK)
-                        if not chunk:
-                            break
-                        h.update(chunk)
-                        fout.write(chunk)
-                        n += len(chunk)
-                dfs.move(tmp, dreal)
-                tn, th = _digest(dfs, dreal)
-                if tn != n or th != h.hexdigest():
-                    raise OSError(f"copy of {src} to {dst} does not match its source")
-                rows["order_id"].append(oid)
-                rows["bytes"].append(tn)
-                rows["sha256"].append(th)
+            for order in batch.to_pylist():
+                found = handle(*_resolve(order["src"], stores), *_resolve(order["dst"], stores), order)
+                for name, value in zip(rows, (order["order_id"], *found)):
+                    rows[name].append(value)
             yield _table(rows, _COPIED_ARROW)
 
     return run
 
 
-def copy_files(orders: DataFrame, cluster: FileStore, local: FileStore) -> DataFrame:
-    """Copy ``order_id, src, dst`` rows chunk by chunk, then re-read every
-    target and check its digest against the bytes read from the source.
-    Returns ``order_id, bytes, sha256`` of the verified targets."""
-    ship_package(orders.sparkSession)
-    return orders.select("order_id", "src", "dst").mapInArrow(_copy_task(cluster, local), COPIED)
+def _ready(target: str, order: dict) -> str:
+    """Where an order's verified copy waits, beside its target."""
+    return posixpath.join(posixpath.dirname(target), f".{posixpath.basename(target)}.{order['order_id']}.ready")
+
+
+def _stage(sfs, source: str, dfs, target: str, order: dict) -> tuple[int, str]:
+    ready = _ready(target, order)
+    if dfs.get_file_info(ready).type == pafs.FileType.File:
+        return _digest(dfs, ready)  # verified by an earlier run
+    dfs.create_dir(posixpath.dirname(target), recursive=True)
+    part = f"{ready}.{uuid.uuid4().hex}.tmp"
+    digest = hashlib.sha256()
+    with sfs.open_input_stream(source, compression=None) as read, dfs.open_output_stream(part, compression=None) as write:
+        while chunk := read.read(CHUNK):
+            digest.update(chunk)
+            write.write(chunk)
+    found = _digest(dfs, part)
+    if found[1] != digest.hexdigest():
+        raise OSError(f"copy of {order['src']} to {order['dst']} does not match its source")
+    dfs.move(part, ready)
+    return found
+
+
+def _place(sfs, source: str, dfs, target: str, order: dict) -> tuple[int, str]:
+    ready = _ready(target, order)
+    if dfs.get_file_info(ready).type == pafs.FileType.File:
+        dfs.move(ready, target)
+    found = _digest(dfs, target)
+    if found[1] != order["sha256"]:
+        raise OSError(f"{order['dst']} does not hold the bytes of {order['src']}")
+    return found
+
+
+def stage_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> DataFrame:
+    """Copy the sources of ``order_id, src, dst`` chunk by chunk to a hidden
+    name beside each target and read them back.  No target changes yet.
+    Returns ``order_id, bytes, sha256``; a copy that waits from an earlier run
+    is not made again."""
+    spark = orders.sparkSession
+    ship_package(spark)
+    task = _copy_task(cluster.on(spark), local.on(spark), _stage)
+    return orders.select("order_id", "src", "dst").mapInArrow(task, COPIED)
+
+
+def place_copies(staged: DataFrame, cluster: FileStore, local: FileStore) -> DataFrame:
+    """Move staged copies (``order_id, src, dst, sha256``) to their targets and
+    check each target's digest.  Repeating it changes nothing."""
+    spark = staged.sparkSession
+    ship_package(spark)
+    task = _copy_task(cluster.on(spark), local.on(spark), _place)
+    return staged.select("order_id", "src", "dst", "sha256").mapInArrow(task, COPIED)

@@ -20,12 +20,13 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestkit.operators.filestore import FileStore
+from ingestkit.session import qualified
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root.rstrip("/"))
         self.schema = schema
         self.fs, self.base = FileStore(self.root).open()
 

@@ -10,7 +10,7 @@ status table, so they run exactly once per call.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ from ingestkit.operators.filestore import (
     WRITTEN,
     FileStore,
     check_targets,
-    copy_files,
     digest_files,
     list_children,
+    place_copies,
     read_files,
+    stage_copies,
     stat_paths,
     write_files,
 )
@@ -151,9 +152,6 @@ def write_files_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 # --- bulk copy ---------------------------------------------------------------------
 
-STATUS_COLUMNS = ["order_id", "src", "dst", "status", "bytes", "sha256"]
-
-
 def plan_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> DataFrame:
     """Validate a copy manifest before anything is written.
 
@@ -169,7 +167,7 @@ def plan_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> Data
     srcs = o.select("src").distinct()
     cluster_srcs = srcs.filter(~F.col("src").startswith("file:"))
     local_srcs = srcs.filter(F.col("src").startswith("file:")).select(
-        F.col("src").alias("orig"), F.substring("src", 6, 1 << 30).alias("path")
+        F.col("src").alias("orig"), F.substring("src", F.lit(6), F.length("src")).alias("path")
     )
     st_c = stat_paths(cluster_srcs, cluster, "src").select(F.col("path").alias("src"), "found", "is_dir")
     st_l = local_srcs.join(stat_paths(local_srcs.select("path"), local), "path").select(
@@ -188,55 +186,61 @@ def plan_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> Data
     return o.select("order_id", "src", "dst", status.alias("status"))
 
 
-def _exists(path: str) -> bool:
+STATUS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("src", T.StringType()),
+        T.StructField("dst", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("sha256", T.StringType()),
+    ]
+)
+
+
+def _step(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table of one step below ``path``; made if there is none.
+
+    Every attempt writes its own folder, so what a stopped run has left is
+    neither read nor in the way.
+    """
     import pyarrow.fs as pafs
 
-    fs, base = FileStore(path).open()
-    return fs.get_file_info(base + "/_SUCCESS").type != pafs.FileType.NotFound
+    fs, base = FileStore(path).on(spark).open()
+    attempts = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    done = [x.base_name for x in attempts if fs.get_file_info(f"{x.path}/_SUCCESS").type == pafs.FileType.File]
+    if not done:
+        done = [uuid.uuid4().hex]
+        made = make()
+        missing = [F.lit(None).cast(x.dataType).alias(x.name) for x in STATUS if x.name not in made.columns]
+        made.select("*", *missing).select(*STATUS.fieldNames()).write.mode("errorifexists").parquet(f"{path}/{done[0]}")
+    return spark.read.schema(STATUS).parquet(f"{path}/{min(done)}")
 
 
 def copy_manifest(
     spark: SparkSession, orders: DataFrame, cluster: FileStore, local: FileStore, status: str
 ) -> DataFrame:
-    """Carry out a copy manifest and write its status table at ``status``.
-
-    The manifest is validated first; then copies run in waves, so an order
-    whose source is another order's target runs after that order.  Every
-    target is re-read and checked against its source's digest.  A rerun
-    with the same ``status`` folder skips orders already settled.
+    """Carry out a copy manifest and write its status table below ``status``.
+
+    The manifest is validated first.  Then every source is copied to a hidden
+    name beside its target and verified, and only when all are there do they
+    move into place.  So each target gets the bytes that its source had
+    before, also where one order's target is another's source.  A rerun with
+    the same ``status`` folder takes up where the last one stopped and copies
+    only what was not verified.
     """
-    plan_path = f"{status}/plan"
-    if not _exists(plan_path):
-        # the plan is made once, before any copy runs; a rerun keeps it
-        plan_copies(orders, cluster, local).write.mode("errorifexists").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    done_path = f"{status}/done"
-    try:
-        done = spark.read.parquet(done_path).select("order_id")
-        todo = plan.join(done, "order_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        todo = plan
-    settled = todo.filter(F.col("status") != "copy").select(
-        "order_id", "src", "dst", "status", F.lit(None).cast("long").alias("bytes"),
-        F.lit(None).cast("string").alias("sha256"),
-    )
-    settled.write.mode("append").parquet(done_path)
-    pending = todo.filter(F.col("status") == "copy")
-    wave = 0
-    while not pending.isEmpty():
-        wave += 1
-        targets = pending.select(F.col("dst").alias("src")).distinct()
-        ready = pending.join(targets, "src", "left_anti")
-        if ready.isEmpty():
-            ready = pending  # a cycle of orders: copy in one wave
-        copied = copy_files(ready.repartition(max(1, spark.sparkContext.defaultParallelism), "dst"), cluster, local)
-        result = ready.join(copied, "order_id").select(
-            "order_id", "src", "dst", F.lit("copied").alias("status"), "bytes", "sha256"
-        )
-        result.write.mode("append").parquet(done_path)
-        pending = spark.read.parquet(plan_path).filter(F.col("status") == "copy").join(
-            spark.read.parquet(done_path).select("order_id"), "order_id", "left_anti"
-        )
-    return spark.read.parquet(done_path).select(*STATUS_COLUMNS)
+    plan = _step(spark, f"{status}/plan", lambda: plan_copies(orders, cluster, local))
+    wanted = plan.filter(F.col("status") == "copy").select("order_id", "src", "dst")
+    tasks = max(1, spark.sparkContext.defaultParallelism)
+
+    def staged() -> DataFrame:
+        return wanted.join(stage_copies(wanted.repartition(tasks, "dst"), cluster, local), "order_id")
+
+    ready = _step(spark, f"{status}/staged", staged)
+
+    def placed() -> DataFrame:
+        moved = place_copies(ready.repartition(tasks, "dst"), cluster, local)
+        return wanted.join(moved, "order_id").withColumn("status", F.lit("copied"))
+
+    done = _step(spark, f"{status}/placed", placed)
+    return done.unionByName(plan.filter(F.col("status") != "copy"))

@@ -72,6 +72,18 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark would use for it.
+
+    Without a scheme that is Spark's default file system, not the disk of
+    whichever machine runs the code.
+    """
+    if "://" in path or path.startswith("file:"):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return path if default.startswith("file:") else f"{default.rstrip('/')}/{path.lstrip('/')}"
+
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -87,7 +99,7 @@ def shared_root(spark: SparkSession) -> str:
         root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="ingestkit-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+    return qualified(spark, root.rstrip("/"))
 
 
 def _write_shared(target: str, data: bytes) -> str:

@@ -4,17 +4,18 @@ Spark's own file sources skip zero-length files, so a landing folder that
 receives empty marker or placeholder files needs this source to see them.
 
 Files are discovered on the driver, as Spark's file stream source does, by
-listing the folder recursively; names starting with ``.`` or ``_`` are
-hidden or marker files and are ignored.  The offset is the greatest
-modification time seen plus the names carrying that time, so a file is
-emitted exactly once provided files arrive in modification-time order (a
-file older than the offset when it appears is not picked up).  Each
-micro-batch's files are hashed on executors, streamed in chunks.
+listing the folder recursively once per trigger; names starting with ``.`` or
+``_`` are hidden or marker files and are ignored.  What a trigger finds for
+the first time is written down as a numbered part of a manifest, and the
+stream's offset is the number of the last part.  So a file is emitted exactly
+once whatever its modification time, and a restart knows all earlier files.
+Each micro-batch's files are hashed on executors, streamed in chunks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import posixpath
 import sys
@@ -64,6 +65,9 @@ class NewFilesReader(DataSourceStreamReader):
         self.root = options["path"]
         self.per_task = int(options.get("filesPerTask", "64"))
         self.with_content = options.get("withContent", "true") == "true"
+        self.manifest = options["manifest"]
+        self.known: set[str] = set()
+        self.parts = 0
 
     def _listing(self) -> list[tuple[str, int]]:
         fs, base = _open(self.root)
@@ -76,27 +80,36 @@ class NewFilesReader(DataSourceStreamReader):
             out.append((rel, _us(i)))
         return out
 
+    def _part(self, number: int) -> list[tuple[str, int]] | None:
+        """Files that the manifest lists first in part ``number`` (from 1)."""
+        fs, base = _open(self.manifest)
+        name = f"{base}/{number:09d}.json"
+        if fs.get_file_info(name).type != pafs.FileType.File:
+            return None
+        with fs.open_input_stream(name) as part:
+            return [(path, mtime) for path, mtime in json.loads(part.read())]
+
     def initialOffset(self) -> dict:
-        return {"mtime_us": -1, "names": []}
+        return {"part": 0}
 
     def latestOffset(self) -> dict:
-        files = self._listing()
-        if not files:
-            return self.initialOffset()
-        top = max(m for _, m in files)
-        return {"mtime_us": top, "names": sorted(p for p, m in files if m == top)}
-
-    @staticmethod
-    def _after(path: str, mtime: int, off: dict) -> bool:
-        return mtime > off["mtime_us"] or (mtime == off["mtime_us"] and path not in set(off["names"]))
+        while (part := self._part(self.parts + 1)) is not None:
+            self.known.update(path for path, _ in part)
+            self.parts += 1
+        new = sorted(((path, mtime) for path, mtime in self._listing() if path not in self.known), key=lambda x: x[::-1])
+        if new:
+            fs, base = _open(self.manifest)
+            fs.create_dir(base, recursive=True)
+            name = f"{base}/{self.parts + 1:09d}.json"
+            with fs.open_output_stream(f"{name}.tmp") as out:
+                out.write(json.dumps(new).encode())
+            fs.move(f"{name}.tmp", name)
+            self.known.update(path for path, _ in new)
+            self.parts += 1
+        return {"part": self.parts}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        files = [
-            (p, m)
-            for p, m in self._listing()
-            if self._after(p, m, start) and not self._after(p, m, end)
-        ]
-        files.sort(key=lambda f: (f[1], f[0]))
+        files = [x for number in range(start["part"] + 1, end["part"] + 1) for x in self._part(number)]
         return [FileBatch(files[i : i + self.per_task]) for i in range(0, len(files), self.per_task)]
 
     def read(self, partition: FileBatch) -> Iterator[tuple]:
@@ -138,11 +151,12 @@ class NewFilesSource(DataSource):
 
 
 def new_files_stream(
-    spark: SparkSession, folder: str, files_per_task: int = 64, with_content: bool = True
+    spark: SparkSession, folder: str, manifest: str, files_per_task: int = 64, with_content: bool = True
 ) -> DataFrame:
     """A stream of ``path, length, sha256, modification_time, content`` for
     every new visible file below ``folder`` (paths relative to it, starting
-    with ``/``).  Without ``with_content`` the bytes are hashed but not
+    with ``/``).  ``manifest`` is a folder of this stream's own, beside its
+    checkpoint, that lists the files taken in.  Without ``with_content`` the bytes are hashed but not
     carried, for files too large for a column."""
     module = sys.modules[__name__]
     cloudpickle.register_pickle_by_value(module)
@@ -153,6 +167,7 @@ def new_files_stream(
     return (
         spark.readStream.format(FORMAT)
         .option("path", folder)
+        .option("manifest", manifest)
         .option("filesPerTask", str(files_per_task))
         .option("withContent", "true" if with_content else "false")
         .load()

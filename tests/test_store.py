@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ingestkit.operators.filestore import FileStore, UnsafeWrite, check_targets
 from ingestkit.plans import store
@@ -102,6 +103,60 @@ def test_copy_rerun_redoes_only_unsettled(spark, scratch):
     assert again.count() == 9
 
 
+CHAIN = [(1, "/a", "/b"), (2, "/b", "/a"), (3, "/b", "/c"), (4, "/c", "/d"), (5, "/e", "file:/f")]
+
+
+def staged_chain(spark, scratch):
+    """Made-up files and orders with a cycle and a chain."""
+    cluster, local = FileStore(scratch + "/c"), FileStore(scratch + "/l")
+    rows = [(f"/{x}", False, x.encode() * 9) for x in "abce"]
+    store.write_rows(spark, spark.createDataFrame(rows, "path string, is_dir boolean, content binary"), cluster, scratch + "/st")
+    return spark.createDataFrame(CHAIN, "order_id long, src string, dst string"), cluster, local
+
+
+def held(scratch):
+    names = sorted(x for x in os.listdir(scratch + "/c") if not x.startswith("."))
+    return {x: open(f"{scratch}/c/{x}", "rb").read()[:1].decode() for x in names} | {"f": open(scratch + "/l/f", "rb").read()[:1].decode()}
+
+
+SWAPPED = {"a": "b", "b": "a", "c": "b", "d": "c", "e": "e", "f": "e"}
+
+
+def test_chains_and_cycles_get_the_bytes_from_before(spark, scratch):
+    orders, cluster, local = staged_chain(spark, scratch)
+    done = store.copy_manifest(spark, orders, cluster, local, scratch + "/status")
+    assert {r.status for r in done.collect()} == {"copied"} and held(scratch) == SWAPPED
+
+
+@pytest.mark.parametrize("stop", ["plan_copies", "stage_copies", "place_copies"])
+def test_a_stopped_copy_is_taken_up(spark, scratch, monkeypatch, stop):
+    orders, cluster, local = staged_chain(spark, scratch)
+    real = getattr(store, stop)
+
+    def breaks(*args):
+        """Fails in the last task, after others have done their part."""
+        made = real(*args)
+        return made.withColumn("order_id", F.when(F.col("order_id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.col("order_id")).cast("long"))
+
+    monkeypatch.setattr(store, stop, breaks)
+    with pytest.raises(Exception, match="stop"):
+        store.copy_manifest(spark, orders, cluster, local, scratch + "/status").collect()
+    monkeypatch.setattr(store, stop, real)
+    done = store.copy_manifest(spark, orders, cluster, local, scratch + "/status")
+    assert done.count() == 5 and held(scratch) == SWAPPED
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://made-up-host:9")
+    try:
+        assert FileStore("/data/x").on(spark).root == "hdfs://made-up-host:9/data/x"
+        assert FileStore("file:/data/x").on(spark).root == "file:/data/x"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
 def test_file_under_two_roots_listed_once(spark, scratch):
     # Made-up nested files.
     rows = spark.createDataFrame(
