@@ -122,30 +122,3 @@ def positions(
     return scanned.withColumn(out, (F.col("_carry") + F.col("_within")).cast("int")).drop(
         "_chunk", "_carry", "_within"
     )
-
-
-def dense_index(df: DataFrame, group: Sequence[str], out: str) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... within each group, in input order.
-
-    Rows are numbered inside the task that holds them and offset by the row
-    counts of the group in earlier tasks (a small table: one row per task
-    and group), so a group spread over many tasks is numbered by all of
-    them, like ``zipWithIndex``.  The input must be deterministic (for
-    example a table read back), so a recomputed task numbers the same rows.
-    """
-    group = list(group)
-    tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
-    per_task = tagged.groupBy(*group, "_task").agg(F.count(F.lit(1)).alias("_n"))
-    carry = per_task.select(
-        *group,
-        "_task",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_carry"),
-    )
-    within = F.row_number().over(Window.partitionBy(*group, "_task").orderBy("_seq")) - 1
-    numbered = tagged.withColumn("_within", within).join(carry, group + ["_task"], "left")
-    return numbered.withColumn(out, (F.col("_carry") + F.col("_within")).cast("long")).drop(
-        "_task", "_seq", "_carry", "_within"
-    )

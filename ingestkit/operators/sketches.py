@@ -1,42 +1,45 @@
 """Bounded-memory frequency summaries.
 
 ``frequent_items`` finds the heavy items of each group in one pass over the
-data.  Every task counts the items of its own partition and keeps only its
-``capacity`` most frequent ones, remembering the largest count it dropped
-(its *floor*).  Summaries are merged with a plain ``groupBy``:
+data.  Every task counts items batch by batch.  Whenever more than
+``capacity`` items of a group have gathered, the count of the first one too
+many is taken off all of them, and those left with nothing are dropped; the
+amounts taken off add up to the summary's *floor*.  Summaries are merged with
+a plain ``groupBy``:
 
-    estimate(item) = sum of floors + sum over summaries holding the item of
-                     (count - floor)
+    estimate(item) = sum of floors + sum of the counts that are left
 
 which never underestimates an item and overestimates it by at most
 ``N / (capacity + 1)``, where ``N`` is the number of counted rows of the
-group.  A task therefore ships at most ``capacity`` rows per group, however
-skewed the items are, and no task ever sees another task's rows.
+group.  Neither a task's memory nor what it ships depends on how many
+different items there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.session import ship_package
 
 
-FOLD_ROWS = 1 << 20
+FOLD_ROWS = 1 << 16
 
 
-def _fold(counts: pa.Table | None, parts: list[pa.Table], keys: list[str]) -> pa.Table:
-    """Sum partial ``keys..., n`` counts into one table."""
-    tables = [p.select(keys + ["count_all"]).rename_columns(keys + ["n"]) for p in parts]
-    if counts is not None:
-        tables.append(counts)
-    merged = pa.concat_tables(tables)
-    summed = merged.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-    return summed.select(keys + ["n_sum"]).rename_columns(keys + ["n"])
+def _prune(counts: pd.DataFrame, floors: pd.Series, group: list[str], capacity: int) -> tuple[pd.DataFrame, pd.Series]:
+    """Keep at most ``capacity`` items per group and raise the floors."""
+    counts = counts.sort_values("n", ascending=False, kind="stable")
+    over = counts[counts.groupby(group, sort=False, dropna=False).cumcount() == capacity].set_index(group)["n"]
+    if over.empty:
+        return counts, floors
+    taken = over.reindex(pd.MultiIndex.from_frame(counts[group]) if len(group) > 1 else pd.Index(counts[group[0]])).fillna(0)
+    left = counts.assign(n=counts["n"].to_numpy() - taken.to_numpy().astype("int64"))
+    return left[left["n"] > 0], floors.add(over, fill_value=0)
 
 
 def _summaries(
@@ -47,54 +50,42 @@ def _summaries(
     schema: pa.Schema,
     fold_rows: int = FOLD_ROWS,
 ) -> Iterator[pa.RecordBatch]:
-    """Per-partition summary: top ``capacity`` items per group plus the floor.
-
-    Emits ``kind = 'item'`` rows (exact partition counts of the kept items)
-    and one ``kind = 'head'`` row per group with the partition's row count
-    and the largest count it dropped.
-    """
-    keys = list(group) + [item]
-    counts = None
-    pending = []
-    pending_rows = 0
-    # Count batch by batch and fold the counts together, so memory follows
-    # the distinct items of the partition, not its number of rows.
-    for b in batches:
-        if not b.num_rows:
-            continue
-        pending.append(pa.Table.from_batches([b]).group_by(keys, use_threads=False).aggregate([([], "count_all")]))
-        pending_rows += pending[-1].num_rows
-        if pending_rows >= fold_rows:
-            counts = _fold(counts, pending, keys)
-            pending, pending_rows = [], 0
+    """Per-partition summary: what is left of the counts of at most
+    ``capacity`` items per group (``kind`` item), and one row per group with
+    its row count and floor (``kind`` head)."""
+    group = list(group)
+    keys = group + [item]
+    counts = pd.DataFrame({name: [] for name in [*keys, "n"]})
+    totals, floors = pd.Series(dtype="float64"), pd.Series(dtype="float64")
+    pending, waiting = [], 0
+
+    def fold() -> None:
+        nonlocal counts, totals, floors, pending, waiting
+        new = pd.concat(pending, ignore_index=True)
+        totals = totals.add(new.groupby(group, dropna=False)["n"].sum(), fill_value=0)
+        both = pd.concat([counts, new], ignore_index=True) if len(counts) else new
+        counts, floors = _prune(both.groupby(keys, as_index=False, dropna=False)["n"].sum(), floors, group, capacity)
+        pending, waiting = [], 0
+
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate([([], "count_all")])
+            pending.append(table.rename_columns([*keys, "n"] if table.column_names[-1] == "count_all" else ["n", *keys]).to_pandas())
+            waiting += len(pending[-1])
+            if waiting >= fold_rows:
+                fold()
     if pending:
-        counts = _fold(counts, pending, keys)
-    if counts is None:
+        fold()
+    if not len(totals):
         return
-    frame = counts.to_pandas()
-    frame = frame.sort_values("n", ascending=False, kind="stable")
-    rank = frame.groupby(list(group), sort=False, dropna=False).cumcount()
-    kept = frame[rank < capacity]
-    dropped = frame[rank >= capacity]
-    heads = (
-        frame.groupby(list(group), sort=False, dropna=False)["n"].sum().rename("total").reset_index()
-    )
-    floors = (
-        dropped.groupby(list(group), sort=False, dropna=False)["n"].max().rename("floor").reset_index()
-    )
-    heads = heads.merge(floors, on=list(group), how="left")
-    heads["floor"] = heads["floor"].fillna(0).astype("int64")
-    kept = kept.assign(floor=0, kind="item", total=0)
-    heads = heads.assign(n=0, kind="head")
-    heads[item] = None
-    cols = list(group) + [item, "n", "floor", "kind", "total"]
-    both = pa.concat_tables(
-        [
-            pa.Table.from_pandas(kept[cols], preserve_index=False).cast(schema),
-            pa.Table.from_pandas(heads[cols], preserve_index=False).cast(schema),
-        ]
-    )
-    yield from both.to_batches()
+    heads = totals.rename("total").rename_axis(group).reset_index()
+    heads["floor"] = floors.reindex(totals.index).fillna(0).to_numpy()
+    heads = heads.assign(**{item: None, "n": 0, "kind": "head"})
+    items = counts.assign(floor=0, kind="item", total=0)
+    names = [*keys, "n", "floor", "kind", "total"]
+    for frame in (items, heads):
+        whole = frame[names].astype({"n": "int64", "floor": "int64", "total": "int64"})
+        yield from pa.Table.from_pandas(whole, preserve_index=False).cast(schema).to_batches()
 
 
 def frequent_items(
@@ -130,14 +121,13 @@ def frequent_items(
         return _summaries(batches, group, item, capacity, arrow_schema, fold_rows)
 
     parts = src.mapInArrow(summarise, out_schema)
-    heads = parts.filter(F.col("kind") == "head").groupBy(*group).agg(
-        F.sum("floor").alias("floors"), F.sum("total").alias("total")
-    )
-    items = parts.filter(F.col("kind") == "item").groupBy(*group, item).agg(
-        F.sum(F.col("n") - F.col("floor")).alias("excess")
+    merged = parts.groupBy(*group, item, "kind").agg(*[F.sum(name).alias(name) for name in ("n", "floor", "total")])
+    # one row per group and at most ``capacity`` items of each task
+    within = Window.partitionBy(*group)
+    known = merged.withColumns({"_floors": F.sum("floor").over(within), "_total": F.sum("total").over(within)})
+    out = known.filter(F.col("kind") == "item").select(
+        *group, item, (F.col("_floors") + F.col("n")).alias("est_n"), F.col("_total").alias("total")
     )
-    joined = items.join(heads, group, "inner")
-    out = joined.select(*group, item, (F.col("floors") + F.col("excess")).alias("est_n"), "total")
     return out.drop("_all")
 
 

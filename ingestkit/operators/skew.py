@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of one side.
 
-``salted_join`` finds the hot keys of the large side with one aggregate
-(at most ``1 / hot_share`` keys can be hot, so the list is bounded and safe
-to broadcast), spreads each hot key's rows over ``salts`` sub-keys, and
+``salted_join`` finds the hot keys of the large side with one aggregate: keys
+with more rows than half a shuffle partition holds on average.  There are at
+most two per partition, so the list is bounded and safe to broadcast.  It
+spreads each hot key's rows over ``salts`` sub-keys, and
 replicates only the matching rows of the other side once per salt.  Cold
 keys join as usual with salt 0.
 """
@@ -10,6 +11,8 @@ keys join as usual with salt 0.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ def salted_join(
     right_keys: Sequence[str],
     how: str = "left",
     salts: int = 32,
-    hot_share: float = 0.01,
+    hot_share: float | None = None,
     spread_by: str | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``left_keys == right_keys``.
@@ -42,10 +45,15 @@ def salted_join(
     Rows of ``big`` with a hot key get a salt from ``spread_by`` (a column
     with many distinct values, such as a row id); the matching ``small``
     rows are copied once per salt.  ``how`` is ``inner`` or ``left``.  The
-    right key columns are dropped from the result.
+    right key columns are dropped from the result.  Rows with a null key match
+    nothing, so they are not shuffled for the join.
     """
+    if hot_share is None:
+        hot_share = 0.5 / int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left_keys, right_keys = list(left_keys), list(right_keys)
     inner = [f"_rk{i}" for i in range(len(right_keys))]
+    whole = reduce(and_, [F.col(k).isNotNull() for k in left_keys])
+    keyless, big = big.filter(~whole), big.filter(whole)
     hot = hot_keys(big.select(*left_keys), left_keys, hot_share).withColumn("_hot", F.lit(True))
     spread = F.col(spread_by) if spread_by else F.monotonically_increasing_id()
     b = big.join(F.broadcast(hot), left_keys, "left").withColumn(
@@ -66,5 +74,5 @@ def salted_join(
     on = cond[0]
     for c in cond[1:]:
         on = on & c
-    joined = b.join(s, on, how)
-    return joined.drop(*inner, "_salt", "_rsalt")
+    joined = b.join(s, on, how).drop(*inner, "_salt", "_rsalt")
+    return joined.unionByName(keyless, allowMissingColumns=True) if how == "left" else joined

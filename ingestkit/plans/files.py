@@ -149,7 +149,7 @@ def incremental_sync_plan(
     old = files_only(read_table(spark, folder, "listing_snapshot"))
     new = current_listing(files_only(tree(spark, folder)))
     d = diff_listings(old, new)
-    rel = F.substring(F.col("path"), len(source_root) + 1, 1 << 30)
+    rel = F.substring("path", F.lit(len(source_root) + 1), F.length("path"))
     under = F.col("path").startswith(source_root + "/")
     removed = F.col("change") == "removed"
     # one pass over the diff: copies and deletes come from the same join

@@ -10,7 +10,7 @@ wins, nulls last.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestkit.operators.skew import salted_join
@@ -34,11 +34,10 @@ def version_order(updated_at: str = "updated_at", payload: str = "payload") -> C
 def latest_versions(records: DataFrame) -> DataFrame:
     """``dataset, record_id, updated_at, payload, versions`` per key.
 
-    One shuffle by key: the distinct versions and the winner are both
-    computed on the key's partition.
+    Repeats are dropped and versions reduced inside each task before either
+    shuffle, so a record with very many versions is one row per task.
     """
-    by_key = records.select(*KEY, "updated_at", "payload").repartition(*KEY)
-    distinct_versions = by_key.groupBy(*KEY, "updated_at", "payload").agg(F.lit(1).alias("_one"))
+    distinct_versions = records.select(*KEY, "updated_at", "payload").distinct()
     agg = distinct_versions.groupBy(*KEY).agg(
         F.min(version_order()).alias("w"), F.count(F.lit(1)).alias("versions")
     )
@@ -62,6 +61,34 @@ SELECT dataset, record_id, updated_at, payload, CAST(versions AS BIGINT) AS vers
 """
 
 
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of validity: from when to when each record had which payload.
+
+    Of several payloads at one time the smallest counts, nulls last.  Versions
+    in a row with equal payloads are one period; the last period is open.
+    """
+    use_utc(spark)
+    versions = read_table(spark, folder, "dataset_records").groupBy(*KEY, "updated_at").agg(
+        F.min(version_order()).alias("v")
+    )
+    in_time = Window.partitionBy(*KEY).orderBy("updated_at")
+    before = F.lag(F.struct("v.payload")).over(in_time)
+    seen = versions.select(*KEY, "updated_at", F.col("v.payload").alias("payload"), before.alias("_before"))
+    starts = seen.filter(F.col("_before").isNull() | ~F.col("_before.payload").eqNullSafe(F.col("payload")))
+    until = F.lead("updated_at").over(in_time)
+    return starts.select(*KEY, F.col("updated_at").alias("valid_from"), until.alias("valid_to"), "payload")
+
+
+RECORD_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT dataset, record_id, updated_at, payload FROM dataset_records),
+v AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY dataset, record_id, updated_at ORDER BY payload NULLS LAST) = 1),
+s AS (SELECT * FROM v QUALIFY row_number() OVER w = 1 OR payload IS DISTINCT FROM lag(payload) OVER w
+      WINDOW w AS (PARTITION BY dataset, record_id ORDER BY updated_at))
+SELECT dataset, record_id, updated_at AS valid_from,
+  lead(updated_at) OVER (PARTITION BY dataset, record_id ORDER BY updated_at) AS valid_to, payload FROM s
+"""
+
+
 def lookup_by_id(spark: SparkSession, folder: str, salts: int = 32) -> DataFrame:
     """Each call with the latest version of the record it asks for, or
     ``found = false`` and nulls for a miss or a null id.
@@ -131,8 +158,8 @@ INT32_LIMIT = 2**31
 
 def id_kind(id_col: Column) -> Column:
     """Classify an id: null, empty, padded, non_numeric, leading_zero, int32 or ok."""
-    trimmed = F.regexp_replace(id_col, r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$", "")
-    digits = id_col.rlike("^[0-9]+$")
+    trimmed = F.regexp_replace(id_col, r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+\z", "")
+    digits = id_col.rlike(r"^[0-9]+\z")
     as_long = id_col.try_cast("decimal(38,0)")
     return (
         F.when(id_col.isNull(), F.lit("null"))

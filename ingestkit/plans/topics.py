@@ -186,8 +186,8 @@ def heartbeat_clock_skew(spark: SparkSession, folder: str, prefix: str = "Hb-key
     """Send time embedded in prefix-plus-milliseconds keys against the record time."""
     df = records(spark, folder, "ts", "key")
     text = utf8_text("key")
-    digits = F.substring(text, len(prefix) + 1, 1 << 30)
-    matched = df.filter(text.startswith(prefix) & digits.rlike("^[0-9]+$"))
+    digits = F.substring(text, F.lit(len(prefix) + 1), F.length(text))
+    matched = df.filter(text.startswith(prefix) & digits.rlike(r"^[0-9]+\z"))
     sent = digits.try_cast("long")
     out = matched.select(*RECORD, sent.alias("sent_ms"), epoch_millis("ts").alias("ts_ms"))
     return out.filter(F.col("sent_ms").isNotNull()).withColumn(
@@ -310,12 +310,55 @@ def telemetry_decode(spark: SparkSession, folder: str, out: str | None = None) -
     decoded = decode_telemetry(df.select(*RECORD, "value").distinct())
     target = out or work_dir(spark, "telemetry_decode")
     decoded.write.mode("errorifexists").partitionBy("ok").parquet(target)
-    landed = spark.read.parquet(target)
+    landed = spark.read.schema(decoded.schema).parquet(target)
     return landed.select(
-        "partition", "offset", F.col("ok").cast("boolean").alias("ok"), "unit", "lat", "lon", "speed", "ms"
+        "partition", "offset", "ok", "unit", "lat", "lon", "speed", "ms"
     )
 
 
+def consumer_lag(progress: DataFrame, offsets: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """How far each consumer trails every partition of the topics it reads.
+
+    ``lag`` counts the distinct ``offsets`` above the landed one.  They are
+    counted per range of ``chunk`` offsets; only the range that holds a landed
+    offset is compared row by row.
+    """
+    at = ["consumer", "topic", "partition"]
+    landed = progress.groupBy(*at).agg(F.max("landed_offset").alias("landed_offset"))
+    ranged = offsets.select(*RECORD, F.floor(F.col("offset") / chunk).alias("_chunk"))
+    counts = ranged.groupBy("topic", "partition", "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_last"))
+    reads = landed.select("consumer", "topic").distinct()
+    read = reads.join(counts.select("topic", "partition").distinct(), "topic").select(*at)
+    known = read.union(landed.select(*at)).distinct().join(landed, at, "left")
+    known = known.withColumn("_at", F.floor(F.col("landed_offset") / chunk))
+    above = F.when(F.col("_at").isNull() | (F.col("_chunk") > F.col("_at")), F.col("_n"))
+    whole = known.join(counts, ["topic", "partition"], "left").groupBy(*at, "landed_offset").agg(
+        F.max("_last").alias("latest_offset"), F.coalesce(F.sum(above), F.lit(0)).alias("_whole")
+    )
+    marks = known.filter("_at is not null").withColumnRenamed("_at", "_chunk")
+    within = ranged.join(marks, ["topic", "partition", "_chunk"]).filter("offset > landed_offset")
+    part = within.groupBy(*at).agg(F.count(F.lit(1)).alias("_part"))
+    lag = F.col("_whole") + F.coalesce("_part", F.lit(0))
+    return whole.join(part, at, "left").select(*at, "landed_offset", "latest_offset", lag.alias("lag"))
+
+
+def topic_consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """The lag of every named consumer per partition."""
+    return consumer_lag(read_table(spark, folder, "consumer_progress"), records(spark, folder))
+
+
+TOPIC_CONSUMER_LAG_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+l AS (SELECT consumer, topic, "partition", max(landed_offset) AS landed_offset FROM consumer_progress GROUP BY ALL),
+k AS (SELECT consumer, topic, "partition" FROM l
+      UNION SELECT consumer, topic, "partition" FROM (SELECT DISTINCT consumer, topic FROM l) JOIN r USING (topic))
+SELECT k.consumer, k.topic, k."partition", any_value(l.landed_offset) AS landed_offset, max(r."offset") AS latest_offset,
+  CAST(count(r."offset") FILTER (WHERE l.landed_offset IS NULL OR r."offset" > l.landed_offset) AS BIGINT) AS lag
+FROM k LEFT JOIN l USING (consumer, topic, "partition") LEFT JOIN r USING (topic, "partition")
+GROUP BY 1, 2, 3
+"""
+
+
 def compact_topic_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest value per (topic, partition, key), without keys whose latest is a tombstone.
 
@@ -452,11 +495,7 @@ def keyed_message_publish(
         "line_id", F.lit(topic).alias("topic"), F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"), F.col("arrival_ts").alias("ts"),
     )
-    work = work_dir(spark, "keyed_message_publish")
-    target = target or f"{work}/topic"
-    staged = f"{work}/messages"
-    msgs.write.mode("errorifexists").parquet(staged)
-    msgs = spark.read.parquet(staged)
+    target = target or f"{work_dir(spark, 'keyed_message_publish')}/topic"
     publish(msgs.select("topic", "key", "value", "ts"), target, partitions, bootstrap_servers, acks="1")
     back = subscribe(spark, target, [topic], bootstrap_servers)
     # Equal keys carry equal values and share a partition, so the read-back

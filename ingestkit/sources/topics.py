@@ -1,16 +1,12 @@
 """Topic transport: publish keyed messages and subscribe to them.
 
-Two transports share one record shape, ``topic, partition, offset, ts, key,
-value`` with binary key and value:
-
 - **Kafka**, when ``bootstrap_servers`` is given: Spark's ``kafka`` source
   and sink (the ``spark-sql-kafka`` package must be on the classpath).
 - **Folder**: a Parquet dataset partitioned by ``topic``, ``partition`` and
   ``batch`` (one folder per publish).  A publish is one Spark write job
   whose commit is the acknowledgement; a publish repeated under the same
   batch name replaces its own folder, so a replayed stream micro-batch is
-  not published twice.  Offsets are assigned per (topic, partition) at
-  publish time, continuing after the largest offset of the other batches.
+  not published twice.
 
 The message partition comes from the key, so equal keys always share a
 partition; null keys spread by a hash of the value.
@@ -27,9 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestkit.operators.ordered import dense_index
-from ingestkit.session import work_dir
-from ingestkit.sources.tables import TOPIC_RECORDS
 
 
 @contextlib.contextmanager
@@ -86,51 +79,26 @@ def publish(
         return
     if target is None:
         raise ValueError("a folder topic needs a target path")
-    spark = messages.sparkSession
-    # The messages are staged once, so numbering sees a stable input even if
-    # the caller's DataFrame would not recompute identically.
-    outbox = f"{work_dir(spark, 'publish')}/outbox"
-    msgs.write.mode("errorifexists").parquet(outbox)
-    msgs = spark.read.parquet(outbox)
     keyed = msgs.withColumn("partition", key_partition(F.col("key"), F.col("value"), partitions))
-    batch = batch or f"p{uuid.uuid4().hex}"
-    base = _next_offsets(spark, target, batch)
-    # Offsets are numbered task by task (see ``dense_index``), so a hot
-    # partition is numbered by every task that holds some of its messages.
-    numbered = dense_index(keyed, ["topic", "partition"], "_rn")
-    if base is not None:
-        numbered = numbered.join(F.broadcast(base), ["topic", "partition"], "left")
-        start = F.coalesce(F.col("_base"), F.lit(-1)) + 1
-    else:
-        start = F.lit(0)
-    out = numbered.withColumn("offset", (start + F.col("_rn")).cast("long")).select(
-        *[f.name for f in TOPIC_RECORDS.fields], F.lit(batch).alias("batch")
-    )
     (
-        out.write.mode("overwrite")
+        keyed.withColumn("batch", F.lit(batch or f"p{uuid.uuid4().hex}"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "partition", "batch")
         .parquet(target)
     )
 
 
-FOLDER_TOPIC = T.StructType(TOPIC_RECORDS.fields + [T.StructField("batch", T.StringType())])
-
-
-def _next_offsets(spark: SparkSession, target: str, batch: str) -> DataFrame | None:
-    """Largest offset per (topic, partition) of the other batches already in
-    the folder topic.
-
-    One row per topic partition, so broadcasting it is bounded by the
-    number of partitions, not by the data.
-    """
-    try:
-        existing = spark.read.schema(FOLDER_TOPIC).parquet(target).filter(F.col("batch") != batch)
-        return existing.groupBy("topic", "partition").agg(F.max("offset").alias("_base"))
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+FOLDER_TOPIC = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
 
 
 def subscribe(
@@ -145,7 +113,8 @@ def subscribe(
     """Records of ``topics`` (all when None) from Kafka or a folder topic.
 
     Folder topics are read with their partition columns, so a topic filter
-    prunes folders.  Kafka subscriptions name the consumer group.
+    prunes folders.  Kafka subscriptions name the consumer group, and their
+    records have an ``offset``.
     """
     if bootstrap_servers:
         reader = spark.readStream if streaming else spark.read
@@ -164,7 +133,7 @@ def subscribe(
         if source is None:
             raise ValueError("a folder topic needs a source path")
         reader = spark.readStream if streaming else spark.read
-        df = reader.schema(FOLDER_TOPIC).parquet(source).select(*TOPIC_RECORDS.fieldNames())
+        df = reader.schema(FOLDER_TOPIC).parquet(source).drop("batch")
     if topics:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df

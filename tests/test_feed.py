@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,17 @@ def test_heavy_words_bounds(spark, sf001):
         assert exact[w] <= e <= exact[w] + 0.0005 * total
 
 
+def test_summaries_stay_within_their_capacity():
+    from ingestkit.operators.sketches import _prune
+
+    # Made-up counts: two groups, one of them with far more items than fit.
+    counts = pd.DataFrame({"g": ["a"] * 900 + ["b"] * 3, "item": range(903), "n": [*range(1, 901), 5, 5, 5]})
+    left, floors = _prune(counts, pd.Series(dtype="float64"), ["g"], 20)
+    assert left.groupby("g").size().to_dict() == {"a": 20, "b": 3}
+    assert floors.to_dict() == {"a": 880}
+    assert (left[left["g"] == "a"]["n"] + 880 == left[left["g"] == "a"]["item"] + 1).all()
+
+
 def test_heavy_words_many_partitions(spark):
     # Made-up skewed word stream spread over many partitions.
     rows = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(7000)]
