@@ -36,9 +36,10 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def _rows(doc: int, run: np.ndarray, core: np.ndarray, whole: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple:
-    """The columns of ``_ROWS`` for suffix ranges ``first`` to ``last``."""
-    return core.view(np.int64), whole.view(np.int64), np.full(len(first), doc, np.int64), run, first, last
+def _frame(core, whole, doc, run, first, last) -> pd.DataFrame:
+    """Rows for suffix ranges ``first`` to ``last`` with their identifiers."""
+    columns = {"core": core.view(np.int64), "whole": whole.view(np.int64), "doc": doc, "run": run, "first": first, "last": last}
+    return pd.DataFrame(columns).astype({"run": "int32", "first": "int32", "last": "int32"})
 
 
 def _union(strings: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -46,24 +47,10 @@ def _union(strings: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
     return pair(strings[first], strings[last]) + (last - first).astype(np.uint64)
 
 
-def _per_batch(make: Callable[..., tuple | None]) -> Callable:
-    """Apply ``make`` to every row and yield the rows that it makes per batch."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            made = [x for x in map(make, *(batch[name] for name in batch.columns)) if x is not None]
-            if made:
-                columns = map(np.concatenate, zip(*made))
-                frame = pd.DataFrame(dict(zip(("core", "whole", "doc", "run", "first", "last"), columns)))
-                yield frame.astype({"run": "int32", "first": "int32", "last": "int32"})
-
-    return run
-
-
 def _runs(length: int) -> Callable:
-    """All suffixes of a text in runs of one anchor, bucketed by its gram."""
+    """All suffixes of the texts in runs of one anchor, bucketed by its gram."""
 
-    def make(doc: int, text: str) -> tuple | None:
+    def of(doc: int, text: str | None) -> tuple | None:
         data = _bytes(text)
         if len(data) < length:
             return None
@@ -71,34 +58,52 @@ def _runs(length: int) -> Callable:
         anchors = window_minima(grams, length - GRAM + 1)
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         last = np.append(first[1:], len(anchors)) - 1
-        return _rows(doc, first, grams[anchors[first]], _union(strings, first, last), first, last)
+        return grams[anchors[first]], _union(strings, first, last), np.full(len(first), doc, np.int64), first, first, last
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [x for x in map(of, batch["doc"], batch["text"]) if x is not None]
+            if found:
+                yield _frame(*map(np.concatenate, zip(*found)))
 
-    return make
+    return run
 
 
 def _parts(length: int, step: int) -> Callable:
-    """Ranges of a run cut into blocks of ``step`` suffixes, counted from the
-    anchor, so that equal strings fall into equal blocks."""
+    """Ranges of runs cut into blocks of ``step`` suffixes, counted from the
+    anchor, so that equal strings fall into equal blocks.
 
-    def make(doc: int, run: int, first: int, last: int, slice_: bytes) -> tuple:
-        data = np.frombuffer(slice_, np.uint8)
-        grams, strings = window_ids(data, GRAM, length)
-        anchor = window_minima(grams, length - GRAM + 1)[0]
-        starts = np.arange(first - run, last - run + 1)
-        block = (anchor - starts) // step
-        low = starts[np.flatnonzero(np.diff(block, prepend=-1))]
-        high = np.append(low[1:], starts[-1] + 1) - 1
-        if step == 1:
-            core = whole = strings[low]
-        else:
-            # what all strings of the block have in common, at offsets that don't depend on the run's ends
-            inner = length - step + 1
-            shared = window_ids(data, inner)[0]
-            edge = anchor - block[low - starts[0]] * step
-            core, whole = shared[edge], _union(strings, low, high)
-        return _rows(doc, np.full(len(low), run), core, whole, low + run, high + run)
-
-    return make
+    The slices of a batch are joined and handled at once; windows that reach
+    from one slice into the next are computed but not used.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            data = np.frombuffer(b"".join(batch["bytes"]), np.uint8)
+            sizes = np.fromiter(map(len, batch["bytes"]), np.int64, len(batch))
+            shift = np.cumsum(sizes) - sizes - batch["run"].to_numpy(np.int64)  # from text to joined bytes
+            grams, strings = window_ids(data, GRAM, length)
+            anchors = window_minima(grams, length - GRAM + 1)[np.cumsum(sizes) - sizes]
+
+            first, last = batch["first"].to_numpy(np.int64), batch["last"].to_numpy(np.int64)
+            counts = last - first + 1
+            row = np.repeat(np.arange(len(batch)), counts)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + (first + shift)[row]
+            block = (anchors[row] - at) // step
+            edge = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+            low, high, row, block = at[edge], at[np.append(edge[1:], len(at)) - 1], row[edge], block[edge]
+            if step == 1:
+                core = whole = strings[low]
+            else:
+                # what all strings of a full block have in common
+                core = window_ids(data, length - step + 1)[0][anchors[row] - block * step]
+                whole = _union(strings, low, high)
+            doc, start = batch["doc"].to_numpy(np.int64)[row], shift[row]
+            yield _frame(core, whole, doc, batch["run"].to_numpy()[row], low - start, high - start)
+
+    return run
 
 
 def _refined(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +131,7 @@ def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH)
     too: ``doc`` (a hash of key and text) and the first and last such start of
     each range in ``first`` and ``last``."""
     keyed = docs.select(F.xxhash64(key, text).alias("doc"), F.col(text).alias("text"))
-    whole, open_runs = _refined(keyed.mapInPandas(_per_batch(_runs(length)), _ROWS))
+    whole, open_runs = _refined(keyed.mapInPandas(_runs(length), _ROWS))
 
     # the bytes under the runs that are still open are all that is needed from here on
     per_doc = open_runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("_open"))
@@ -144,10 +149,10 @@ def repeated_strings(docs: DataFrame, key: str, text: str, length: int = LENGTH)
 
     held = keyed.join(per_doc, "doc")
     slices = written(held.mapInPandas(cut, "doc long, run int, first int, last int, bytes binary"), "slices")
-    blocks, open_blocks = _refined(slices.mapInPandas(_per_batch(_parts(length, BLOCK)), _ROWS))
+    blocks, open_blocks = _refined(slices.mapInPandas(_parts(length, BLOCK), _ROWS))
     singles = open_blocks.join(slices.select("doc", "run", "bytes"), ["doc", "run"])
     singles = singles.select("doc", "run", "first", "last", "bytes")
-    single, _ = _refined(singles.mapInPandas(_per_batch(_parts(length, 1)), _ROWS))
+    single, _ = _refined(singles.mapInPandas(_parts(length, 1), _ROWS))
     return whole.unionByName(blocks).unionByName(single)
 
 
