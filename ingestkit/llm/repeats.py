@@ -115,8 +115,10 @@ def _refined(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = rows.groupBy("core").agg(
         F.count(F.lit(1)).alias("_n"), F.min("whole").alias("_low"), F.max("whole").alias("_high")
     )
+    # as a table of its own, so that the rows of a frequent core can be spread over tasks
+    shared = written(buckets.filter("_n > 1"), "ranges")
     mixed = (F.col("_low") != F.col("_high")).alias("mixed")
-    known = written(rows.join(buckets.filter("_n > 1"), "core").select("whole", "doc", "run", "first", "last", mixed), "ranges")
+    known = written(rows.join(shared, "core").select("whole", "doc", "run", "first", "last", mixed), "ranges")
     place = F.struct("doc", "run", "first", "last")
     kinds = written(
         known.filter("mixed").groupBy("whole").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_one")), "ranges"
