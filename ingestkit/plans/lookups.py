@@ -82,8 +82,8 @@ def record_history(spark: SparkSession, folder: str) -> DataFrame:
 RECORD_HISTORY_SQL = """
 WITH d AS (SELECT DISTINCT dataset, record_id, updated_at, payload FROM dataset_records),
 v AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY dataset, record_id, updated_at ORDER BY payload NULLS LAST) = 1),
-s AS (SELECT * FROM v QUALIFY row_number() OVER w = 1 OR payload IS DISTINCT FROM lag(payload) OVER w
-      WINDOW w AS (PARTITION BY dataset, record_id ORDER BY updated_at))
+s AS (SELECT * FROM v WINDOW w AS (PARTITION BY dataset, record_id ORDER BY updated_at)
+      QUALIFY row_number() OVER w = 1 OR payload IS DISTINCT FROM lag(payload) OVER w)
 SELECT dataset, record_id, updated_at AS valid_from,
   lead(updated_at) OVER (PARTITION BY dataset, record_id ORDER BY updated_at) AS valid_to, payload FROM s
 """
