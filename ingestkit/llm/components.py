@@ -19,7 +19,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("_least"))
     hung = both.filter("b > a").join(least, "a")
-    return hung.select(F.col("b").alias("a"), F.least("_least", "a").alias("b")).distinct()
+    return hung.select(F.col("b").alias("a"), F.least("_least", "a").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
