@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with one encoding per distinct word.
 
-Texts are cut before white space that follows other characters; no match of
-the split pattern crosses such a place, so the pieces can be encoded apart.
+Texts are cut before white space that follows other characters, after a line
+break and between a word and the punctuation behind it; no match of the split
+pattern crosses such a place, so the pieces can be encoded apart.
 Every distinct piece of the corpus is encoded once.  The most frequent ones,
 a bounded number, reach all tasks as a table; the occurrences of all others
 are shuffled to their piece with document and position, and their ids back to
@@ -31,13 +32,16 @@ from ingestkit.llm.tables import written
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: At most so many pieces, of at most so many characters, are sent to all tasks.
-MOST_FREQUENT, MOST_CHARS = 500_000, 64
+MOST_FREQUENT, MOST_CHARS = 400_000, 64
 # Python's \s also has the separators 1C-1F, which the split pattern counts as symbols.
-_PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+$")
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_PIECES = re.compile(
+    rf"\n(?={_OTHER})| ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,;:!?])|{_SPACE}*{_OTHER}+|{_SPACE}+$"
+)
 
 
 def pieces(text: str) -> list[str]:
-    """The text in pieces of leading white space and what follows it."""
+    """The text in pieces that are encoded apart."""
     return _PIECES.findall(text)
 
 
@@ -55,7 +59,8 @@ def _encoder(ranks) -> tiktoken.Encoding:
 
 
 def _packed(encoder: tiktoken.Encoding, piece: str) -> bytes:
-    return np.array(encoder.encode_ordinary(piece), np.int32).tobytes()
+    """The ids of a piece in as few bytes as the vocabulary allows."""
+    return np.array(encoder.encode_ordinary(piece), np.min_scalar_type(encoder.max_token_value)).tobytes()
 
 
 def _encoded(words: DataFrame, ranks) -> DataFrame:
@@ -137,7 +142,8 @@ def encode(
 
     occurrences = keyed.select("_doc", "_text").mapInPandas(rare, "_doc long, place int, piece string")
     found = _encoded(occurrences.repartition("piece"), shared)
-    placed = found.groupBy("_doc").agg(F.collect_list(F.struct("place", "ids")).alias("_rare"))
+    # the rows travel as they are and are gathered where they arrive
+    placed = found.repartition("_doc").groupBy("_doc").agg(F.collect_list(F.struct("place", "ids")).alias("_rare"))
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
@@ -146,6 +152,7 @@ def encode(
 
     @F.pandas_udf("array<int>")
     def assembled(texts: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
+        kind = np.min_scalar_type(_encoder(shared).max_token_value)
         known, expand = frequent.value, zstandard.ZstdDecompressor().decompress
         rows = []
         for value, at, more in zip(texts, places, ids):
@@ -153,7 +160,7 @@ def encode(
             if at is not None:
                 for place, part in zip(at, more):
                     parts[place] = part
-            rows.append(np.frombuffer(b"".join(parts), np.int32))
+            rows.append(np.frombuffer(b"".join(parts), kind).astype(np.int32))
         return pd.Series(rows, dtype=object)
 
     small = keyed.select(key, "_doc", packed("_text").alias("_packed"))
