@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ingestkit.llm.tables import written
 
-MAX_RATIO = 0.10
-MIN_PAGES = 10
+MAX_RATIO = 0.01
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

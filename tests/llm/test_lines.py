@@ -1,5 +1,6 @@
 """Boilerplate lines against counting them per site in plain Python."""
 
+import random
 from collections import defaultdict
 
 from ingestkit.llm.lines import drop_boilerplate
@@ -32,3 +33,17 @@ def test_lines_above_the_ratio_go(spark):
     )
     assert out.filter("text is null and n_dropped_lines = 0").count() == 1
     assert drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def made_up(rng, words):
+    return " ".join(f"w{rng.randrange(5000)}" for _ in range(words))
+
+
+def test_a_line_on_a_few_pages_in_a_hundred_goes(spark):
+    # Made-up pages: 3 % of the large site and most of the small one share a line.
+    rng = random.Random(3)
+    own = {i: f"{made_up(rng, 8)}\n{made_up(rng, 30)}" for i in range(406)}
+    rows = [(i, "large", f"menu\n{own[i]}" if i % 33 == 0 else own[i]) for i in range(400)]
+    rows += [(i, "small", f"menu\n{own[i]}" if i > 401 else own[i]) for i in range(400, 406)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == own
