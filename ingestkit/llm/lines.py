@@ -1,7 +1,8 @@
 """Removal of lines that a site repeats on many of its pages.
 
-A navigation bar or a disclaimer stands on a large share of one site's pages.
-A line is judged by that share, so the same words stay where they are rare.
+A navigation bar or a disclaimer stands on many otherwise different pages of a
+site.  A line is judged by its share of them, so the same words stay where they
+are rare, and a page that was copied many times keeps its own lines.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from ingestkit.llm.tables import written
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
+#: So many word triples stand for the rest of a page.
+SKETCH = 15
+#: Pages that differ in less than this share of their text are near copies.
+LEAST_REST = 1 / 9
 
 
 def _lines(text: Column) -> Column:
@@ -23,6 +28,50 @@ def _site(site: Column) -> list[Column]:
     return [F.coalesce(site.cast("string"), F.lit("")).alias("_site"), site.isNull().alias("_none")]
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's word triples; near copies share most."""
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    # the outer transform holds the words, so that they are split once
+    triples = F.transform(
+        F.array(words),
+        lambda held: F.transform(held, lambda word, i: F.xxhash64(word, F.get(held, i + 1), F.get(held, i + 2))),
+    )
+    return F.slice(F.sort_array(F.array_distinct(triples[0])), 1, SKETCH)
+
+
+def _weighed_lines(named: DataFrame, shared: DataFrame) -> DataFrame:
+    """``_site``, ``_none``, ``_line`` and ``_weight`` of shared lines, for every page they stand on.
+
+    What a page has besides shared lines tells whether it is a page of its own.
+    If ``n`` pages have most of that in common, each weighs ``1 / n``.  Pages
+    with next to nothing besides shared lines are left out.
+    """
+    lines = _lines(F.col("_text"))
+    rest = F.filter(lines, lambda line: ~F.array_contains("_shared", F.xxhash64(line)))
+    found = (
+        named.join(shared, ["_site", "_none"])
+        .withColumn("_rest", F.array_join(rest, "\n"))
+        .filter(F.length("_rest") < F.length("_text"))
+        .filter(F.length("_rest") >= F.lit(LEAST_REST) * F.length("_text"))
+        .select(
+            "_site",
+            "_none",
+            "_id",
+            F.array_intersect(F.transform(lines, lambda line: F.xxhash64(line)), "_shared").alias("_lines"),
+            _sketch(F.col("_rest")).alias("_sketch"),
+        )
+    )
+    pages = written(found.dropDuplicates(["_id"]), "sketches")
+    parts = pages.select("_id", F.explode("_sketch").alias("_part"), F.xxhash64("_site", "_none").alias("_at"))
+    common = parts.groupBy("_at", "_part").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    counts = parts.join(common, ["_at", "_part"], "left").groupBy("_id").agg(
+        F.sort_array(F.collect_list(F.coalesce("_n", F.lit(1)))).alias("_counts")
+    )
+    middle = F.get("_counts", F.floor(F.size("_counts") / 2).cast("int"))
+    weights = counts.select("_id", (1 / middle).alias("_weight"))
+    return pages.join(weights, "_id").select("_site", "_none", F.explode("_lines").alias("_line"), "_weight")
+
+
 def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """Per site (``_site``, ``_none``), the hashes of its boilerplate lines.
 
@@ -30,16 +79,21 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, m
     so a site has fewer than (mean lines per page) / ``r`` of them.
     """
     named = docs.select(*_site(F.col(site)), F.col(text).alias("_text"))
-    pages = named.groupBy("_site", "_none").agg(F.count(F.lit(1)).alias("_pages"))
+    named = named.withColumn("_id", F.xxhash64("_site", "_none", "_text"))
     worded = F.filter(_lines(F.col("_text")), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    seen = named.select("_site", "_none", F.explode(F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))).alias("_line"))
-    counted = seen.groupBy("_site", "_none", "_line").agg(F.count(F.lit(1)).alias("_on"))
-    frequent = counted.filter(F.col("_on") >= min_pages).join(pages, ["_site", "_none"])
-    return (
-        frequent.filter(F.col("_on") > F.lit(max_ratio) * F.col("_pages"))
-        .groupBy("_site", "_none")
-        .agg(F.collect_set("_line").alias("_boilerplate"))
-    )
+    hashes = F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))
+    # equal texts of a site are one page
+    texts = written(named.select("_site", "_none", "_id", hashes.alias("_lines")).dropDuplicates(["_id"]), "pages")
+    pages = texts.groupBy("_site", "_none").agg(F.count(F.lit(1)).alias("_pages"))
+
+    def frequent(rows: DataFrame, on: Column, name: str) -> DataFrame:
+        counted = rows.groupBy("_site", "_none", "_line").agg(on.alias("_on")).filter(F.col("_on") >= min_pages)
+        over = counted.join(pages, ["_site", "_none"]).filter(F.col("_on") > F.lit(max_ratio) * F.col("_pages"))
+        return over.groupBy("_site", "_none").agg(F.collect_set("_line").alias(name))
+
+    seen = texts.select("_site", "_none", F.explode("_lines").alias("_line"))
+    shared = written(frequent(seen, F.count(F.lit(1)), "_shared"), "shared")
+    return frequent(_weighed_lines(named, shared), F.round(F.sum("_weight"), 6), "_boilerplate")
 
 
 def drop_boilerplate(
@@ -51,10 +105,13 @@ def drop_boilerplate(
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Drop from each text the lines found on over ``max_ratio`` of its site's
-    pages, and on ``min_pages`` pages at least; ``dropped`` counts them.
+    different texts, and on ``min_pages`` of them at least; ``dropped`` counts
+    the lines.
 
-    A line counts once per page, however often the page repeats it.  Lines
-    without a word are neither counted nor dropped.  Pages with a null site
+    A line counts once per page, however often the page repeats it, and once
+    for all copies of a page.  Near copies count about once together for a
+    line, but singly for the size of the site.  Lines without a word are
+    neither counted nor dropped.  Pages with a null site
     form a site of their own.  A null text stays null with 0 dropped lines; a
     text of boilerplate alone becomes empty.
     """

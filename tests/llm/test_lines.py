@@ -47,3 +47,21 @@ def test_a_line_on_a_few_pages_in_a_hundred_goes(spark):
     rows += [(i, "small", f"menu\n{own[i]}" if i > 401 else own[i]) for i in range(400, 406)]
     out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert {r.doc_id: r.text for r in out} == own
+
+
+def test_copies_keep_their_lines(spark):
+    # Made-up pages: a third of the site is one text, another third near copies of a second.
+    rng = random.Random(4)
+    page = [made_up(rng, 25) for _ in range(6)]
+    copied = "\n".join(made_up(rng, 25) for _ in range(6))
+    own = [copied] * 100
+    for i in range(100):
+        words = "\n".join(page).split(" ")
+        for at in rng.sample(range(len(words)), 3):
+            words[at] = f"edit{i}"
+        own.append(" ".join(words))
+    own += ["\n".join([*page, f"seen {i} times"]) for i in range(20)]
+    own += [f"{made_up(rng, 25)}\n{made_up(rng, 25)}" for _ in range(100)]
+    rows = [(i, "a", f"menu\n{text}") for i, text in enumerate(own)]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == dict(enumerate(own))
