@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ingestkit.llm.frequent import most_frequent
 from ingestkit.llm.tables import written
 
-#: A candidate with the word before and after it, if they stand close by.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_\-])(?:[A-Za-z_]{2,40}+[^A-Za-z0-9+/_\-\n]{1,5}+)?"
-    r"[A-Za-z0-9+/_\-]{20,}+={0,2}+(?:[^A-Za-z0-9\n]{1,4}+[A-Za-z_]{1,40}+)?+"
-)
-_PARTS = r"^(?:([A-Za-z_]{2,40}+)[^A-Za-z0-9+/_\-\n]{1,5}+)?([A-Za-z0-9+/_\-]{20,}+={0,2}+)(?:[^A-Za-z0-9\n]{1,4}+([A-Za-z_]{1,40}+))?+$"
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{20,}+={0,2}+"
+#: The word at the end of what stands before a candidate, and at the start of what follows.
+_BEFORE = r"(?:^|[^A-Za-z0-9+/_\-])([A-Za-z_]{2,40}+)[^A-Za-z0-9+/_\-\n]{1,5}+$"
+_AFTER = r"^[^A-Za-z0-9\n]{1,4}+([A-Za-z_]{1,40}+)"
+#: Characters that decide about these words.
+_NEAR = 47
 DICTIONARY_WORDS = 50_000
 #: About so many labelled findings are used for training at most.
 MOST_FINDINGS = 20_000
@@ -32,10 +32,31 @@ FEATURES = ["length", "switches", "digits", "clusters", "variety", "covered", "p
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``number`` (from 0 in the text), ``before``, ``value`` and
-    ``after`` of every candidate."""
-    found = docs.select(F.col(key), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0))))
-    parts = [F.regexp_extract("col", _PARTS, i).alias(name) for i, name in enumerate(("before", "value", "after"), 1)]
-    return found.select(key, F.col("pos").alias("number"), *parts)
+    ``after`` of every candidate.
+
+    The words beside a candidate may belong to its neighbours too: one word can
+    follow a key and name the next, and a long name is a candidate itself.
+    """
+    values = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0))
+    parts = F.struct(values.alias("values"), F.split(F.col(text), CANDIDATE, -1).alias("between"))
+
+    def described(held: Column) -> Column:
+        def one(value: Column, i: Column) -> Column:
+            last = F.when(i > 0, F.get(held["values"], i - 1)).otherwise("")
+            following = F.coalesce(F.get(held["values"], i + 1), F.lit(""))
+            left = F.substring(F.concat(last, F.get(held["between"], i)), -_NEAR, _NEAR)
+            right = F.substring(F.concat(F.get(held["between"], i + 1), following), 1, _NEAR)
+            return F.struct(
+                i.alias("number"),
+                F.regexp_extract(left, _BEFORE, 1).alias("before"),
+                value.alias("value"),
+                F.regexp_extract(right, _AFTER, 1).alias("after"),
+            )
+
+        return F.transform(held["values"], one)
+
+    # the outer transform holds the parts, so that a text is searched once and not per candidate
+    return docs.select(key, F.inline(F.transform(F.array(parts), described)[0]))
 
 
 def dictionary(docs: DataFrame, text: str = "text", most: int = DICTIONARY_WORDS) -> DataFrame:
@@ -115,13 +136,17 @@ def scan_secrets(
 
     Returns ``key``, ``number``, ``before``, ``masked`` (the first four
     characters), ``length``, ``score`` and ``secret``.  The value itself is
-    not handed on.  A null or empty text has no candidates; repeated rows give
+    not handed on, nor is a word before it that is as long as a candidate.  A null or empty text has no candidates; repeated rows give
     repeated findings; ``findings`` must hold both labels.
     """
     words = written(dictionary(docs, text), "dictionary")
     model = SecretModel(findings, words, most_findings)
     judged = model.judge(written(candidates(docs, key, text), "candidates"))
-    masked = F.concat(F.substring("value", 1, 4), F.lit("..."))
+
+    def masked(value: str) -> Column:
+        return F.concat(F.substring(value, 1, 4), F.lit("..."))
+
+    before = F.when(F.length("before") >= 20, masked("before")).otherwise(F.col("before")).alias("before")
     return judged.select(
-        key, "number", "before", masked.alias("masked"), F.length("value").alias("length"), "score", "secret"
+        key, "number", before, masked("value").alias("masked"), F.length("value").alias("length"), "score", "secret"
     )

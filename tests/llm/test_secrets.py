@@ -36,3 +36,25 @@ def test_candidates_have_their_neighbours(spark):
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
     found = [tuple(row) for row in candidates(docs).collect()]
     assert found == [(1, 0, "token", "0123456789abcdef0123", "end"), (1, 1, "", "A" * 20, "next")]
+
+
+def test_candidates_side_by_side_are_all_found(spark):
+    # Made-up keys; none opens anything.
+    keys = [f"AKIA{x}SFODNN7EXAMPL{i}" for i, x in enumerate(("IO", "Q4", "Z9"))]
+    token = [f"ghp_{x * 18}" for x in ("a1", "b2")]
+    jwt = ["eyJhbGciOiJIUzI1NiJ9", "eyJzdWIiOiIxMjM0NTY3ODkwIn0", "c2lnbmF0dXJlLW1hZGUtdXA"]
+    texts = [
+        ",".join(keys),
+        f'["{token[0]}", "{token[1]}"]',
+        ".".join(jwt),
+        f"id={keys[0]} secret_name={keys[1]}",
+        f"personal_access_token_name={keys[0]}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {}
+    for row in sorted(candidates(docs).collect()):
+        assert row.number == len(found.setdefault(row.doc_id, []))
+        found[row.doc_id].append((row.before, row.value))
+    assert [[value for _, value in found[i]] for i in range(3)] == [keys, token, jwt]
+    assert found[3] == [("id", keys[0]), ("secret_name", keys[1])]
+    assert found[4][-1] == ("personal_access_token_name", keys[0])
