@@ -43,10 +43,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their weights."""
+    """Whole documents repeated or left out so that sources come nearest to their weights."""
     sized = docs.withColumn("_size", word_count(F.col("text")))
     weights = sized.groupBy("source").agg(F.pow(F.sum("_size") + F.lit(1), F.lit(MIX_POWER)).alias("weight"))
-    mixed = repeated(mix_sources(sized, weights, MIX_SHARE, size="_size"), size="_size")
+    mixed = repeated(mix_sources(sized, weights, MIX_SHARE, size="_size", whole=True), size="_size")
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -56,6 +56,7 @@ def mix_sources(
     source: str = "source",
     size: str = "size",
     seed: int = 17,
+    whole: bool = False,
 ) -> DataFrame:
     """How much of each document a mix takes.
 
@@ -66,7 +67,9 @@ def mix_sources(
 
     A source that is to give 1.4 times its size gives each document once and,
     in seeded order, documents worth 0.4 times its size once more; the last of
-    these gives only the words still missing.  The order depends on ``seed``
+    these gives only the words still missing.  With ``whole`` it is taken whole
+    or not at all, whichever is nearer to the target, so that no text needs to
+    be cut.  The order depends on ``seed``
     and the key alone, so reruns agree.  Rows with equal keys share one place
     in the order and are taken alike.  Null is a source like any other; null
     sizes count as 0; no documents give no rows.
@@ -122,10 +125,11 @@ def mix_sources(
 
     at = F.struct(place.alias("_place"), F.col(key).alias("_key"))
     amount = F.coalesce(F.col(size), F.lit(0)).cast("long")
+    share_taken = F.round("_share") if whole else F.col("_share")
     extra = (
         F.when(F.col("_cut").isNull(), 0)
         .when(at < F.col("_cut"), amount)
-        .when(at == F.col("_cut"), F.round(amount * F.col("_share")))
+        .when(at == F.col("_cut"), F.round(amount * share_taken))
         .otherwise(0)
     )
     named = docs.drop("source_size", "target", "taken")

@@ -45,6 +45,16 @@ def test_targets_are_met_to_the_word_and_reruns_agree(spark):
     assert sorted(map(str, out)) == sorted(map(str, mixed(spark, rows, weights, share=1.5).collect()))
 
 
+def test_whole_documents_come_nearest_to_the_targets(spark):
+    weights = {"a": 3.0, "b": 1.0, "c": 2.0}
+    rows = [(i, "abc"[i % 3], 50 + i * 7919 % 400, None) for i in range(300)]
+    cut = {row.doc_id: row for row in mixed(spark, rows, weights, share=0.7).collect()}
+    out = mixed(spark, rows, weights, share=0.7, whole=True).collect()
+    assert any(row.taken % row.size for row in cut.values())
+    for row in out:
+        assert row.taken % row.size == 0 and abs(row.taken - cut[row.doc_id].taken) <= row.size / 2
+
+
 def test_odd_inputs(spark):
     assert mixed(spark, [], {"a": 1.0}, share=1.5).count() == 0
     empty = mixed(spark, [(1, "a", 0, None), (2, "a", None, None)], {"a": 1.0}, share=1.5).collect()

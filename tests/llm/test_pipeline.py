@@ -1,6 +1,7 @@
 """The corpus pipeline on a small corpus with odd rows.  All texts are made up."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -39,8 +40,12 @@ def test_stages_follow_one_another(spark, scratch):
     assert ids["line dedup"] == ids["quality rules"]
     assert not any("menu of the site" in r.text for r in seen["line dedup"])
     assert ids["near dedup"] == set(range(60)) | {69}
-    words = [sum(len(r.text.split()) for r in seen[name]) for name in ("near dedup", "source mix")]
-    assert abs(words[1] - 1.5 * words[0]) <= 10
+    # targets are 2690 words for each of three sources with texts of 90, and two copies of the text without a source
+    words = Counter()
+    for row in seen["source mix"]:
+        words[row.source] += len(row.text.split())
+    assert words == {"s0": 2700, "s1": 2700, "s2": 2700, None: 120}
+    assert {(r.doc_id, r.text) for r in seen["source mix"]} == {(r.doc_id, r.text) for r in seen["near dedup"]}
     tokens = corpus_pipeline.STAGES[-1][1](spark, kept, scratch).collect()
     table = {rank: token for token, rank in load_ranks().items()}
     decoded = sorted((r.doc_id, b"".join(map(table.get, r.ids)).decode()) for r in tokens)
