@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingestkit.llm.alignment import align_tokenizers
 from ingestkit.llm.bpe import decode, encode, load_ranks
+from ingestkit.llm.exactdup import exact_duplicates
 from ingestkit.llm.licenses import scan_licenses
 from ingestkit.llm.lines import drop_boilerplate
 from ingestkit.llm.mixing import mix_sources, word_count
 from ingestkit.llm.neardup import near_duplicates
+from ingestkit.llm.phrases import collocations
 from ingestkit.llm.quality import with_repetition
 from ingestkit.llm.repeats import remove_repeats
 from ingestkit.llm.tables import corpus_table
@@ -98,3 +101,21 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed.starts").cast("long").alias("n_spans"),
         F.sha2("removed.kept", 256).alias("kept_sha256"),
     )
+
+
+def phrase_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of every language."""
+    return collocations(corpus_table(spark, folder, "documents"), longest=3, least=10, inside=50, top=2000)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document."""
+    aligned = align_tokenizers(corpus_table(spark, folder, "documents"))
+    counts = [name for name in aligned.columns if name not in {"doc_id", "groups"}]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", *counts, digest.alias("groups_sha256"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one that stays of each."""
+    return exact_duplicates(corpus_table(spark, folder, "documents"))
