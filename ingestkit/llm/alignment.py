@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct pieces that a task remembers, and texts that it takes at a time.
-REMEMBERED, TEXTS = 300_000, 500
+REMEMBERED, TEXTS = 400_000, 500
 
 # white space before a space, or a space at either end, needs the slower cut
 _UNEVEN = re.compile(r"\A |\s | \Z")
@@ -80,57 +80,62 @@ def align(first: list[int], second: list[int]) -> list[tuple[int, int]]:
 
 
 class Aligner:
-    """Aligned pieces of one worker, each under a number."""
+    """Aligned pieces of one worker, each under a number.
 
-    def __init__(self, first: bytes, second: bytes, links: tuple[np.ndarray, ...] | None = None):
+    ``groups`` has the text of a piece's groups, ``sizes`` its tokens of either
+    kind and its groups, and ``links`` all links in a row, those of a piece
+    before ``ends``.
+    """
+
+    def __init__(self, first: bytes, second: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._first, self._second = Tokenizer.from_buffer(first), SentencePieceProcessor(model_proto=second)
         self._first.encode_special_tokens = True
         self._bytes = byte_level_tokens(self._first), piece_tokens(self._second)
-        self._links = links
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
         self.groups: list[str] = []
-        self.pairs: list[list[int]] = []
         self.sound = np.zeros(0, bool)
-        self.counts = np.zeros((0, len(COUNTS)), np.int64)
+        self.sizes = np.zeros((0, 3), np.int64)
+        self.links, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _add(self, new: list[str]) -> None:
-        """Encode and align new pieces."""
-        of_first, of_second = self._bytes
+        """Encode new pieces and align them as one text."""
         spaced = [f" {piece}" for piece in new]
-        encoded = self._first.encode_batch_fast(spaced, add_special_tokens=False)
-        sizes, sound = [], []
-        for piece, one, b in zip(spaced, encoded, self._second.encode(new, num_threads=1)):
-            a = one.ids
-            in_a, in_b = [of_first[x] for x in a], [of_second[x] for x in b]
-            same = b"".join(in_a) == b"".join(in_b) == piece.encode("utf-8", "replace")
-            ends = align(list(map(len, in_a)), list(map(len, in_b))) if same else []
-            cuts = pairwise([(0, 0), *ends])
-            self.groups.append(
-                ";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for (i, j), (k, m) in cuts)
-            )
-            self.pairs.append([a[i - 1] << 32 | b[j - 1] for i, j in ends])
-            sizes.append((len(a), len(b), len(ends), len(ends)))
-            sound.append(same)
-        counts = np.zeros((len(new), len(COUNTS)), np.int64)
-        counts[:, :4] = sizes
-        if self._links:
-            counts[:, 4:] = self._weigh(self.pairs[len(self._numbers) :])
-        self.counts, self.sound = np.concatenate([self.counts, counts]), np.concatenate([self.sound, sound])
+        first = [one.ids for one in self._first.encode_batch_fast(spaced, add_special_tokens=False)]
+        second = self._second.encode(new, num_threads=1)
+        sound = np.ones(len(new), bool)
+        if not self._same(first, second, spaced):
+            sound = np.array([self._same([a], [b], [piece]) for a, b, piece in zip(first, second, spaced)])
+            first, second = ([row if same else [] for row, same in zip(rows, sound)] for rows in (first, second))
+        a, b = [*chain.from_iterable(first)], [*chain.from_iterable(second)]
+        of_first, of_second = self._bytes
+        ends = align([len(of_first[x]) for x in a], [len(of_second[x]) for x in b])
+        in_a, in_b = [*map(str, a)], [*map(str, b)]
+        groups = [
+            f"{in_a[i]}|{in_b[j]}" if k - i == m - j == 1 else f"{','.join(in_a[i:k])}|{','.join(in_b[j:m])}"
+            for (i, j), (k, m) in pairwise([(0, 0), *ends])
+        ]
+        last = np.array(ends, np.int64).reshape(-1, 2) - 1
+        links = np.array(a, np.int64)[last[:, 0]] << 32 | np.array(b, np.int64)[last[:, 1]]
+        sizes = np.array([[*map(len, first)], [*map(len, second)]]).T
+        until = np.searchsorted(last[:, 0], np.cumsum(sizes[:, 0]))
+        self.groups += [";".join(groups[i:k]) for i, k in pairwise([0, *until.tolist()])]
         self._numbers.update(zip(new, range(len(self._numbers), len(self.groups))))
-
-    def _weigh(self, pairs: list[list[int]]) -> np.ndarray:
-        """Links that are the best of their second id, and the sum of their counts."""
-        known, n, best = self._links
-        sizes = np.fromiter(map(len, pairs), np.int64, len(pairs))
-        at = np.searchsorted(known, np.fromiter((x for row in pairs for x in row), np.int64, sizes.sum()))
-        totals = np.zeros((len(at) + 1, 2), np.int64)
-        np.cumsum(np.stack([best[at], n[at]], axis=1), axis=0, out=totals[1:])
-        ends = np.cumsum(sizes)
-        return totals[ends] - totals[ends - sizes]
+        self.ends = np.concatenate([self.ends, until + len(self.links)])
+        self.links = np.concatenate([self.links, links])
+        self.sizes = np.concatenate([self.sizes, np.column_stack([sizes, np.diff(until, prepend=0)])])
+        self.sound = np.concatenate([self.sound, sound])
+
+    def _same(self, first: list[list[int]], second: list[list[int]], texts: list[str]) -> bool:
+        """Whether the tokens of both give the texts back."""
+        text = "".join(texts).encode("utf-8", "replace")
+        return all(
+            b"".join(map(table.__getitem__, chain.from_iterable(rows))) == text
+            for table, rows in zip(self._bytes, (first, second))
+        )
 
     def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's pieces; none if the text is null or empty,
@@ -138,16 +143,21 @@ class Aligner:
         if len(self._numbers) > REMEMBERED:
             self._forget()
         cut = [pieces(text) if text else [] for text in texts]
-        if new := list({piece for row in cut for piece in row}.difference(self._numbers)):
+        if new := list(set(chain.from_iterable(cut)).difference(self._numbers)):
             self._add(new)
         found = [np.fromiter(map(self._numbers.__getitem__, row), np.int64, len(row)) for row in cut]
         return [row if self.sound[row].all() else row[:0] for row in found]
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For every piece, the sum of the ``values`` of its links."""
+        sums = np.concatenate([np.zeros_like(values[:1]), np.cumsum(values, axis=0)]) if len(values) else values
+        return np.diff(sums[self.ends], axis=0, prepend=0) if len(values) else np.zeros((len(self.ends), values.shape[1]))
+
 
 @cache
-def _aligner(files: Broadcast, links: Broadcast | None = None) -> Aligner:
+def _aligner(files: Broadcast) -> Aligner:
     """One per worker."""
-    return Aligner(*files.value, links and links.value)
+    return Aligner(*files.value)
 
 
 def _read(path: str | None, name: str) -> bytes:
@@ -161,16 +171,14 @@ def count_links(texts: DataFrame, files: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(files)
         for batch in batches:
-            totals: dict[int, int] = {}
             for start in range(0, batch.num_rows, TEXTS):
                 rows = aligner.numbers(batch.column("_text").slice(start, TEXTS).to_pylist())
-                numbers, times = np.unique(np.concatenate([np.zeros(0, np.int64), *rows]), return_counts=True)
-                for number, n in zip(numbers.tolist(), times.tolist()):
-                    for link in aligner.pairs[number]:
-                        totals[link] = totals.get(link, 0) + n
-            links = np.fromiter(totals, np.int64, len(totals))
-            n = np.fromiter(totals.values(), np.int64, len(totals))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (links >> 32, links & 0xFFFFFFFF, n)], ["a", "b", "n"])
+                times = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=len(aligner.ends))
+                each = np.repeat(times, np.diff(aligner.ends, prepend=0))
+                links, place = np.unique(aligner.links[each > 0], return_inverse=True)
+                n = np.bincount(place, each[each > 0], len(links)).astype(np.int64)
+                columns = [pa.array(x) for x in (links >> 32, links & 0xFFFFFFFF, n)]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n"])
 
     return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
@@ -207,16 +215,19 @@ def align_tokenizers(
     table = count_links(texts.select("_text"), files).toPandas().astype("int64").sort_values(["a", "b"])
     best = table["n"] == table.groupby("b")["n"].transform("max")
     known = (table["a"].to_numpy() << 32) | table["b"].to_numpy()
-    links = context.broadcast((known, table["n"].to_numpy(), best.to_numpy(np.int64)))
+    links = context.broadcast((known, np.column_stack([best.to_numpy(np.int64), table["n"].to_numpy()])))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files, links)
+        aligner, (known, weights) = _aligner(files), links.value
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
                 rows = aligner.numbers(part.column("_text").to_pylist())
                 groups = [";".join(map(aligner.groups.__getitem__, row.tolist())) for row in rows]
-                counts = np.array([aligner.counts[row].sum(axis=0) for row in rows])
+                # links that no sound text has are not in the table, and not asked for
+                at = np.searchsorted(known, aligner.links).clip(max=len(known) - 1)
+                of_piece = np.column_stack([aligner.sizes, aligner.sizes[:, 2], aligner.totals(weights[at])])
+                counts = np.array([of_piece[row].sum(axis=0) for row in rows], np.int64)
                 columns = [part.column("_key"), pa.array(groups, pa.string()), *map(pa.array, counts.T)]
                 yield pa.RecordBatch.from_arrays(columns, ["_key", "groups", *COUNTS])
 

@@ -128,10 +128,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", b
     texts = docs.select(F.col(key).alias("_id"), F.col(text).cast("string").alias("_text"))
     rows, names = _named_blocks(texts, block)
     named = written(rows.drop("labels").join(_identities(rows, names), "_row"), "identities")
-    # one row per group; the join can split a group of any size, as its other side is that row
     groups = named.groupBy("n_bytes", "name").agg(
         F.max(F.struct("_id", "_row")).alias("_last"), F.count(F.lit(1)).alias("group_size")
     )
+    # one row per group, as a table of its own: then the join can split the rows of a large group
+    groups = written(groups, "groups")
     return named.join(groups, ["n_bytes", "name"]).select(
         F.col("_id").alias(key),
         F.col("_last._id").alias("keep_id"),
