@@ -12,26 +12,29 @@ there, and a task aligns each distinct piece once.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from ingestkit.llm.bpe import PATTERN
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct pieces that a task remembers, and texts that it takes at a time.
 REMEMBERED, TEXTS = 400_000, 500
 
 # white space before a space, or a space at either end, needs the slower cut
-_UNEVEN = re.compile(r"\A |\s | \Z")
+_UNEVEN = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 #: What is counted for every piece.
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -40,11 +43,13 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 def pieces(text: str) -> list[str]:
     """The text cut at spaces that follow other characters; each piece but the
     first has lost the space before it."""
-    return _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
+    uneven = text[:1] == " " or text[-1:] == " " or _UNEVEN.search(text)
+    return _CUT.split(text) if uneven else text.split(" ")
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> dict[int, bytes]:
-    """The bytes of every token of a byte-level vocabulary.
+def byte_level_tokens(tokenizer: bytes) -> dict[int, bytes]:
+    """The bytes of every token in the file of a byte-level tokenizer, without
+    special tokens.
 
     Printable Latin-1 characters stand for their own byte, and the characters
     from U+0100 on for the other bytes in ascending order.
@@ -52,10 +57,10 @@ def byte_level_tokens(tokenizer: Tokenizer) -> dict[int, bytes]:
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in set(own)]
     table = {chr(byte): byte for byte in own} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    return {
-        number: bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
-        for token, number in tokenizer.get_vocab().items()
-    }
+    described = json.loads(tokenizer)
+    special = {token["id"] for token in described["added_tokens"]}
+    vocabulary = described["model"]["vocab"].items()
+    return {number: bytes(table[c] for c in token) for token, number in vocabulary if number not in special}
 
 
 def piece_tokens(model: SentencePieceProcessor) -> dict[int, bytes]:
@@ -88,23 +93,30 @@ class Aligner:
     """
 
     def __init__(self, first: bytes, second: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._first, self._second = Tokenizer.from_buffer(first), SentencePieceProcessor(model_proto=second)
-        self._first.encode_special_tokens = True
-        self._bytes = byte_level_tokens(self._first), piece_tokens(self._second)
-        self._forget()
-
-    def _forget(self) -> None:
+        self._second = SentencePieceProcessor(model_proto=second)
+        self._bytes = byte_level_tokens(first), piece_tokens(self._second)
+        # ids follow the order of the merges, so they serve as ranks
+        ranks = {token: number for number, token in self._bytes[0].items()}
+        self._first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._numbers: dict[str, int] = {}
         self.groups: list[str] = []
-        self.sound = np.zeros(0, bool)
+        self.sound, self.used = np.zeros(0, bool), np.zeros(0, np.int64)
         self.sizes = np.zeros((0, 3), np.int64)
         self.links, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _forget(self) -> None:
+        """Keep the half of the pieces that is used most, or less on ties."""
+        kept = self.used > np.partition(self.used, len(self.used) // 2)[len(self.used) // 2]
+        each = np.diff(self.ends, prepend=0)
+        self._numbers = {piece: i for i, piece in enumerate(compress(self._numbers, kept))}
+        self.groups = [*compress(self.groups, kept)]
+        self.links, self.ends = self.links[np.repeat(kept, each)], np.cumsum(each[kept])
+        self.sound, self.sizes, self.used = self.sound[kept], self.sizes[kept], self.used[kept]
+
     def _add(self, new: list[str]) -> None:
         """Encode new pieces and align them as one text."""
         spaced = [f" {piece}" for piece in new]
-        first = [one.ids for one in self._first.encode_batch_fast(spaced, add_special_tokens=False)]
+        first = [*map(self._first.encode_ordinary, spaced)]
         second = self._second.encode(new, num_threads=1)
         sound = np.ones(len(new), bool)
         if not self._same(first, second, spaced):
@@ -128,6 +140,7 @@ class Aligner:
         self.links = np.concatenate([self.links, links])
         self.sizes = np.concatenate([self.sizes, np.column_stack([sizes, np.diff(until, prepend=0)])])
         self.sound = np.concatenate([self.sound, sound])
+        self.used = np.concatenate([self.used, np.zeros(len(new), np.int64)])
 
     def _same(self, first: list[list[int]], second: list[list[int]], texts: list[str]) -> bool:
         """Whether the tokens of both give the texts back."""
@@ -137,15 +150,23 @@ class Aligner:
             for table, rows in zip(self._bytes, (first, second))
         )
 
-    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
+    def kept(self, texts: list[str | None]) -> list[str]:
+        """The texts with characters that the second tokenizer leaves as they are."""
+        texts = [text for text in texts if text]
+        normal = self._second.normalize(texts)
+        return [text for text, own in zip(texts, normal) if "▁" not in text and own == "▁" + text.replace(" ", "▁")]
+
+    def numbers(self, texts: list[str | None], cut: bool = True) -> list[np.ndarray]:
         """The numbers of each text's pieces; none if the text is null or empty,
-        or if the tokens of either tokenizer don't give it back."""
+        or if the tokens of either tokenizer don't give it back.  Without
+        ``cut``, each text is one piece."""
         if len(self._numbers) > REMEMBERED:
             self._forget()
-        cut = [pieces(text) if text else [] for text in texts]
-        if new := list(set(chain.from_iterable(cut)).difference(self._numbers)):
+        rows = [(pieces(text) if cut else [text]) if text else [] for text in texts]
+        if new := list(set(chain.from_iterable(rows)).difference(self._numbers)):
             self._add(new)
-        found = [np.fromiter(map(self._numbers.__getitem__, row), np.int64, len(row)) for row in cut]
+        found = [np.fromiter(map(self._numbers.__getitem__, row), np.int64, len(row)) for row in rows]
+        self.used += np.bincount(np.concatenate([np.zeros(0, np.int64), *found]), minlength=len(self.used))
         return [row if self.sound[row].all() else row[:0] for row in found]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
@@ -166,21 +187,39 @@ def _read(path: str | None, name: str) -> bytes:
 
 
 def count_links(texts: DataFrame, files: Broadcast) -> DataFrame:
-    """``a``, ``b`` and ``n``: how often the corpus links two ids."""
+    """``a``, ``b`` and ``n``: how often the corpus links two ids.
+
+    Tasks count pieces; every distinct piece of the corpus is aligned once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
+        aligner, seen = _aligner(files), Counter()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
-                rows = aligner.numbers(batch.column("_text").slice(start, TEXTS).to_pylist())
-                times = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]), minlength=len(aligner.ends))
-                each = np.repeat(times, np.diff(aligner.ends, prepend=0))
-                links, place = np.unique(aligner.links[each > 0], return_inverse=True)
-                n = np.bincount(place, each[each > 0], len(links)).astype(np.int64)
-                columns = [pa.array(x) for x in (links >> 32, links & 0xFFFFFFFF, n)]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n"])
+                for text in aligner.kept(batch.column("_text").slice(start, TEXTS).to_pylist()):
+                    seen.update(pieces(text))
+                if len(seen) > REMEMBERED:
+                    yield counted(seen)
+                    seen.clear()
+        yield counted(seen)
+
+    def counted(seen: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(files)
+        for batch in batches:
+            rows = aligner.numbers(batch.column("piece").to_pylist(), cut=False)
+            times = np.zeros(len(aligner.ends))
+            for row, n in zip(rows, batch.column("n").to_pylist()):
+                times[row] += n
+            each = np.repeat(times, np.diff(aligner.ends, prepend=0))
+            links, place = np.unique(aligner.links[each > 0], return_inverse=True)
+            n = np.bincount(place, each[each > 0], len(links)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (links >> 32, links & 0xFFFFFFFF, n)], ["a", "b", "n"])
 
-    return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return found.mapInArrow(link, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def align_tokenizers(
@@ -192,8 +231,9 @@ def align_tokenizers(
 ) -> DataFrame:
     """``key`` and the aligned tokens of every text.
 
-    ``first`` is the file of a byte-level BPE tokenizer, ``second`` that of a
-    sentence-piece model which puts a space before the text; by default those
+    ``first`` is the file of a byte-level BPE tokenizer whose ids follow the
+    order of its merges, ``second`` that of a sentence-piece model with byte
+    fallback which puts a space before the text; by default those
     in the folder that ``TOKENIZER_DIR`` names.  The first encodes the text
     with a space before it too, so that both cover the same bytes.
 

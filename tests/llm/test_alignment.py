@@ -3,10 +3,12 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ingestkit.llm import alignment
 from ingestkit.llm.alignment import FIRST_FILE, SECOND_FILE, align, align_tokenizers, byte_level_tokens, piece_tokens
 
 #: Made-up texts with odd white space, scripts, symbols and the strings of special tokens.
@@ -28,7 +30,7 @@ def tokenizers():
 def expected(tokenizers, texts):
     """Per text the numbers and groups, from all pairs of whole texts' tokens."""
     first, second = tokenizers
-    tables = byte_level_tokens(first), piece_tokens(second)
+    tables = byte_level_tokens(first.to_str().encode()), piece_tokens(second)
     links, groups, sizes = [], [], []
     for text in texts:
         ids = (first.encode(f" {text}", add_special_tokens=False).ids, second.encode(text)) if text else ([], [])
@@ -70,6 +72,20 @@ def test_corpus_texts(spark, tokenizers, sf0001):
     check(spark, tokenizers, [row.text for row in rows if len(row.text or "") < 5000])
 
 
+def test_forgotten_pieces_are_aligned_again(spark, tokenizers, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 6)
+    monkeypatch.setattr(alignment, "TEXTS", 2)
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (FIRST_FILE, SECOND_FILE)]
+    aligner = alignment.Aligner(*(open(name, "rb").read() for name in files))
+    texts = ["one two, three", "four five", "two, six seven", "one two, nine", "ten two, one"] * 3
+    expected_groups = [row[-1] for row in expected(tokenizers, texts)]
+    for text, groups in zip(texts, expected_groups):
+        (numbers,) = aligner.numbers([text])
+        assert ";".join(aligner.groups[i] for i in numbers) == groups
+        assert aligner.totals(np.ones((len(aligner.links), 1), np.int64))[numbers].sum() == groups.count("|")
+        assert len(aligner.groups) < 12
+
+
 def test_ends_that_both_have():
     assert align([2, 3, 1], [1, 1, 4]) == [(1, 2), (3, 3)]
     assert align([], []) == []
