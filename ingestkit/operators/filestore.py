@@ -430,7 +430,10 @@ def _ready(target: str, order: dict) -> str:
 def _stage(sfs, source: str, dfs, target: str, order: dict) -> tuple[int, str]:
     ready = _ready(target, order)
     if dfs.get_file_info(ready).type == pafs.FileType.File:
-        return _digest(dfs, ready)  # verified by an earlier run
+        waiting = _digest(dfs, ready)
+        if waiting == _digest(sfs, source):
+            return waiting
+        # the source has changed since a stopped run made this copy
     dfs.create_dir(posixpath.dirname(target), recursive=True)
     part = f"{ready}.{uuid.uuid4().hex}.tmp"
     digest = hashlib.sha256()
@@ -459,7 +462,7 @@ def stage_copies(orders: DataFrame, cluster: FileStore, local: FileStore) -> Dat
     """Copy the sources of ``order_id, src, dst`` chunk by chunk to a hidden
     name beside each target and read them back.  No target changes yet.
     Returns ``order_id, bytes, sha256``; a copy that waits from an earlier run
-    is not made again."""
+    is used again if it still has the bytes of its source."""
     spark = orders.sparkSession
     ship_package(spark)
     task = _copy_task(cluster.on(spark), local.on(spark), _stage)

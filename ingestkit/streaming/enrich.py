@@ -1,10 +1,9 @@
 """Enriching a stream of lookup calls with the record as it was at call time.
 
 For each call, the matching version is the one of its (dataset, id) with the
-greatest ``updated_at`` not after ``called_at``.  Each micro-batch of calls
-is joined to the static versions table (a salted join, since one id takes a
-large share of the calls), and the best version per call is kept with a
-``max`` over a struct -- an as-of join without a per-key sort.
+greatest ``updated_at`` not after ``called_at``.  Each micro-batch of calls is
+put in time order together with the static versions table, so a call is not
+paired with all versions of its record.
 """
 
 from __future__ import annotations
@@ -13,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestkit.operators.skew import salted_join
+from ingestkit.operators.asof import asof_join
 from ingestkit.plans.lookups import KEY, version_order
 from ingestkit.session import use_utc, work_dir
 from ingestkit.sources.tables import read_stream, read_table
 from ingestkit.streaming.runner import drain, overwrite_batch
 
+#: Microseconds of one record's calls that a task puts in order.
+RANGE_US = 15 * 60 * 1_000_000
+
 ENRICHED = T.StructType(
     [
         T.StructField("call_id", T.LongType()),
@@ -37,25 +39,16 @@ def versions_at_each_time(records: DataFrame) -> DataFrame:
     return agg.select(*KEY, "updated_at", F.col("w.payload").alias("payload"))
 
 
-def enrich_calls(calls: DataFrame, versions: DataFrame, salts: int = 32) -> DataFrame:
+def enrich_calls(calls: DataFrame, versions: DataFrame) -> DataFrame:
     """``call_id, found, updated_at, payload`` for a static set of calls."""
-    v = versions.select(
-        F.col("dataset"), F.col("record_id"), F.col("updated_at").alias("v_at"), F.col("payload").alias("v_payload")
-    )
-    joined = salted_join(
-        calls.select("call_id", "dataset", "id", "called_at"), v, ["dataset", "id"], ["dataset", "record_id"],
-        "left", salts, spread_by="call_id",
-    )
-    usable = F.col("v_at").isNotNull() & (F.col("v_at") <= F.col("called_at"))
-    best = joined.groupBy("call_id").agg(
-        F.max(F.when(usable, F.struct(F.col("v_at").alias("updated_at"), F.col("v_payload").alias("payload")))).alias("b")
-    )
-    return best.select(
-        "call_id",
-        F.col("b").isNotNull().alias("found"),
-        F.col("b.updated_at").alias("updated_at"),
-        F.col("b.payload").alias("payload"),
+    found = asof_join(
+        calls.select("call_id", "dataset", "id", "called_at"),
+        versions,
+        [("dataset", "dataset"), ("id", "record_id")],
+        (F.unix_micros("called_at"), F.unix_micros("updated_at")),
+        RANGE_US,
     )
+    return found.select("call_id", F.col("match").isNotNull().alias("found"), "match.updated_at", "match.payload")
 
 
 def run_lookup_enrich(stream: DataFrame, versions: DataFrame, out: str, checkpoint: str) -> None:

@@ -21,9 +21,7 @@ def test_list_reports_match_sql(spark, sf001, odd, job, sql):
         assert_matches(job(spark, folder), folder, sql)
 
 
-def test_glob_translation():
-    import re
-
+def test_glob_translation(spark):
     cases = {
         "TRK_FEED:1*": (["TRK_FEED:1", "TRK_FEED:10", "TRK_FEED:100"], ["TRK_FEED:01", "trk_feed:1"]),
         "a?c": (["abc", "a-c"], ["ac", "abbc"]),
@@ -33,9 +31,8 @@ def test_glob_translation():
         "a.b": (["a.b"], ["axb"]),
     }
     for pat, (yes, no) in cases.items():
-        rx = re.compile(glob_to_regex(pat))
-        assert all(rx.match(s) for s in yes), pat
-        assert not any(rx.match(s) for s in no), pat
+        names = spark.createDataFrame([(name,) for name in yes + no], "name string")
+        assert {row.name for row in names.filter(names.name.rlike(glob_to_regex(pat))).collect()} == set(yes), pat
     assert literal_prefix("TRK_FEED:1*") == "TRK_FEED:1"
     assert literal_prefix("*x") == ""
 

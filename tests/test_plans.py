@@ -34,13 +34,16 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p and "Partial" in p and "Final" in p
 
 
-def test_latest_versions_shuffle_once(spark, sf001):
+def test_latest_versions_are_reduced_before_they_meet(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         p = plan(lookups.latest_record_per_id(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert p.count("Exchange hashpartitioning") == 1
+    # repeated rows meet by key and time, then one row per task and key: a record with many versions is spread
+    exchanges = [line for line in p.splitlines() if "hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert sum("updated_at" in line for line in exchanges) == 1
 
 
 def test_lookup_join_is_salted(spark, sf001):

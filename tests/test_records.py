@@ -73,7 +73,7 @@ def test_envelope_rules(spark):
 
 def test_only_one_whole_json_value_is_a_body(spark):
     # Made-up bodies with something after the first value.
-    bodies = ['{"code":0}]', '{"code":0}] x', '{"code":0}}', '{"code":0}],[1', '{"code":0},1', '{"code":0} {}', ""]
+    bodies = ['{"code":0},"end of body 5e1c8f0a7d"]', '{"code":0}]', '{"code":0}] x', '{"code":0}}', '{"code":0}],[1', '{"code":0},1', '{"code":0} {}', ""]
     df = spark.createDataFrame([(body,) for body in [*bodies, '{"code":"0\\n"}']], "body string")
     found = {r.body: (r.code, r.reason) for r in with_envelope(df).collect()}
     assert [found[body] for body in bodies] == [(None, "not_json")] * len(bodies)

@@ -146,6 +146,24 @@ def test_a_stopped_copy_is_taken_up(spark, scratch, monkeypatch, stop):
     assert done.count() == 5 and held(scratch) == SWAPPED
 
 
+def test_a_source_changed_after_a_stopped_run_is_copied_afresh(spark, scratch, monkeypatch):
+    orders, cluster, local = staged_chain(spark, scratch)
+
+    def stops(*args):
+        raise RuntimeError("stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "place_copies", stops)
+        with pytest.raises(RuntimeError):
+            store.copy_manifest(spark, orders, cluster, local, scratch + "/status")
+    fs, base = cluster.open()
+    changed = next(row for row in orders.collect() if row.src.endswith("a"))
+    with fs.open_output_stream(f"{base}{changed.src}") as out:
+        out.write(b"z")
+    store.copy_manifest(spark, orders, cluster, local, scratch + "/other_status").collect()
+    assert held(scratch)[changed.dst.rsplit("/", 1)[-1]] == "z"
+
+
 def test_paths_without_a_scheme_follow_the_default_file_system(spark):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     before = conf.get("fs.defaultFS")
