@@ -30,6 +30,7 @@ from ingestkit.operators.filestore import (
     stat_paths,
     write_files,
 )
+from ingestkit.operators.packing import assign_packs, read_packed, write_packs
 from ingestkit.session import use_utc, work_dir
 from ingestkit.sources.tables import read_table
 
@@ -244,3 +245,28 @@ def copy_manifest(
 
     done = _step(spark, f"{status}/placed", placed)
     return done.unionByName(plan.filter(F.col("status") != "copy"))
+
+
+# --- compaction --------------------------------------------------------------------
+
+def compact_files(
+    spark: SparkSession, source: FileStore, packs: FileStore, index: str, root: str = "/landing", pack_size: int = 1 << 20
+) -> DataFrame:
+    """Pack all files below ``root``, save the index as the table ``index`` and
+    read every file back from its pack.
+
+    Returns ``path, pack, start, length, sha256`` of the bytes read back, which
+    are those of the originals; these stay where they are.
+    """
+    listed = list_tree(spark, source, [root]).filter(~F.col("is_dir")).select("path", "length")
+    placed = assign_packs(listed, pack_size)
+    write_packs(placed, source, packs).write.mode("errorifexists").parquet(index)
+    written = spark.read.parquet(index)
+    # every file is read back once; checking and returning it share the result
+    readback = f"{index.rstrip('/')}-readback-{uuid.uuid4().hex}"
+    read_packed(written, packs).write.mode("errorifexists").parquet(readback)
+    back = spark.read.parquet(readback)
+    wrong = written.join(back.select("path", "length", "sha256"), ["path", "length", "sha256"], "left_anti")
+    if paths := [row.path for row in wrong.limit(5).collect()]:
+        raise OSError(f"files read back from their packs differ: {paths}")
+    return back

@@ -107,6 +107,15 @@ CONSUMER_PROGRESS = T.StructType(
     ]
 )
 
+LIST_STORE = T.StructType(
+    [
+        T.StructField("list_key", T.StringType()),
+        T.StructField("taken_at", T.TimestampType()),
+        T.StructField("first_pos", T.LongType()),
+        T.StructField("elements", T.ArrayType(T.StringType())),
+    ]
+)
+
 SCHEMAS = {
     "line_feed": LINE_FEED,
     "list_entries": LIST_ENTRIES,
@@ -118,6 +127,7 @@ SCHEMAS = {
     "lookup_calls": LOOKUP_CALLS,
     "reply_log": REPLY_LOG,
     "consumer_progress": CONSUMER_PROGRESS,
+    "list_store": LIST_STORE,
 }
 
 # Files that one micro-batch takes in, so a backlog is worked off in parts.

@@ -1,34 +1,58 @@
 """Landing every row of a stream once, however late a copy is delivered.
 
 Rows carry an identity (a line id, or topic, partition and offset).  Each
-micro-batch is compared with what earlier ones have landed, which is stored by
-ranges of the identity's number, so only the ranges that the micro-batch
-touches are read.  Nothing is held in stream state and nothing expires.
+micro-batch is compared with what earlier ones have landed.  Landed rows lie in
+slots by ranges of the identity's number, and only the slots that the
+micro-batch touches are listed and read.  Numbers that rise fill one slot after
+the other; numbers far apart share the same, bounded number of slots.  Nothing
+is held in stream state and nothing expires.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestkit.streaming.runner import overwrite_batch
+from ingestkit.operators.filestore import FileStore
 
-#: Identity numbers in one range.
-RANGE = 1 << 20
+#: Identity numbers in one range, and slots that the ranges take in turn.
+RANGE, SLOTS = 1 << 20, 1024
 
 
-def _landed(spark: SparkSession, table: str, keys: T.StructType) -> DataFrame | None:
-    """Identities in ``table`` with their batch and range, None before its first batch."""
-    schema = T.StructType([*keys.fields, T.StructField("batch_id", T.LongType()), T.StructField("id_range", T.LongType())])
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+def slot_of(number: Column | str) -> Column:
+    """The slot of an identity number, 0 for a null one."""
+    number = F.col(number) if isinstance(number, str) else number
+    return F.coalesce(F.pmod(F.floor(number / F.lit(RANGE)), F.lit(SLOTS)), F.lit(0)).cast("int")
+
+
+def slots_in(rows: DataFrame, number: str) -> list[int]:
+    """The slots that ``rows`` touch, at most ``SLOTS``."""
+    return [row.slot for row in rows.select(slot_of(number).alias("slot")).distinct().collect()]
+
+
+def read_slots(spark: SparkSession, table: str, columns: T.StructType, slots: Sequence[int]) -> DataFrame:
+    """``columns``, ``slot`` and ``batch_id`` of the landed rows in ``slots``.
+    No other slot is listed; one without rows is no error."""
+    store = FileStore(table).on(spark)
+    fs, base = store.open()
+    infos = fs.get_file_info([f"{base}/slot={slot}" for slot in slots])
+    paths = [f"{store.root}/slot={slot}" for slot, info in zip(slots, infos) if info.type == pafs.FileType.Directory]
+    schema = T.StructType(columns.fields + [T.StructField("slot", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", store.root).parquet(*paths)
+
+
+def write_slots(rows: DataFrame, table: str, batch_id: int, number: str) -> None:
+    """Add a micro-batch's rows to their slots, in place of an earlier attempt
+    of the same micro-batch."""
+    placed = rows.withColumns({"slot": slot_of(number), "batch_id": F.lit(int(batch_id)).cast("long")})
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("slot", "batch_id").parquet(table)
 
 
 def land_once(rows: DataFrame, table: str, batch_id: int, keys: Sequence[str], number: str) -> None:
@@ -39,15 +63,9 @@ def land_once(rows: DataFrame, table: str, batch_id: int, keys: Sequence[str], n
     earlier attempt and replaces it.
     """
     keys = list(keys)
-    ranged = rows.withColumn("id_range", F.floor(F.col(number) / F.lit(RANGE)))
-    fresh = ranged.dropDuplicates(keys)
-    landed = _landed(rows.sparkSession, table, rows.select(*keys).schema)
-    if landed is not None:
-        # a few ranges: a micro-batch holds a bounded number of files
-        touched = [row.id_range for row in ranged.select("id_range").distinct().collect()]
-        others = landed.filter((F.col("batch_id") != batch_id) & F.col("id_range").isin(touched))
-        fresh = fresh.join(others.select(*keys), keys, "left_anti")
-    overwrite_batch(fresh.select(*rows.columns, "id_range"), table, batch_id, "id_range")
+    landed = read_slots(rows.sparkSession, table, rows.select(*keys).schema, slots_in(rows, number))
+    others = landed.filter(F.col("batch_id") != batch_id).select(*keys)
+    write_slots(rows.dropDuplicates(keys).join(others, keys, "left_anti").select(*rows.columns), table, batch_id, number)
 
 
 def new_lines(lines: DataFrame, seen: str, batch_id: int) -> DataFrame:
@@ -60,5 +78,5 @@ def new_lines(lines: DataFrame, seen: str, batch_id: int) -> DataFrame:
         return lines
     ids = lines.select("line_id")
     land_once(ids, seen, batch_id, ["line_id"], "line_id")
-    landed = _landed(lines.sparkSession, seen, ids.schema)
+    landed = read_slots(lines.sparkSession, seen, ids.schema, slots_in(ids, "line_id"))
     return lines.dropDuplicates(["line_id"]).join(landed.filter(F.col("batch_id") == batch_id), "line_id", "left_semi")

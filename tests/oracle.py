@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = (
     "line_feed", "list_entries", "topic_records", "file_tree", "listing_snapshot",
     "copy_orders", "dataset_records", "lookup_calls", "reply_log",
-    "consumer_progress",
+    "consumer_progress", "list_store",
 )
 
 

@@ -111,6 +111,24 @@ def test_a_replayed_batch_replaces_its_rows(spark, scratch):
     assert sorted(r.line_id for r in spark.read.parquet(scratch + "/t").collect()) == [1, 2, 3]
 
 
+def test_a_micro_batch_opens_only_the_slots_it_touches(spark, scratch):
+    import os
+
+    from ingestkit.streaming.once import RANGE, SLOTS, land_once
+
+    table = scratch + "/t"
+    land_once(lines_of(spark, [1, RANGE + 1]), table, 0, ["line_id"], "line_id")
+    # a file that nobody can read, in a slot that the next micro-batch has no business with
+    with open(f"{table}/slot=1/batch_id=0/part-broken.parquet", "wb") as broken:
+        broken.write(b"not a table")
+    land_once(lines_of(spark, [1, 2]), table, 1, ["line_id"], "line_id")
+    assert [r.line_id for r in spark.read.parquet(f"{table}/slot=0/batch_id=1").collect()] == [2]
+    far_apart = [i * RANGE for i in range(2, 3 * SLOTS, 50)]
+    land_once(lines_of(spark, far_apart), scratch + "/far", 0, ["line_id"], "line_id")
+    assert len([x for x in os.listdir(scratch + "/far") if x.startswith("slot=")]) <= SLOTS
+    assert spark.read.parquet(scratch + "/far").count() == len(far_apart)
+
+
 def test_late_lines_still_land_after_a_restart(spark, sf001, scratch):
     # The second delivery holds lines a day older than the first.
     src, table, ck = scratch + "/src", scratch + "/table", scratch + "/ck"
