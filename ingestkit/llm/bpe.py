@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
@@ -67,16 +68,17 @@ def _encoded(words: DataFrame, ranks) -> DataFrame:
     """Replace ``piece`` by ``ids``; equal pieces of a task are encoded once."""
     others = [name for name in words.columns if name != "piece"]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = _encoder(ranks), {}
         for batch in batches:
-            for piece in batch["piece"]:
-                if piece not in known:
-                    known[piece] = _packed(encoder, piece)
-            yield batch[others].assign(ids=batch["piece"].map(known))
+            found = batch.column("piece").to_pylist()
+            for piece in set(found).difference(known):
+                known[piece] = _packed(encoder, piece)
+            columns = [*map(batch.column, others), pa.array(map(known.__getitem__, found), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*others, "ids"])
 
     kinds = dict(words.dtypes)
-    return words.mapInPandas(encode, ", ".join([*(f"{x} {kinds[x]}" for x in others), "ids binary"]))
+    return words.mapInArrow(encode, ", ".join([*(f"{x} {kinds[x]}" for x in others), "ids binary"]))
 
 
 def _frequent(docs: DataFrame, ranks, most: int) -> dict[str, bytes]:
@@ -127,41 +129,45 @@ def encode(
     keyed = docs.select(F.col(key), whole.alias("_text")).withColumn("_doc", F.xxhash64(F.col(key), F.col("_text")))
     frequent = context.broadcast(_frequent(keyed, shared, most))
 
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
         for batch in batches:
-            rows = [
-                (doc, place, piece)
-                for doc, value in zip(batch["_doc"], batch["_text"])
-                for place, piece in enumerate(pieces(value))
-                if piece not in known
-            ]
-            yield pd.DataFrame(rows, columns=["_doc", "place", "piece"]).astype(
-                {"_doc": "int64", "place": "int32", "piece": object}
-            )
-
-    occurrences = keyed.select("_doc", "_text").mapInPandas(rare, "_doc long, place int, piece string")
+            found, places, sizes = [], [], []
+            for text in batch.column("_text").to_pylist():
+                new = [(i, x) for i, x in enumerate(pieces(text)) if x not in known and len(x) <= MOST_CHARS]
+                places += [place for place, _ in new]
+                found += [piece for _, piece in new]
+                sizes.append(len(new))
+            docs = np.repeat(batch.column("_doc").to_numpy(), sizes)
+            columns = [pa.array(docs, pa.int64()), pa.array(places, pa.int32()), pa.array(found, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["_doc", "place", "piece"])
+
+    occurrences = keyed.select("_doc", "_text").mapInArrow(rare, "_doc long, place int, piece string")
     found = _encoded(occurrences.repartition("piece"), shared)
     # the rows travel as they are and are gathered where they arrive
     placed = found.repartition("_doc").groupBy("_doc").agg(F.collect_list(F.struct("place", "ids")).alias("_rare"))
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor(level=3).compress
-        return texts.map(lambda value: compress(value.encode("utf-8", "surrogatepass")))
-
-    @F.pandas_udf("array<int>")
-    def assembled(texts: pd.Series, places: pd.Series, ids: pd.Series) -> pd.Series:
-        kind = np.min_scalar_type(_encoder(shared).max_token_value)
-        known, expand = frequent.value, zstandard.ZstdDecompressor().decompress
-        rows = []
-        for value, at, more in zip(texts, places, ids):
-            parts = list(map(known.get, pieces(expand(value).decode("utf-8", "surrogatepass"))))
-            if at is not None:
-                for place, part in zip(at, more):
-                    parts[place] = part
-            rows.append(np.frombuffer(b"".join(parts), kind).astype(np.int32))
-        return pd.Series(rows, dtype=object)
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+    @F.arrow_udf("array<int>")
+    def assembled(texts: pa.Array, places: pa.Array, ids: pa.Array) -> pa.Array:
+        encoder, expand = _encoder(shared), zstandard.ZstdDecompressor().decompress
+        kind = np.min_scalar_type(encoder.max_token_value)
+        known, rows = frequent.value, []
+        for value, at, more in zip(texts.to_pylist(), places.to_pylist(), ids.to_pylist()):
+            found = pieces(expand(value).decode())
+            parts = [*map(known.get, found)]
+            for place, part in zip(at or (), more or ()):
+                parts[place] = part
+            if None in parts:  # long pieces are encoded where they stand
+                parts = [_packed(encoder, piece) if part is None else part for piece, part in zip(found, parts)]
+            rows.append(b"".join(parts))
+        ends = np.cumsum([0, *map(len, rows)]) // kind.itemsize
+        values = np.frombuffer(b"".join(rows), kind).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
     small = keyed.select(key, "_doc", packed("_text").alias("_packed"))
     joined = small.join(placed, "_doc", "left")
@@ -171,14 +177,23 @@ def encode(
 def decode(tokens: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids", out: str = "bytes") -> DataFrame:
     """Add the bytes ``out`` that the token ids stand for; null ids give none.
 
-    The table of token bytes, whose size the vocabulary bounds, is sent to all
-    tasks and joined there by id.
+    The bytes of all tokens lie in one array, whose size the vocabulary bounds;
+    it is sent to all tasks and joined there by id.
     """
-    table = tokens.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens_of = {rank: token for token, rank in ranks.items()}
+    ordered = [tokens_of.get(rank, b"") for rank in range(max(tokens_of, default=-1) + 1)]
+    table = tokens.sparkSession.sparkContext.broadcast((b"".join(ordered), np.array([*map(len, ordered)], np.int64)))
 
-    @F.pandas_udf("binary")
-    def joined(rows: pd.Series) -> pd.Series:
-        of = table.value.__getitem__
-        return rows.map(lambda row: None if row is None else b"".join(map(of, row.tolist())))
+    @F.arrow_udf("binary")
+    def joined(rows: pa.Array) -> pa.Array:
+        data, sizes = np.frombuffer(table.value[0], np.uint8), table.value[1]
+        starts = np.cumsum(sizes) - sizes
+
+        def decoded(row: np.ndarray) -> bytes:
+            size = sizes[row]
+            ends = np.cumsum(size)
+            return data[np.repeat(starts[row] - ends + size, size) + np.arange(size.sum())].tobytes()
+
+        return pa.array([decoded(row.values.to_numpy()) if row.is_valid else None for row in rows], pa.binary())
 
     return tokens.withColumn(out, joined(F.col(ids)))

@@ -14,6 +14,9 @@ from ingestkit.llm.tables import written
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
+#: A line on more than this share of a site's different texts is boilerplate
+#: whatever else those pages hold.
+COMMON = 0.5
 #: So many word triples stand for the rest of a page.
 SKETCH = 15
 #: Pages that differ in less than this share of their text are near copies.
@@ -86,14 +89,19 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, max_ratio: float, m
     texts = written(named.select("_site", "_none", "_id", hashes.alias("_lines")).dropDuplicates(["_id"]), "pages")
     pages = texts.groupBy("_site", "_none").agg(F.count(F.lit(1)).alias("_pages"))
 
-    def frequent(rows: DataFrame, on: Column, name: str) -> DataFrame:
+    def frequent(rows: DataFrame, on: Column) -> DataFrame:
         counted = rows.groupBy("_site", "_none", "_line").agg(on.alias("_on")).filter(F.col("_on") >= min_pages)
-        over = counted.join(pages, ["_site", "_none"]).filter(F.col("_on") > F.lit(max_ratio) * F.col("_pages"))
-        return over.groupBy("_site", "_none").agg(F.collect_set("_line").alias(name))
+        return counted.join(pages, ["_site", "_none"]).filter(F.col("_on") > F.lit(max_ratio) * F.col("_pages"))
 
     seen = texts.select("_site", "_none", F.explode("_lines").alias("_line"))
-    shared = written(frequent(seen, F.count(F.lit(1)), "_shared"), "shared")
-    return frequent(_weighed_lines(named, shared), F.round(F.sum("_weight"), 6), "_boilerplate")
+    common = F.when(F.col("_on") > F.lit(COMMON) * F.col("_pages"), F.col("_line"))
+    shared = frequent(seen, F.count(F.lit(1))).groupBy("_site", "_none").agg(
+        F.collect_set("_line").alias("_shared"), F.collect_set(common).alias("_common")
+    )
+    shared = written(shared, "shared")
+    weighed = frequent(_weighed_lines(named, shared.drop("_common")), F.round(F.sum("_weight"), 6))
+    lines = weighed.select("_site", "_none", "_line").union(shared.select("_site", "_none", F.explode("_common")))
+    return lines.groupBy("_site", "_none").agg(F.collect_set("_line").alias("_boilerplate"))
 
 
 def drop_boilerplate(
@@ -110,7 +118,9 @@ def drop_boilerplate(
 
     A line counts once per page, however often the page repeats it, and once
     for all copies of a page.  Near copies count about once together for a
-    line, but singly for the size of the site.  Lines without a word are
+    line, but singly for the size of the site.  Pages with next to nothing
+    besides shared lines can't be told from near copies; they count only for
+    lines on more than half of the site's different texts, which always go.  Lines without a word are
     neither counted nor dropped.  Pages with a null site
     form a site of their own.  A null text stays null with 0 dropped lines; a
     text of boilerplate alone becomes empty.

@@ -24,15 +24,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestkit.llm.tables import written
+from ingestkit.operators.ranking import top_k
 
 #: Bytes of text whose grams make up one bucket, that a task cuts into words
 #: at a time, and distinct grams that it holds before it packs them.
 BUCKET_BYTES, PART_BYTES, HELD = 8 << 20, 4 << 20, 1_000_000
 
+#: Parts in which a group's phrases are ranked first.
+PARTS = 16
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK, _BREAK = 1, 2
@@ -256,9 +260,11 @@ def collocations(
         "score", F.expr("_above div _below")
     )
     best = scored.groupBy("group", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("_cut"))
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.select("group", "phrase", "a", "_cut.l", "_cut.r", "_cut.score")
-    ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    listed = best.select("group", "phrase", "a", "_cut.l", "_cut.r", "_cut.score")
+    # a large group is first ranked in parts, so that one task gets the best of each part only
+    parts = listed.withColumn("_part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    ranked = top_k(top_k(parts, ["group", "_part"], order, top), ["group"], order, top)
     # one row per group
     totals = counts.filter("words = 0").select("group", F.col("n").alias("n"))
     return ranked.join(totals, "group").select(

@@ -42,3 +42,16 @@ def test_ids_and_round_trip(spark, ranks, encoder):
             (str(key), encoder.encode_ordinary(text or ""), (text or "").encode()) for key, text, _ in rows + rows[:3]
         )
     assert encode(docs.limit(0), ranks).count() == 0
+
+
+def test_a_long_piece_in_every_text(spark, ranks, encoder):
+    texts = [f"{'-' * 80} part {i} {'=' * 70}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in encode(docs, ranks, most=5).collect()}
+    assert found == {i: encoder.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
+def test_null_ids_have_no_bytes(spark, ranks):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [5])], "doc_id long, ids array<int>")
+    token = next(token for token, rank in ranks.items() if rank == 5)
+    assert {r.doc_id: r.bytes and bytes(r.bytes) for r in decode(rows, ranks).collect()} == {1: None, 2: b"", 3: token}

@@ -65,3 +65,13 @@ def test_copies_keep_their_lines(spark):
     rows = [(i, "a", f"menu\n{text}") for i, text in enumerate(own)]
     out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert {r.doc_id: r.text for r in out} == dict(enumerate(own))
+
+
+def test_pages_of_mostly_shared_lines_lose_them(spark):
+    # Made-up pages: 20 menu lines and hardly a word of their own.
+    rng = random.Random(6)
+    menu = [made_up(rng, 10) for _ in range(20)]
+    own = {i: f"own {i} {made_up(rng, 1)}" for i in range(200)}
+    rows = [(i, "a", "\n".join([*menu, text])) for i, text in own.items()]
+    out = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == own
