@@ -113,8 +113,10 @@ class Aligner:
         self.links, self.ends = self.links[np.repeat(kept, each)], np.cumsum(each[kept])
         self.sound, self.sizes, self.used = self.sound[kept], self.sizes[kept], self.used[kept]
 
-    def _add(self, new: list[str]) -> None:
-        """Encode new pieces and align them as one text."""
+    def aligned(self, new: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Iterator[str]]:
+        """Encode pieces and align them as one text: which are sound, their
+        tokens of either kind, all links, where each piece's links end, and the
+        text of every group."""
         spaced = [f" {piece}" for piece in new]
         first = [*map(self._first.encode_ordinary, spaced)]
         second = self._second.encode(new, num_threads=1)
@@ -126,14 +128,19 @@ class Aligner:
         of_first, of_second = self._bytes
         ends = align([len(of_first[x]) for x in a], [len(of_second[x]) for x in b])
         in_a, in_b = [*map(str, a)], [*map(str, b)]
-        groups = [
+        groups = (
             f"{in_a[i]}|{in_b[j]}" if k - i == m - j == 1 else f"{','.join(in_a[i:k])}|{','.join(in_b[j:m])}"
             for (i, j), (k, m) in pairwise([(0, 0), *ends])
-        ]
+        )
         last = np.array(ends, np.int64).reshape(-1, 2) - 1
         links = np.array(a, np.int64)[last[:, 0]] << 32 | np.array(b, np.int64)[last[:, 1]]
         sizes = np.array([[*map(len, first)], [*map(len, second)]]).T
         until = np.searchsorted(last[:, 0], np.cumsum(sizes[:, 0]))
+        return sound, sizes, links, until, groups
+
+    def _add(self, new: list[str]) -> None:
+        sound, sizes, links, until, found = self.aligned(new)
+        groups = [*found]
         self.groups += [";".join(groups[i:k]) for i, k in pairwise([0, *until.tolist()])]
         self._numbers.update(zip(new, range(len(self._numbers), len(self.groups))))
         self.ends = np.concatenate([self.ends, until + len(self.links)])
@@ -156,13 +163,12 @@ class Aligner:
         normal = self._second.normalize(texts)
         return [text for text, own in zip(texts, normal) if "▁" not in text and own == "▁" + text.replace(" ", "▁")]
 
-    def numbers(self, texts: list[str | None], cut: bool = True) -> list[np.ndarray]:
+    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's pieces; none if the text is null or empty,
-        or if the tokens of either tokenizer don't give it back.  Without
-        ``cut``, each text is one piece."""
+        or if the tokens of either tokenizer don't give it back."""
         if len(self._numbers) > REMEMBERED:
             self._forget()
-        rows = [(pieces(text) if cut else [text]) if text else [] for text in texts]
+        rows = [pieces(text) if text else [] for text in texts]
         if new := list(set(chain.from_iterable(rows)).difference(self._numbers)):
             self._add(new)
         found = [np.fromiter(map(self._numbers.__getitem__, row), np.int64, len(row)) for row in rows]
@@ -209,13 +215,11 @@ def count_links(texts: DataFrame, files: Broadcast) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(files)
         for batch in batches:
-            rows = aligner.numbers(batch.column("piece").to_pylist(), cut=False)
-            times = np.zeros(len(aligner.ends))
-            for row, n in zip(rows, batch.column("n").to_pylist()):
-                times[row] += n
-            each = np.repeat(times, np.diff(aligner.ends, prepend=0))
-            links, place = np.unique(aligner.links[each > 0], return_inverse=True)
-            n = np.bincount(place, each[each > 0], len(links)).astype(np.int64)
+            _, _, found, ends, _ = aligner.aligned(batch.column("piece").to_pylist())
+            times = np.repeat(batch.column("n").to_numpy(), np.diff(ends, prepend=0))
+            links, place = np.unique(found, return_inverse=True)
+            n = np.zeros(len(links), np.int64)
+            np.add.at(n, place, times)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (links >> 32, links & 0xFFFFFFFF, n)], ["a", "b", "n"])
 
     found = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))

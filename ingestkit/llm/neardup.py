@@ -167,7 +167,9 @@ def _crowd_links(crowds: DataFrame, texts: DataFrame, size: int, percent: int) -
                 found.append((key, ids[at]))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return against.unionByName(queries).groupBy("main", "_block", "_ask").applyInPandas(compare, "a long, b long")
+    # dealt by all three, whatever the plan before: the blocks of a crowd go to many tasks
+    dealt = against.unionByName(queries).repartition("main", "_block", "_ask")
+    return dealt.groupBy("main", "_block", "_ask").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(
