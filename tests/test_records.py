@@ -89,6 +89,15 @@ def test_latency_percentiles_are_nearest_ranks(spark):
         assert got[g] == (xs[-(-len(xs) // 2) - 1], xs[-(-95 * len(xs) // 100) - 1])
 
 
+def test_one_extreme_value_does_not_fill_a_range(spark):
+    values = [*range(20_000), 10**15]
+    df = spark.createDataFrame([("a", float(x)) for x in values], "g string, x double")
+    steps = replies.value_steps(df, "g", "x", 64).groupBy("_step").count()
+    assert steps.agg({"count": "max"}).first()[0] < 2 * len(values) / 64
+    found = replies.nearest_ranks(df, "g", "x", {"half": 0.5, "all": 1.0}).first()
+    assert (found["half"], found["all"]) == (10_000.0, 1e15)
+
+
 def test_field_census_matches_python(spark, sf001, odd):
     for folder in (sf001, odd):
         got = {r.field: (r.bodies, list(r.json_types)) for r in replies.envelope_field_census(spark, folder).collect()}
