@@ -1,68 +1,45 @@
 """Merging record versions into a keyed target table, batch by batch.
 
 The target holds one row per ``(dataset, record_id)``: its newest version.
-A merge inserts unknown keys and replaces a stored row only when the
-incoming version is later, or equally recent with a smaller payload (nulls
-last); it never deletes.  Each batch is one atomic commit of a
-``VersionedTable``, and a batch already merged is skipped.
+An incoming version replaces a record's row only when it is later, or equally
+recent with a smaller payload (nulls last); nothing is ever deleted.  A batch
+writes its own newest versions only, so its cost does not grow with the target.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ingestkit.operators.versioned import VersionedTable
+from ingestkit.operators.newest import SUMMARY_EVERY, add_batch, read_newest
 from ingestkit.plans.lookups import KEY, version_order
+from ingestkit.streaming.runner import drain
 
-TARGET = T.StructType(
-    [
-        T.StructField("dataset", T.StringType()),
-        T.StructField("record_id", T.StringType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("batch", T.IntegerType()),
-    ]
-)
+TARGET = "dataset string, record_id string, updated_at timestamp, payload string, batch int"
 
 
-def merge_versions(current: DataFrame, incoming: DataFrame, batch: int) -> DataFrame:
-    """The target after merging ``incoming`` (``dataset, record_id,
-    updated_at, payload``) as batch number ``batch``.
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version per record; of one version that came in several
+    batches, the first of them."""
+    best = versions.groupBy(*KEY).agg(F.min(F.struct(version_order().alias("v"), "batch")).alias("_w"))
+    return best.select(*KEY, "_w.v.updated_at", "_w.v.payload", "_w.batch")
 
-    The winner per key is the minimum of (version order, batch): the newest
-    version wins, and an identical version keeps the batch that wrote it
-    first.
-    """
-    new = incoming.select(*KEY, "updated_at", "payload", F.lit(batch).cast("int").alias("batch"))
-    both = current.select(*KEY, "updated_at", "payload", "batch").unionByName(new)
-    win = both.groupBy(*KEY).agg(F.min(F.struct(version_order().alias("v"), F.col("batch"))).alias("w"))
-    return win.select(
-        *KEY,
-        F.col("w.v.updated_at").alias("updated_at"),
-        F.col("w.v.payload").alias("payload"),
-        F.col("w.batch").alias("batch"),
-    )
 
-
-def merge_batch(spark: SparkSession, target: str, incoming: DataFrame, batch: int) -> bool:
-    """Merge one batch into the target table at ``target`` in one commit.
-    Returns False when the batch was merged before (nothing changes)."""
-    table = VersionedTable(spark, target, TARGET)
-    return table.commit(lambda cur: merge_versions(cur, incoming, batch), f"batch-{batch}")
+def merge_batch(spark: SparkSession, target: str, incoming: DataFrame, batch: int, every: int = SUMMARY_EVERY) -> None:
+    """Merge ``incoming`` (``dataset, record_id, updated_at, payload``) into the
+    table at ``target`` as batch number ``batch``.  Merging it again changes nothing."""
+    numbered = incoming.select(*KEY, "updated_at", "payload", F.lit(batch).cast("int").alias("batch"))
+    add_batch(target, numbered, batch, TARGET, newest_versions, every)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target, TARGET).read()
+    return read_newest(spark, target, TARGET, newest_versions)
 
 
 def run_merge_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Merge a stream of record versions into the target, one atomic commit
-    per micro-batch.  The commit is tagged with the micro-batch id, so a
-    micro-batch replayed after a failure finds its tag and changes nothing;
-    the ``batch`` column holds the micro-batch id plus one."""
-    from ingestkit.streaming.runner import drain
+    """Merge a stream of record versions into the target.  The ``batch`` column
+    holds the micro-batch id plus one; a micro-batch replayed after a failure
+    changes nothing."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
         merge_batch(df.sparkSession, target, df, int(batch_id) + 1)
