@@ -1,10 +1,10 @@
 """License scans with a positional index of rare words.
 
-Every notice and phrase is posted under its words with their positions.  A
-file is looked up by the words that are rarest in the corpus among those the
-notices use; a posting and the word's place in the file give the place where
-the notice would begin, and postings that agree on it are one find.  The
-notice's key phrase must then stand there word for word.
+Every license text and phrase is posted, with positions, under the words of its
+key phrase that are rarest in the corpus.  A file's words look these postings
+up; each gives the place where the text would begin, and only places on which
+all of a text's postings agree are finds.  The key phrase must then stand there
+word for word, and the share of the whole text that stands there is its score.
 """
 
 from __future__ import annotations
@@ -18,21 +18,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingestkit.llm import license_texts
+
 #: Phrases that name a license family.
 FAMILIES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Standard notices: label, text, and the phrase in it that must be present.
+#: Words under which a text is posted, at most.
+POSTED = 4
+
+#: Standard texts and notices: label, text, and the phrase in it that must be present.
 NOTICES = [
     ("mit-notice", "Released under the MIT License", "under the MIT License"),
-    ("mit-grant", "Permission is hereby granted, free of charge, to any person obtaining a copy", "hereby granted, free of charge"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0"),
+    ("mit-grant", license_texts.MIT, "hereby granted, free of charge"),
+    ("apache-2.0", license_texts.APACHE_HEADER, "Apache License, Version 2.0"),
     ("gpl-2.0", "licensed under the GNU General Public License, version 2", "General Public License, version 2"),
     ("gpl-3.0", "licensed under the GNU General Public License, version 3", "General Public License, version 3"),
     ("lgpl", "licensed under the GNU Lesser General Public License", "Lesser General Public License"),
     ("agpl", "licensed under the GNU Affero General Public License", "Affero General Public License"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "Redistribution and use in source and binary forms"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose", "copy, modify, and/or distribute this software"),
+    ("bsd", license_texts.BSD, "Redistribution and use in source and binary forms"),
+    ("bsd-3-clause", license_texts.BSD_NAME_CLAUSE, "may be used to endorse or promote products derived from this software"),
+    ("isc", license_texts.ISC, "copy, modify, and/or distribute this software"),
+    ("zlib", license_texts.ZLIB, "you must not claim that you wrote the original software"),
+    ("unlicense", license_texts.UNLICENSE, "free and unencumbered software"),
     ("cc-by-4.0", "Licensed under CC BY 4.0", "CC BY 4.0"),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "CC BY-SA 4.0"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "CC BY-NC 4.0"),
@@ -91,10 +99,10 @@ def document_frequencies(docs: DataFrame, text: str, vocabulary: frozenset[bytes
 
 
 class RareWordIndex:
-    """Postings ``word -> (template, position)`` under the rarest words only.
+    """Postings ``word -> (template, position)`` under each template's rarest words.
 
-    Each template is posted under the rarest word of its key phrase, which
-    every file that holds the phrase has, so the lookup misses none.
+    The words are taken from the key phrase, which every file with a find holds
+    as a whole, so that the lookup misses none.
     """
 
     def __init__(self, found: list[Template], total: int, frequencies: Mapping[bytes, int]) -> None:
@@ -104,24 +112,41 @@ class RareWordIndex:
         }
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, item in enumerate(found):
-            at = max(range(len(item.key)), key=lambda i: self.idf[item.key[i]])
-            self.postings[item.key[at]].append((number, item.key_at + at))
-        self.rare = frozenset(self.postings)
+            rarest = sorted(range(len(item.key)), key=lambda i: -self.idf[item.key[i]])[:POSTED]
+            for at in rarest:
+                self.postings[item.key[at]].append((number, item.key_at + at))
+        self.rarest_first = sorted(self.postings, key=self.idf.__getitem__, reverse=True)
+        self.posted = frozenset(self.postings)
         self.weights = [sum(self.idf[word] for word in item.words) for item in found]
 
+    def starts(self, words: list[bytes]) -> dict[int, set[int]]:
+        """Where each template would begin, by all of its postings.
+
+        The file's rarest words are looked up first, so that a template is given
+        up before the places of its common words are compared.
+        """
+        held = self.posted.intersection(words)
+        if not held:
+            return {}
+        places: dict[bytes, list[int]] = {word: [] for word in held}
+        for place, word in enumerate(words):
+            if word in held:
+                places[word].append(place)
+        agreed: dict[int, set[int]] = {}
+        for word in self.rarest_first:
+            for number, at in self.postings[word]:
+                if agreed.get(number, True):
+                    starts = {place - at for place in places.get(word, ())}
+                    agreed[number] = agreed[number] & starts if number in agreed else starts
+        return agreed
+
     def scan(self, text: str | None) -> tuple:
         """Counts, first and last place of the family phrases, labels, score."""
         words = license_words(text)
         places, labels, families, score = [], set(), set(), 0.0
-        if not self.rare.isdisjoint(words):
-            starts = {
-                (number, place - at)
-                for place, word in enumerate(words)
-                if word in self.rare
-                for number, at in self.postings[word]
-            }
-            for number, start in starts:
-                item = self.templates[number]
+        for number, starts in self.starts(words).items():
+            item = self.templates[number]
+            for start in starts:
                 key_at = start + item.key_at
                 if key_at < 0 or tuple(words[key_at : key_at + len(item.key)]) != item.key:
                     continue

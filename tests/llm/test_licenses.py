@@ -2,7 +2,8 @@
 
 import re
 
-from ingestkit.llm.licenses import FAMILIES, scan_licenses
+from ingestkit.llm import license_texts
+from ingestkit.llm.licenses import FAMILIES, NOTICES, POSTED, RareWordIndex, license_words, scan_licenses, templates
 
 TEXTS = [
     None,
@@ -44,3 +45,29 @@ def test_families_equal_a_full_search(spark):
     assert rows[6].labels == "gpl"
     assert rows[7].labels == "all-rights-reserved,cc-by-nc-4.0"
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_every_notice_is_found_in_its_text(spark):
+    """Whole, with one word changed, and with the words of the key phrase in another order."""
+    texts = []
+    for label, text, key in NOTICES:
+        texts += [(label, "whole", f"Copyright: someone.\n{text}\nimport os")]
+        texts += [(label, "mixed", " ".join(reversed(key.split())))]
+    texts += [("mit-grant", "changed", license_texts.MIT.replace("NONINFRINGEMENT", "nothing"))]
+    docs = spark.createDataFrame(texts, "label string, kind string, text string")
+    for row in scan_licenses(docs).collect():
+        found = row.license.labels.split(",")
+        if row.kind == "mixed":
+            assert row.label not in found
+        else:
+            assert row.label in found
+            assert (row.license.score == 1) == (row.kind == "whole")
+
+
+def test_places_are_those_on_which_all_rare_words_agree():
+    known = templates(FAMILIES, NOTICES)
+    index = RareWordIndex(known, 100, {b"license": 90, b"the": 100})
+    for number, item in enumerate(known):
+        assert sum(number == posted for places in index.postings.values() for posted, _ in places) == min(POSTED, len(item.key))
+    mit = next(number for number, item in enumerate(known) if item.label == "mit")
+    assert index.starts(license_words("mit x license mit license license mit"))[mit] == {3}
