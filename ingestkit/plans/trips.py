@@ -84,4 +84,8 @@ def unit_trips(spark: SparkSession, folder: str, gap_ms: int = GAP_MS) -> DataFr
     from the telemetry topic and the track lists together."""
     use_utc(spark)
     reports = position_reports(read_table(spark, folder, "topic_records"), read_table(spark, folder, "list_entries"))
-    return split_trips(single_reports(reports), f"{work_dir(spark, 'unit_trips')}/legs", gap_ms)
+    base = work_dir(spark, "unit_trips")
+    # decoded once, though a report is looked at from both sides of the join
+    single = single_reports(reports)
+    single.write.mode("errorifexists").parquet(f"{base}/reports")
+    return split_trips(spark.read.schema(single.schema).parquet(f"{base}/reports"), f"{base}/legs", gap_ms)
