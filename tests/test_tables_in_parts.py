@@ -5,12 +5,13 @@ import tempfile
 import pytest
 
 from ingestkit.sources.tables import read_table
-from ingestkit.streaming import landing, words
+from ingestkit.streaming import landing, liststore, words
 from tests.oracle import rows
 
 JOBS = [
     words.console_batch_print,
     landing.line_stream_landing,
+    liststore.list_store_stream_ingest,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
