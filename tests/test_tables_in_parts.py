@@ -12,6 +12,7 @@ JOBS = [
     words.console_batch_print,
     landing.line_stream_landing,
     liststore.list_store_stream_ingest,
+    landing.list_stream_ingest,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
