@@ -13,6 +13,7 @@ JOBS = [
     landing.line_stream_landing,
     liststore.list_store_stream_ingest,
     landing.list_stream_ingest,
+    words.processing_time_batches,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
