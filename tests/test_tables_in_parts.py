@@ -14,6 +14,7 @@ JOBS = [
     liststore.list_store_stream_ingest,
     landing.list_stream_ingest,
     words.processing_time_batches,
+    words.running_word_totals,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
