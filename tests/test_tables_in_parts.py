@@ -15,6 +15,7 @@ JOBS = [
     landing.list_stream_ingest,
     words.processing_time_batches,
     words.running_word_totals,
+    words.sliding_word_counts,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
