@@ -16,6 +16,7 @@ JOBS = [
     words.processing_time_batches,
     words.running_word_totals,
     words.sliding_word_counts,
+    words.socket_batch_word_count,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
