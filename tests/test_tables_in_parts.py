@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from ingestkit.sources.tables import read_table
-from ingestkit.streaming import landing, liststore, words
+from ingestkit.streaming import enrich, landing, liststore, words
 from tests.oracle import rows
 
 JOBS = [
@@ -17,6 +17,7 @@ JOBS = [
     words.running_word_totals,
     words.sliding_word_counts,
     words.socket_batch_word_count,
+    enrich.stream_lookup_enrich,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
