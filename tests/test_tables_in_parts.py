@@ -18,6 +18,7 @@ JOBS = [
     words.sliding_word_counts,
     words.socket_batch_word_count,
     enrich.stream_lookup_enrich,
+    landing.topic_ingest_resumable,
 ]
 TABLES = ["line_feed", "list_entries", "list_store", "topic_records", "lookup_calls", "dataset_records"]
 
