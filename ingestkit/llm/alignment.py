@@ -17,7 +17,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
@@ -181,10 +181,11 @@ class Aligner:
         return np.diff(sums[self.ends], axis=0, prepend=0) if len(values) else np.zeros((len(self.ends), values.shape[1]))
 
 
-@cache
-def _aligner(files: Broadcast) -> Aligner:
-    """One per worker."""
-    return Aligner(*files.value)
+@lru_cache(maxsize=1)
+def _aligner(first: bytes, second: bytes) -> Aligner:
+    """One per worker.  It is found by what the files hold, so a worker that
+    serves one job after the other does not gather one for each."""
+    return Aligner(first, second)
 
 
 def _read(path: str | None, name: str) -> bytes:
@@ -199,7 +200,7 @@ def count_links(texts: DataFrame, files: Broadcast) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = _aligner(files), Counter()
+        aligner, seen = _aligner(*files.value), Counter()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 for text in aligner.kept(batch.column("_text").slice(start, TEXTS).to_pylist()):
@@ -213,7 +214,7 @@ def count_links(texts: DataFrame, files: Broadcast) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
+        aligner = _aligner(*files.value)
         for batch in batches:
             _, _, found, ends, _ = aligner.aligned(batch.column("piece").to_pylist())
             times = np.repeat(batch.column("n").to_numpy(), np.diff(ends, prepend=0))
@@ -259,17 +260,19 @@ def align_tokenizers(
     table = count_links(texts.select("_text"), files).toPandas().astype("int64").sort_values(["a", "b"])
     best = table["n"] == table.groupby("b")["n"].transform("max")
     known = (table["a"].to_numpy() << 32) | table["b"].to_numpy()
-    links = context.broadcast((known, np.column_stack([best.to_numpy(np.int64), table["n"].to_numpy()])))
+    weights = np.column_stack([best.to_numpy(np.int64), table["n"].to_numpy()])
+    # the last row is for links behind all known ones
+    links = context.broadcast((known, np.concatenate([weights, np.zeros((1, 2), np.int64)])))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (known, weights) = _aligner(files), links.value
+        aligner, (known, weights) = _aligner(*files.value), links.value
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
                 rows = aligner.numbers(part.column("_text").to_pylist())
                 groups = [";".join(map(aligner.groups.__getitem__, row.tolist())) for row in rows]
                 # links that no sound text has are not in the table, and not asked for
-                at = np.searchsorted(known, aligner.links).clip(max=len(known) - 1)
+                at = np.searchsorted(known, aligner.links)
                 of_piece = np.column_stack([aligner.sizes, aligner.sizes[:, 2], aligner.totals(weights[at])])
                 counts = np.array([of_piece[row].sum(axis=0) for row in rows], np.int64)
                 columns = [part.column("_key"), pa.array(groups, pa.string()), *map(pa.array, counts.T)]

@@ -93,3 +93,14 @@ def test_ends_that_both_have():
 
 def test_no_rows(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_aligner_for_jobs_with_the_same_files(spark, tokenizers):
+    files = [alignment._read(None, name) for name in (FIRST_FILE, SECOND_FILE)]
+    context = spark.sparkContext
+    one, other = (context.broadcast(tuple(bytes(bytearray(file)) for file in files)) for _ in range(2))
+    assert alignment._aligner(*one.value) is alignment._aligner(*other.value)
+
+
+def test_no_text_that_both_give_back(spark, tokenizers):
+    check(spark, tokenizers, ["lower▁bar stays out", None])
