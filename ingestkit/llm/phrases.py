@@ -34,6 +34,9 @@ from ingestkit.operators.ranking import top_k
 #: at a time, and distinct grams that it holds before it packs them.
 BUCKET_BYTES, PART_BYTES, HELD = 8 << 20, 4 << 20, 1_000_000
 
+#: Grams that are Python objects at a time while they are dealt to buckets.
+HASHED = 50_000
+
 #: Parts in which a group's phrases are ranked first.
 PARTS = 16
 
@@ -98,13 +101,13 @@ def _summed(grams: pa.Table) -> pa.Table:
 def _packed(grams: pa.Table, buckets: int) -> pa.Table:
     """The grams dealt to buckets, one compressed block for each."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    names = _whole(grams["gram"]).to_numpy(zero_copy_only=False)
-    dealt = (pd.util.hash_array(names, categorize=False) % np.uint64(buckets)).astype(np.int32)
+    whole = pa.RecordBatch.from_arrays([_whole(x) for x in grams.columns], schema=_GRAMS)
+    parts = [whole.column("gram").slice(i, HASHED) for i in range(0, max(1, len(grams)), HASHED)]
+    hashes = [pd.util.hash_array(part.to_numpy(zero_copy_only=False), categorize=False) for part in parts]
+    dealt = (np.concatenate(hashes) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(dealt, kind="stable")
     numbers, starts = np.unique(dealt[order], return_index=True)
-    batch = pa.RecordBatch.from_arrays([_whole(x) for x in grams.take(order).columns], schema=_GRAMS)
-    sizes = np.diff(np.append(starts, len(order)))
-    blocks = [compress(batch.slice(start, size).serialize()) for start, size in zip(starts.tolist(), sizes.tolist())]
+    blocks = [compress(whole.take(pa.array(rows)).serialize()) for rows in np.split(order, starts[1:])] if len(order) else []
     return _rows(bucket=pa.array(numbers, pa.int32()), block=pa.array(blocks, pa.binary()))
 
 
@@ -140,6 +143,14 @@ def _is_whole(grams: pa.ChunkedArray, words: int) -> pa.ChunkedArray:
 def _dealt(texts: DataFrame, longest: int, buckets: int) -> DataFrame:
     """The longest grams of all texts in packed blocks."""
 
+    def packed(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        grams = _summed(pa.concat_tables(held))
+        held.clear()
+        rows = _packed(grams, buckets).to_batches()
+        del grams
+        pa.default_memory_pool().release_unused()
+        return rows
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
@@ -149,10 +160,9 @@ def _dealt(texts: DataFrame, longest: int, buckets: int) -> DataFrame:
                 part = batch.slice(start, end - start)
                 held.append(_longest_grams(part.column("_text"), part.column("_group"), longest))
                 if sum(map(len, held)) > HELD:
-                    yield from _packed(_summed(pa.concat_tables(held)), buckets).to_batches()
-                    held.clear()
+                    yield from packed(held)
         if sum(map(len, held)):
-            yield from _packed(_summed(pa.concat_tables(held)), buckets).to_batches()
+            yield from packed(held)
 
     return texts.mapInArrow(pack, _FIELDS)
 
@@ -165,7 +175,12 @@ def _counter(words: int, least: int, buckets: int) -> Callable[[pa.Table], pa.Ta
         grams = _summed(_unpacked(bucket["block"]))
         often = grams.filter(pc.and_(_is_whole(grams["gram"], words), pc.greater_equal(grams["n"], least)))
         rows = _rows(**{name: _whole(often[name]) for name in _GRAMS.names})
-        return pa.concat_tables([rows, _packed(_shortened(grams, words), buckets)]) if words else rows
+        if words:
+            grams = _shortened(grams, words)
+            rows = pa.concat_tables([rows, _packed(grams, buckets)])
+        del grams
+        pa.default_memory_pool().release_unused()
+        return rows
 
     return count
 

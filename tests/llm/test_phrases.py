@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
+from ingestkit.llm import phrases
 from ingestkit.llm.phrases import collocations
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -74,3 +78,17 @@ def test_longer_phrases_and_a_short_list(spark):
 def test_no_words(spark):
     assert check(spark, [(None, None), (" . ", "en")]) == []
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_packing_holds_few_grams_as_objects():
+    size = 200_000
+    names = pa.array([b"en\tword%d of" % i for i in range(size)])
+    grams = pa.table([names, pa.array(range(size)), pa.array([0] * size)], schema=phrases._GRAMS)
+    tracemalloc.start()
+    try:
+        packed = phrases._packed(grams, 64)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 80 * size
+    assert phrases._unpacked(packed["block"]).sort_by("n").equals(grams)
