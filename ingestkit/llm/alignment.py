@@ -81,7 +81,21 @@ def align(first: list[int], second: list[int]) -> list[tuple[int, int]]:
     tokens of either list up to each end that both have."""
     of_first = dict(zip(accumulate(first), range(1, len(first) + 1)))
     of_second = dict(zip(accumulate(second), range(1, len(second) + 1)))
-    return [(of_first[end], of_second[end]) for end in sorted(of_first.keys() & of_second.keys())]
+    # ends only rise, and dictionaries keep that order
+    both = [*filter(of_second.__contains__, of_first)]
+    return [*zip(map(of_first.__getitem__, both), map(of_second.__getitem__, both))]
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``values``, of which ``ends`` has the ends."""
+    sums = np.concatenate([np.zeros_like(values[:1]), np.cumsum(values, axis=0)]) if len(values) else values
+    return np.diff(sums[ends], axis=0, prepend=0) if len(values) else np.zeros((len(ends), values.shape[1]), values.dtype)
+
+
+def _marked(size: int, mark: str, last: str) -> np.ndarray:
+    """All ids below ``size`` as text: in the first row with ``mark`` behind
+    them, in the second with ``last``."""
+    return np.array([[f"{number}{behind}" for number in range(size)] for behind in (mark, last)], object)
 
 
 class Aligner:
@@ -89,7 +103,7 @@ class Aligner:
 
     ``groups`` has the text of a piece's groups, ``sizes`` its tokens of either
     kind and its groups, and ``links`` all links in a row, those of a piece
-    before ``ends``.
+    before ``ends``.  ``worth`` adds up the weights of a piece's links.
     """
 
     def __init__(self, first: bytes, second: bytes):
@@ -98,11 +112,25 @@ class Aligner:
         # ids follow the order of the merges, so they serve as ranks
         ranks = {token: number for number, token in self._bytes[0].items()}
         self._first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._sizes = tuple(
+            np.array([len(table.get(number, b"")) for number in range(max(table) + 1)], np.int64) for table in self._bytes
+        )
+        self._names = _marked(len(self._sizes[0]), ",", "|"), _marked(len(self._sizes[1]), ",", ";")
         self._numbers: dict[str, int] = {}
         self.groups: list[str] = []
         self.sound, self.used = np.zeros(0, bool), np.zeros(0, np.int64)
         self.sizes = np.zeros((0, 3), np.int64)
         self.links, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.weigh(np.zeros(0, np.int64), np.zeros((1, 2), np.int64))
+
+    def weigh(self, known: np.ndarray, weights: np.ndarray) -> None:
+        """Take other weights for links: those of ``known``, which is sorted,
+        and a last row for links behind all of them."""
+        self._known, self._weights = known, weights
+        self.worth = self.totals(self._weights_of(self.links))
+
+    def _weights_of(self, links: np.ndarray) -> np.ndarray:
+        return self._weights[np.searchsorted(self._known, links)]
 
     def _forget(self) -> None:
         """Keep the half of the pieces that is used most, or less on ties."""
@@ -112,11 +140,12 @@ class Aligner:
         self.groups = [*compress(self.groups, kept)]
         self.links, self.ends = self.links[np.repeat(kept, each)], np.cumsum(each[kept])
         self.sound, self.sizes, self.used = self.sound[kept], self.sizes[kept], self.used[kept]
+        self.worth = self.worth[kept]
 
-    def aligned(self, new: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Iterator[str]]:
+    def aligned(self, new: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
         """Encode pieces and align them as one text: which are sound, their
-        tokens of either kind, all links, where each piece's links end, and the
-        text of every group."""
+        tokens of either kind, all links, where each piece's links end, and for
+        ``_written`` the ids of either kind with the last tokens of every group."""
         spaced = [f" {piece}" for piece in new]
         first = [*map(self._first.encode_ordinary, spaced)]
         second = self._second.encode(new, num_threads=1)
@@ -124,30 +153,39 @@ class Aligner:
         if not self._same(first, second, spaced):
             sound = np.array([self._same([a], [b], [piece]) for a, b, piece in zip(first, second, spaced)])
             first, second = ([row if same else [] for row, same in zip(rows, sound)] for rows in (first, second))
-        a, b = [*chain.from_iterable(first)], [*chain.from_iterable(second)]
-        of_first, of_second = self._bytes
-        ends = align([len(of_first[x]) for x in a], [len(of_second[x]) for x in b])
-        in_a, in_b = [*map(str, a)], [*map(str, b)]
-        groups = (
-            f"{in_a[i]}|{in_b[j]}" if k - i == m - j == 1 else f"{','.join(in_a[i:k])}|{','.join(in_b[j:m])}"
-            for (i, j), (k, m) in pairwise([(0, 0), *ends])
-        )
-        last = np.array(ends, np.int64).reshape(-1, 2) - 1
-        links = np.array(a, np.int64)[last[:, 0]] << 32 | np.array(b, np.int64)[last[:, 1]]
+        a, b = (np.fromiter(chain.from_iterable(rows), np.int64) for rows in (first, second))
+        ends = align(self._sizes[0][a].tolist(), self._sizes[1][b].tolist())
+        last = np.fromiter(chain.from_iterable(ends), np.int64, 2 * len(ends)).reshape(-1, 2) - 1
+        links = a[last[:, 0]] << 32 | b[last[:, 1]]
         sizes = np.array([[*map(len, first)], [*map(len, second)]]).T
         until = np.searchsorted(last[:, 0], np.cumsum(sizes[:, 0]))
-        return sound, sizes, links, until, groups
+        return sound, sizes, links, until, (a, b, last)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, last: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """The text of every piece's groups.  In it, the ids of a group's first
+        kind stand before those of the second, each with the mark behind it."""
+        (of_a, of_b), (ends_a, ends_b) = np.diff(last, axis=0, prepend=-1).T, last.T + 1
+        closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        closes_a[last[:, 0]] = closes_b[last[:, 1]] = 1
+        names = np.empty(len(a) + len(b), object)
+        names[np.arange(len(a)) + np.repeat(ends_b - of_b, of_a)] = self._names[0][closes_a, a]
+        names[np.arange(len(b)) + np.repeat(ends_a, of_b)] = self._names[1][closes_b, b]
+        names = names.tolist()
+        places = np.cumsum([0, *map(len, names)])[np.cumsum(sizes.sum(axis=1))].tolist()
+        text = "".join(names)
+        # without the mark behind the last group
+        return [text[i : k - (k > i)] for i, k in pairwise([0, *places])]
 
     def _add(self, new: list[str]) -> None:
         sound, sizes, links, until, found = self.aligned(new)
-        groups = [*found]
-        self.groups += [";".join(groups[i:k]) for i, k in pairwise([0, *until.tolist()])]
+        self.groups += self._written(*found, sizes)
         self._numbers.update(zip(new, range(len(self._numbers), len(self.groups))))
         self.ends = np.concatenate([self.ends, until + len(self.links)])
         self.links = np.concatenate([self.links, links])
         self.sizes = np.concatenate([self.sizes, np.column_stack([sizes, np.diff(until, prepend=0)])])
         self.sound = np.concatenate([self.sound, sound])
         self.used = np.concatenate([self.used, np.zeros(len(new), np.int64)])
+        self.worth = np.concatenate([self.worth, _sums(self._weights_of(links), until)])
 
     def _same(self, first: list[list[int]], second: list[list[int]], texts: list[str]) -> bool:
         """Whether the tokens of both give the texts back."""
@@ -177,8 +215,7 @@ class Aligner:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For every piece, the sum of the ``values`` of its links."""
-        sums = np.concatenate([np.zeros_like(values[:1]), np.cumsum(values, axis=0)]) if len(values) else values
-        return np.diff(sums[self.ends], axis=0, prepend=0) if len(values) else np.zeros((len(self.ends), values.shape[1]))
+        return _sums(values, self.ends)
 
 
 @lru_cache(maxsize=1)
@@ -265,15 +302,15 @@ def align_tokenizers(
     links = context.broadcast((known, np.concatenate([weights, np.zeros((1, 2), np.int64)])))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (known, weights) = _aligner(*files.value), links.value
+        aligner = _aligner(*files.value)
+        # links that no sound text has are not in the table, and not asked for
+        aligner.weigh(*links.value)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
                 rows = aligner.numbers(part.column("_text").to_pylist())
                 groups = [";".join(map(aligner.groups.__getitem__, row.tolist())) for row in rows]
-                # links that no sound text has are not in the table, and not asked for
-                at = np.searchsorted(known, aligner.links)
-                of_piece = np.column_stack([aligner.sizes, aligner.sizes[:, 2], aligner.totals(weights[at])])
+                of_piece = np.column_stack([aligner.sizes, aligner.sizes[:, 2], aligner.worth])
                 counts = np.array([of_piece[row].sum(axis=0) for row in rows], np.int64)
                 columns = [part.column("_key"), pa.array(groups, pa.string()), *map(pa.array, counts.T)]
                 yield pa.RecordBatch.from_arrays(columns, ["_key", "groups", *COUNTS])

@@ -86,6 +86,19 @@ def test_forgotten_pieces_are_aligned_again(spark, tokenizers, monkeypatch):
         assert len(aligner.groups) < 12
 
 
+def test_weights_are_kept_with_their_pieces(tokenizers, monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 6)
+    aligner = alignment.Aligner(*(alignment._read(None, name) for name in (FIRST_FILE, SECOND_FILE)))
+    aligner.numbers(["one two, three"])
+    known = np.sort(np.unique(aligner.links))[::2]
+    weights = np.arange(2 * len(known) + 2).reshape(-1, 2)
+    aligner.weigh(known, weights)
+    for text in ["four five", "two, six seven", "one two, nine", "ten two, one"] * 2:
+        aligner.numbers([text])
+        assert (aligner.worth == aligner.totals(weights[np.searchsorted(known, aligner.links)])).all()
+        assert len(aligner.worth) == len(aligner.groups)
+
+
 def test_ends_that_both_have():
     assert align([2, 3, 1], [1, 1, 4]) == [(1, 2), (3, 3)]
     assert align([], []) == []
