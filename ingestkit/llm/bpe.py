@@ -36,8 +36,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MOST_FREQUENT, MOST_CHARS = 400_000, 64
 # Python's \s also has the separators 1C-1F, which the split pattern counts as symbols.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+# A word is read once, whether punctuation ends it or the piece goes on behind it.
 _PIECES = re.compile(
-    rf"\n(?={_OTHER})| ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[.,;:!?])|{_SPACE}*{_OTHER}+|{_SPACE}+$"
+    rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?:(?=[.,;:!?])|{_OTHER}*+)|\n(?={_OTHER})|{_SPACE}*+{_OTHER}++|{_SPACE}+$"
 )
 
 

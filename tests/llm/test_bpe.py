@@ -29,6 +29,11 @@ def test_pieces_can_be_encoded_apart(encoder):
         assert [x for piece in pieces(text) for x in encoder.encode_ordinary(piece)] == encoder.encode_ordinary(text)
 
 
+def test_words_end_at_punctuation_and_go_on_behind_other_signs():
+    found = pieces("one, two-three's  four4\n\nfive!six \n")
+    assert found == ["one", ",", " two-three's", "  four4", "\n\nfive!six", " \n"]
+
+
 def test_ids_and_round_trip(spark, ranks, encoder):
     texts = ["", None, " ", "Hello world, hello  world\n\n", "naïve ✓ 𝄞 \x00", "the " * 40_000, "x" * 3000, "<|endoftext|>"]
     texts += [f"common words and rare{i} ones" for i in range(50)]
