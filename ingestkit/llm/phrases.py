@@ -13,6 +13,8 @@ together with the longer gram: it counts where counts are needed, but is no
 phrase of its own.
 
 Grams travel packed, a block for each bucket, and a bucket's size is bounded.
+What was found often enough goes along with them from one length to the next, so
+that no length has to be stored before the last one is counted.
 """
 
 from __future__ import annotations
@@ -50,8 +52,8 @@ _KIND[[*b".,;:!?", *range(10, 14)]] = _BREAK
 #: A gram is its group's name, URL-encoded, a tab, and its words with spaces between.
 #: ``most`` is the count of its most frequent way on.
 _GRAMS = pa.schema([("gram", pa.binary()), ("n", pa.int64()), ("most", pa.int64())])
-_OUT = pa.schema([("bucket", pa.int32()), ("block", pa.binary()), *_GRAMS])
-_FIELDS = "bucket int, block binary, gram binary, n long, most long"
+_OUT = pa.schema([("bucket", pa.int32()), ("block", pa.binary()), *_GRAMS, ("words", pa.int32())])
+_FIELDS = "bucket int, block binary, gram binary, n long, most long, words int"
 
 
 def _longest_grams(texts: pa.Array, groups: pa.Array, longest: int) -> pa.Table:
@@ -100,7 +102,7 @@ def _summed(grams: pa.Table) -> pa.Table:
 
 def _packed(grams: pa.Table, buckets: int) -> pa.Table:
     """The grams dealt to buckets, one compressed block for each."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=3).compress
     whole = pa.RecordBatch.from_arrays([_whole(x) for x in grams.columns], schema=_GRAMS)
     parts = [whole.column("gram").slice(i, HASHED) for i in range(0, max(1, len(grams)), HASHED)]
     hashes = [pd.util.hash_array(part.to_numpy(zero_copy_only=False), categorize=False) for part in parts]
@@ -169,12 +171,15 @@ def _dealt(texts: DataFrame, longest: int, buckets: int) -> DataFrame:
 
 def _counter(words: int, least: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
     """For the blocks of a bucket, its frequent grams of ``words`` words and
-    what all its grams add to the nodes that are one word shorter."""
+    what all its grams add to the nodes that are one word shorter.  The frequent
+    longer grams that came with the blocks go on as they are."""
 
     def count(bucket: pa.Table) -> pa.Table:
-        grams = _summed(_unpacked(bucket["block"]))
+        longer = bucket.filter(pc.is_valid(bucket["gram"])).select(_OUT.names).cast(_OUT)
+        grams = _summed(_unpacked(bucket["block"].drop_null()))
         often = grams.filter(pc.and_(_is_whole(grams["gram"], words), pc.greater_equal(grams["n"], least)))
-        rows = _rows(**{name: _whole(often[name]) for name in _GRAMS.names})
+        same = {"bucket": pa.repeat(bucket["bucket"][0], len(often)), "words": pa.repeat(pa.scalar(words, pa.int32()), len(often))}
+        rows = pa.concat_tables([longer, _rows(**same, **{name: _whole(often[name]) for name in _GRAMS.names})])
         if words:
             grams = _shortened(grams, words)
             rows = pa.concat_tables([rows, _packed(grams, buckets)])
@@ -194,15 +199,10 @@ def gram_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
-    blocks, found = _dealt(texts, longest, buckets), []
+    rows = _dealt(texts, longest, buckets)
     for words in range(longest, -1, -1):
-        level = written(blocks.groupBy("bucket").applyInArrow(_counter(words, least, buckets), _FIELDS), "grams")
-        found.append(level.filter("gram is not null").select("gram", "n", "most", F.lit(words).alias("words")))
-        blocks = level.filter("block is not null")
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
-    return counts
+        rows = rows.groupBy("bucket").applyInArrow(_counter(words, least, buckets), _FIELDS)
+    return rows.select("gram", "n", "most", "words")
 
 
 def collocations(

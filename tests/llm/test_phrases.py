@@ -4,6 +4,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -92,3 +93,14 @@ def test_packing_holds_few_grams_as_objects():
         tracemalloc.stop()
     assert most < 80 * size
     assert phrases._unpacked(packed["block"]).sort_by("n").equals(grams)
+
+
+def test_rare_phrases_are_not_stored(spark):
+    chosen = random.Random(6)
+    words = [f"{chosen.getrandbits(40):x}" for _ in range(20_000)]
+    rows = [(" ".join(chosen.choices(words, k=1000)), "en") for _ in range(100)]
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    stored = lambda: sum(file.stat().st_size for file in root.rglob("*.parquet"))
+    before = stored()
+    assert collocations(spark.createDataFrame(rows, "text string, lang string")).count() == 0
+    assert stored() - before < sum(len(text) for text, _ in rows) / 4
