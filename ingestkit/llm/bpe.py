@@ -15,8 +15,8 @@ import base64
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import cache
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -51,13 +51,23 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Token bytes and ids of a rank file; by default ``RANK_FILE`` in the
     folder that the environment variable ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return _parsed(lines)
 
 
-@cache
-def _encoder(ranks) -> tiktoken.Encoding:
-    """One encoder per worker for a broadcast rank table."""
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+def _parsed(lines: Iterable[bytes]) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def _listed(ranks: Mapping[bytes, int]) -> bytes:
+    """The lines of a rank file."""
+    return b"\n".join(b"%b %d" % (base64.b64encode(token), rank) for token, rank in ranks.items())
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> tiktoken.Encoding:
+    """One encoder per worker.  It is found by the lines of its rank file, so a
+    worker that serves one job after the other does not gather one for each."""
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=_parsed(ranks.splitlines()), special_tokens={})
 
 
 def _packed(encoder: tiktoken.Encoding, piece: str) -> bytes:
@@ -70,7 +80,7 @@ def _encoded(words: DataFrame, ranks) -> DataFrame:
     others = [name for name in words.columns if name != "piece"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _encoder(ranks), {}
+        encoder, known = _encoder(ranks.value), {}
         for batch in batches:
             found = batch.column("piece").to_pylist()
             for piece in set(found).difference(known):
@@ -125,7 +135,7 @@ def encode(
     ``docs`` has one row in the result, repeated rows and null keys included.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(dict(ranks))
+    shared = context.broadcast(_listed(ranks))
     whole = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.col(key), whole.alias("_text")).withColumn("_doc", F.xxhash64(F.col(key), F.col("_text")))
     frequent = context.broadcast(_frequent(keyed, shared, most))
@@ -155,7 +165,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def assembled(texts: pa.Array, places: pa.Array, ids: pa.Array) -> pa.Array:
-        encoder, expand = _encoder(shared), zstandard.ZstdDecompressor().decompress
+        encoder, expand = _encoder(shared.value), zstandard.ZstdDecompressor().decompress
         kind = np.min_scalar_type(encoder.max_token_value)
         known, rows = frequent.value, []
         for value, at, more in zip(texts.to_pylist(), places.to_pylist(), ids.to_pylist()):

@@ -6,6 +6,7 @@ import sys
 import pytest
 import tiktoken
 
+from ingestkit.llm import bpe
 from ingestkit.llm.bpe import PATTERN, decode, encode, load_ranks, pieces
 
 
@@ -60,3 +61,8 @@ def test_null_ids_have_no_bytes(spark, ranks):
     rows = spark.createDataFrame([(1, None), (2, []), (3, [5])], "doc_id long, ids array<int>")
     token = next(token for token, rank in ranks.items() if rank == 5)
     assert {r.doc_id: r.bytes and bytes(r.bytes) for r in decode(rows, ranks).collect()} == {1: None, 2: b"", 3: token}
+
+
+def test_one_encoder_for_jobs_with_the_same_ranks(spark, ranks):
+    one, other = (spark.sparkContext.broadcast(bpe._listed(dict(ranks))) for _ in range(2))
+    assert bpe._encoder(one.value) is bpe._encoder(other.value)
