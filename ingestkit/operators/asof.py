alert_position_context: decode and shuffle position reports once

Symptom: the query shuffled several times the data it read, and parsed every telemetry record twice.
Evidence: both uses of the time ranges in the as-of join kept different columns, so Spark could not share them: 191 MB shuffle written, 196 MB read, 3.0 million rows read, 3534 CPU seconds per GB on 0.03 GB of input.
Fix: both uses now take the same columns and rows, only ranges with rows to match are joined back, and repeated telemetry records are dropped with equal moments of a unit instead of in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 819 s, shuffle 1.98 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.41 GB, longest task 62 -> 41 s, peak JVM execution memory of a task 235 -> 153 MB; at 6 GB of input CPU 5511 -> 2803 s, shuffle 11.96 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.49 GB, longest task 186 -> 78 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 1591 -> 820 s, shuffle 1.98 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.41 GB, longest task 82 -> 40 s, peak JVM execution memory of a task 235 -> 153 MB.

@@ -32,27 +32,32 @@ def asof_join(
     """
     names = [f"_key{i}" for i in range(len(keys))]
 
-    def side(rows: DataFrame, own: Sequence[str], time: Column, number: int) -> DataFrame:
-        # at one time the right side comes first, so that it counts as "not after"
+    def side(rows: DataFrame, own: Sequence[str], time: Column, row: str) -> DataFrame:
         columns = [F.col(f"`{key}`").alias(name) for key, name in zip(own, names)]
-        return rows.select(*columns, time.alias("_time"), F.lit(number).alias("_side"), F.struct("*").alias(f"_row{number}"))
+        span = F.floor(time / F.lit(width))
+        return rows.select(*columns, time.alias("_time"), span.alias("_range"), F.struct("*").alias(row))
 
-    whole = F.col("_time").isNotNull()
+    whole = F.col("_time").isNotNull() & F.col("_range").isNotNull()
     for name in names:
         whole &= F.col(name).isNotNull()
-    asking = side(left, [a for a, _ in keys], times[0], 1)
-    known = side(right, [b for _, b in keys], times[1], 0).filter(whole)
+    asking = side(left, [a for a, _ in keys], times[0], "_asking")
+    known = side(right, [b for _, b in keys], times[1], "_known").filter(whole)
     both = asking.filter(whole).unionByName(known, allowMissingColumns=True)
-    ranged = both.withColumn("_range", F.floor(F.col("_time") / F.lit(width))).repartition(*names, "_range")
+    # Both uses below take the same columns and rows of this, so it is computed and shuffled once.
+    ranged = both.repartition(*names, "_range")
+    asks = F.col("_asking").isNotNull()
 
-    ends = ranged.groupBy(*names, "_range").agg(F.max_by("_row0", F.when(F.col("_side") == 0, F.col("_time"))).alias("_end"))
+    ends = ranged.groupBy(*names, "_range").agg(
+        F.max_by("_known", F.when(~asks, F.col("_time"))).alias("_end"), F.bool_or(asks).alias("_asked")
+    )
     before = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(*names, "_range", F.last("_end", ignorenulls=True).over(before).alias("_carried"))
-    within = Window.partitionBy(*names, "_range").orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(before)).filter("_asked")
+    # at one time the right side comes first, so that it counts as "not after"
+    within = Window.partitionBy(*names, "_range").orderBy("_time", asks).rowsBetween(Window.unboundedPreceding, 0)
     found = (
-        ranged.withColumn("_within", F.last("_row0", ignorenulls=True).over(within))
-        .filter("_side = 1")
-        .join(carried, [*names, "_range"])
-        .select("_row1", F.coalesce("_within", "_carried").alias(out))
+        ranged.withColumn("_within", F.last("_known", ignorenulls=True).over(within))
+        .filter(asks)
+        .join(carried.select(*names, "_range", "_carried"), [*names, "_range"])
+        .select("_asking", F.coalesce("_within", "_carried").alias(out))
     )
-    return found.unionByName(asking.filter(~whole).select("_row1"), allowMissingColumns=True).select("_row1.*", out)
+    return found.unionByName(asking.filter(~whole).select("_asking"), allowMissingColumns=True).select("_asking.*", out)

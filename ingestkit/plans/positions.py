@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ingestkit.functions.binary import utf8_text
 from ingestkit.functions.envelope import parse_body
 from ingestkit.operators.asof import asof_join
-from ingestkit.plans.topics import RECORD, decode_telemetry
+from ingestkit.plans.topics import decode_telemetry
 from ingestkit.session import use_utc
 from ingestkit.sources.tables import read_table
 
@@ -58,6 +58,8 @@ def alert_position_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every alert with the place where its unit was when it was raised."""
     use_utc(spark)
     records = read_table(spark, folder, "topic_records")
-    alerts = records.filter("topic = 'alerts'").select(*RECORD, "ts", "value").dropDuplicates(RECORD)
-    telemetry = records.filter("topic = 'telemetry'").select(*RECORD, "value").distinct()
-    return alert_positions(decode_alerts(alerts), decode_telemetry(telemetry).filter("ok"))
+    copies = decode_alerts(records.filter("topic = 'alerts'")).groupBy("partition", "offset")
+    alerts = copies.agg(F.min(F.struct("ts", "unit", "level")).alias("_one")).select("partition", "offset", "_one.*")
+    # copies of a telemetry record need no step of their own: one report is kept for each moment of a unit
+    telemetry = decode_telemetry(records.filter("topic = 'telemetry'"))
+    return alert_positions(alerts, telemetry.filter("ok"))

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from ingestkit.plans import feed, lists, lookups
+from ingestkit.plans import feed, lists, lookups, positions
 
 
 def plan(df) -> str:
@@ -50,3 +50,14 @@ def test_lookup_join_is_salted(spark, sf001):
     p = plan(lookups.lookup_by_id(spark, sf001))
     assert "_salt" in p and "xxhash64" in p
 
+
+
+def test_alerts_and_positions_are_shuffled_to_their_ranges_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(positions.alert_position_context(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert p.count("FileScan") == 2  # alerts, telemetry
+    by_range = [line for line in p.splitlines() if "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" not in line for line in by_range) == 1

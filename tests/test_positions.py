@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from ingestkit.operators.asof import asof_join
 from ingestkit.plans.lists import list_track_decode
 from ingestkit.plans.positions import alert_position_context
 from ingestkit.plans.topics import telemetry_decode
+from ingestkit.sources.tables import TOPIC_RECORDS
 from ingestkit.streaming import fleet
 
 
@@ -58,6 +60,33 @@ def test_alerts_get_the_last_position_before_them(spark, sf001, odd):
             assert tuple(row)[2:] == want
 
 
+def test_repeated_records_and_equal_times_give_one_position(spark, scratch):
+    """Made-up records, each read twice."""
+    at = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    ms = int(at.timestamp() * 1000)
+
+    def report(unit, ms, lat):
+        return json.dumps({"unit": unit, "lat": lat, "lon": 2.0, "speed": 3.0, "ms": ms}).encode()
+
+    rows = [
+        ("telemetry", 1, 7, at, None, report("u1", ms, 10.0)),
+        ("telemetry", 0, 9, at, None, report("u1", ms, 20.0)),
+        ("telemetry", 0, 8, at, None, report("u1", ms - 1, 30.0)),
+        ("telemetry", 0, 7, at, None, report("u1", ms + 1, 40.0)),
+        ("telemetry", 0, 6, at, None, None),
+        ("alerts", 0, 1, at, None, b'{"unit": "u1", "level": "warn"}'),
+        ("alerts", 0, 2, at, None, b'{"unit": "u2", "level": 5}'),
+        ("alerts", 1, 2, at, None, None),
+    ]
+    spark.createDataFrame(rows * 2, TOPIC_RECORDS).write.parquet(f"{scratch}/topic_records.parquet")
+    got = sorted(alert_position_context(spark, scratch).collect())
+    assert [tuple(row) for row in got] == [
+        (0, 1, "u1", "warn", True, ms, 20.0, 2.0, 3.0),
+        (0, 2, "u2", None, False, None, None, None, None),
+        (1, 2, None, None, False, None, None, None, None),
+    ]
+
+
 def last_positions(spark, folder):
     found = {}
     tables = [(telemetry_decode(spark, folder), "telemetry"), (list_track_decode(spark, folder), "list")]
