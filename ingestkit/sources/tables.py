@@ -7,7 +7,10 @@ read of the same table agree, and a drifting writer fails loudly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_FEED = T.StructType(
@@ -151,7 +154,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str, by: Sequence[str] = ()) -> DataFrame:
     """Read a table, keep ``columns`` (all when empty) and drop repeated rows.
 
     Repeated deliveries are whole-row copies sharing the table's identity
@@ -159,12 +162,19 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
     ``distinct`` keeps every logical row once.  ``distinct`` plans a hash
     aggregate that drops copies inside each task before the shuffle, and
     only the kept columns are read and shuffled.
+
+    With ``by``, rows are shuffled and sorted by those columns, in which copies
+    agree as well, so that a following grouping by them does neither again.  One
+    task then gets all rows of a group.
     """
     df = read_table(spark, folder, name)
     ident = IDENTITY.get(name, [])
     if columns:
         keep = list(dict.fromkeys(list(ident) + list(columns)))
         df = df.select(*keep)
+    if by:
+        copies = Window.partitionBy(*by, *(c for c in df.columns if c not in by)).orderBy(by[0])
+        return df.repartition(*by).withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
     return df.distinct()
 
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from ingestkit.plans import feed, lists, lookups, positions
+from ingestkit.plans import feed, lists, lookups, positions, topics
 
 
 def plan(df) -> str:
@@ -61,3 +61,12 @@ def test_alerts_and_positions_are_shuffled_to_their_ranges_once(spark, sf001):
     assert p.count("FileScan") == 2  # alerts, telemetry
     by_range = [line for line in p.splitlines() if "REPARTITION_BY_COL" in line]
     assert sum("ReusedExchange" not in line for line in by_range) == 1
+
+
+def test_records_are_shuffled_once_to_find_their_message(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(topics.dedupe_redelivered_messages(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert p.count("Exchange") == 1 and p.count("Sort [") == 1

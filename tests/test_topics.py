@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from ingestkit.plans import topics
 from ingestkit.sources.tables import TOPIC_RECORDS
 from ingestkit.sources.topics import publish, subscribe
 from tests.oracle import assert_matches
+from tests.test_plans import plan
 
 CASES = [
     (topics.keyed_messages, topics.KEYED_MESSAGES_SQL),
@@ -30,6 +31,20 @@ def test_topic_reports_match_sql(spark, sf001, odd, job, sql):
         assert_matches(job(spark, folder), folder, sql)
 
 
+def test_a_message_with_most_records_is_counted_in_steps(spark, scratch):
+    """Made-up records: one message sent again and again, others once or twice, some of them read twice."""
+    at = datetime(2026, 3, 2, 10, 0, 0, 500)
+    rows = [("a", i % 3, i, at, b"k", b"v") for i in range(300)]
+    rows += [("a", i % 3, i, at, None, None) for i in range(300, 310)]
+    rows += [("b", 0, i, at + timedelta(seconds=1 + i // 2), None if i % 5 else b"k", b"v" if i % 7 else None) for i in range(400)]
+    spark.createDataFrame(rows + rows[::4], TOPIC_RECORDS).write.parquet(f"{scratch}/topic_records.parquet")
+    found = topics.dedupe_redelivered_messages(spark, scratch)
+    steps = [line for line in plan(found).splitlines() if "Exchange" in line]
+    assert len(steps) == 3 and sum("partition#" in line for line in steps) == 1
+    assert found.filter("copies = 300").count() == 1
+    assert_matches(found, scratch, topics.DEDUPE_REDELIVERED_MESSAGES_SQL)
+
+
 def test_chunked_scans_agree_with_one_window(spark, sf001):
     from ingestkit.operators.ordered import previous_value, running_max_before
 
