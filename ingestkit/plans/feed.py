@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingestkit.functions.text import token_count, tokens, utf8_length
+from ingestkit.functions.text import SPACE, token_count, tokens, utf8_length
 from ingestkit.functions.time import seconds_between, slice_end, truncate
 from ingestkit.operators.ordered import DEFAULT_CHUNK, running_max_before
 from ingestkit.operators.ranking import top_k
@@ -134,21 +134,24 @@ SELECT source, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS n FROM
 
 
 def bigram_counts(spark: SparkSession, folder: str, min_count: int = 2) -> DataFrame:
-    """Adjacent token pairs within lines occurring at least ``min_count`` times."""
+    """Adjacent token pairs within lines occurring at least ``min_count`` times.
+
+    A pair is counted as one text, ``first second``, which takes less room in
+    the shuffle than two; tokens have no space, so it splits into the same two.
+    """
     lines = distinct_lines(spark, folder, "line_id", "line")
-    t = tokens("line")
-    pairs = F.when(
-        F.size(t) >= 2,
-        F.arrays_zip(
-            F.slice(t, 1, F.size(t) - 1).alias("first"),
-            F.slice(t, 2, F.size(t) - 1).alias("second"),
-        ),
+    split = lines.select(tokens("line").alias("t")).filter(F.size("t") >= 2)
+    pairs = F.arrays_zip(
+        F.slice("t", 1, F.size("t") - 1).alias("first"),
+        F.slice("t", 2, F.size("t") - 1).alias("second"),
+    )
+    exploded = split.select(F.explode(pairs).alias("p")).select(
+        F.concat("p.first", F.lit(SPACE), "p.second").alias("pair")
     )
-    exploded = lines.select(F.explode(pairs).alias("p")).select(
-        F.col("p.first").alias("first"), F.col("p.second").alias("second")
+    counts = exploded.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") >= min_count).select(
+        F.substring_index("pair", SPACE, 1).alias("first"), F.substring_index("pair", SPACE, -1).alias("second"), "n"
     )
-    counts = exploded.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= min_count)
 
 
 BIGRAM_COUNTS_SQL = "WITH" + TOKENS_SQL_CTE + """,

@@ -1,9 +1,13 @@
+from collections import Counter
+from datetime import datetime
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ingestkit.functions.text import tokens
 from ingestkit.plans import feed
+from ingestkit.sources.tables import LINE_FEED
 from tests.oracle import assert_matches
 
 CASES = [
@@ -162,3 +166,17 @@ def test_chunked_lateness_agrees_with_one_window(spark, sf001):
         F.coalesce(F.col("arrival_ts") < F.col("prev_max") - F.expr("INTERVAL 60 SECONDS"), F.lit(False)).alias("late"),
     )
     assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0
+
+
+def test_word_pairs_with_empty_words_and_repeated_lines(spark, scratch):
+    """Made-up lines, each delivered twice."""
+    texts = ["a b a b", " a", "  a", "a  b", "a  b ", "", "   ", None, "a", "a\tb c", "a\tb c", "x\u3000y  ", "é \u3000 é \u3000"]
+    rows = [(i, "s", datetime(2026, 3, 2), text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows * 2, LINE_FEED).write.parquet(f"{scratch}/line_feed.parquet")
+    want = Counter()
+    for text in texts:
+        words = java_split(text)
+        want.update(zip(words, words[1:]))
+    got = {(r.first, r.second): r.n for r in feed.bigram_counts(spark, scratch).collect()}
+    assert got == {pair: n for pair, n in want.items() if n >= 2}
+    assert {("", "a"), ("", "b"), ("a", ""), ("a\tb", "c")} < set(got)

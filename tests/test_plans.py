@@ -20,6 +20,13 @@ def test_word_count_stays_on_the_jvm(spark, sf001):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in p
 
 
+def test_word_pairs_are_shuffled_as_one_text(spark, sf001):
+    p = plan(feed.bigram_counts(spark, sf001))
+    assert "hashpartitioning(pair#" in p and "partial_count" in p
+    scan = p.index("FileScan")
+    assert p.rindex("Filter", 0, scan) > p.rindex("Exchange", 0, scan)  # lines without a pair stay where they are
+
+
 def test_pattern_scan_pushes_the_literal_prefix(spark, sf001):
     p = plan(lists.list_pattern_scan(spark, sf001))
     assert "StringStartsWith(list_key,TRK_FEED:1)" in p
